@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-from factsift.functions.text import clean_value
+from factsift.functions.text import bind, clean_value, empty_to_null
 
 # One parameter value: pieces that are whole [[...]] links, {{...}} templates
 # nested up to two deep, or runs of text without | { } [ or newline; at most
@@ -54,7 +54,7 @@ def cleaned_values(text: Column, key: str) -> Column:
 def merged_text(text: Column, key: str) -> Column:
     """The distinct non-NULL cleaned values of ``key``, in order, joined by a space."""
     values = F.array_distinct(F.filter(cleaned_values(text, key), lambda v: v.isNotNull()))
-    return F.nullif(F.array_join(values, " "), F.lit(""))
+    return empty_to_null(F.array_join(values, " "))
 
 
 def quantity(cleaned: Column) -> Column:
@@ -65,18 +65,23 @@ def quantity(cleaned: Column) -> Column:
     rounded once (4.1 million is 4100000.0). No digits gives NULL.
     """
     v = F.regexp_replace(F.regexp_replace(cleaned, r"\$", ""), "nowrap", "")
-    whole = F.regexp_extract(v, _NUMBER, 1)
-    frac = F.regexp_extract(v, _NUMBER, 2)
-    power = _power_of(F.regexp_extract(v, _NUMBER, 3))
-    padded = F.rpad(frac, F.greatest(F.length(frac), power), "0")
-    shifted = F.concat(
-        whole,
-        padded.substr(F.lit(1), power),
-        F.lit("."),
-        padded.substr(power + 1, F.length(padded) + 1),
-        F.lit("0"),
-    )
-    return F.when(F.length(whole) > 0, shifted.try_cast("double"))
+    parts = bind(v, lambda x: F.struct(
+        F.regexp_extract(x, _NUMBER, 1).alias("whole"),
+        F.regexp_extract(x, _NUMBER, 2).alias("frac"),
+        _power_of(F.regexp_extract(x, _NUMBER, 3)).alias("power"),
+    ))
+
+    def shifted(m):
+        padded = F.rpad(m["frac"], F.greatest(F.length(m["frac"]), m["power"]), "0")
+        return bind(padded, lambda p: F.concat(
+            m["whole"],
+            p.substr(F.lit(1), m["power"]),
+            F.lit("."),
+            p.substr(m["power"] + 1, F.length(p) + 1),
+            F.lit("0"),
+        ))
+
+    return bind(parts, lambda m: F.when(F.length(m["whole"]) > 0, shifted(m).try_cast("double")))
 
 
 def _power_of(word: Column) -> Column:

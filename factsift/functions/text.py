@@ -10,6 +10,7 @@ possessive, and free text is matched with character classes.
 from __future__ import annotations
 
 import html.entities
+import json
 from functools import reduce
 
 from pyspark.sql import Column, functions as F
@@ -45,35 +46,54 @@ _ASIDE = r"\([^)]*\)"
 _SPACE_RUN = r"[\s\p{Z}\x{85}]+"
 
 
+def bind(value: Column, body) -> Column:
+    """``body(v)`` with ``value`` evaluated once as ``v``.
+
+    Inside lambda functions Spark does not share repeated subexpressions, so
+    an expression used several times is bound once through a one-element
+    array instead of being copied into the plan (and evaluated) repeatedly.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def empty_to_null(s: Column) -> Column:
+    """NULL for an empty string, the string otherwise, evaluating ``s`` once."""
+    return F.get(F.array_remove(F.array(s), F.lit("")), 0)
+
+
 def _named_entity_map() -> Column:
     # Built from the HTML5 reference list that ships with Python; only the
-    # names that end in ";" count as references.
-    names = sorted(k for k in html.entities.html5 if k.endswith(";"))
-    return F.map_from_arrays(
-        F.array(*[F.lit(n) for n in names]),
-        F.array(*[F.lit(html.entities.html5[n]) for n in names]),
-    )
+    # names that end in ";" count as references. One JSON literal parsed once
+    # by constant folding keeps the plan small (thousands of literal nodes
+    # would cost seconds of planning per query).
+    names = {k: v for k, v in html.entities.html5.items() if k.endswith(";")}
+    return F.from_json(F.lit(json.dumps(names, sort_keys=True)), "map<string,string>")
 
 
 def _code_point_text(cp: Column) -> Column:
     return F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
 
 
+def _code_point(ref: Column) -> Column:
+    """Code point of a numeric reference (NULL when too long to be valid)."""
+    hexa = F.substring(ref, 3, 1).isin("x", "X")
+    digits = F.when(hexa, ref.substr(F.lit(4), F.length(ref) - 4)).otherwise(ref.substr(F.lit(3), F.length(ref) - 3))
+    no_zeros = F.regexp_replace(digits, "^0+", "")
+    return bind(no_zeros, lambda d: F.when(
+        hexa,
+        F.when(F.length(d) <= 6, F.coalesce(F.conv(d, 16, 10).try_cast("bigint"), F.lit(0))),
+    ).otherwise(F.when(F.length(d) <= 7, F.coalesce(d.try_cast("bigint"), F.lit(0)))))
+
+
 def _decode_reference(ref: Column, names: Column) -> Column:
-    name = ref.substr(F.lit(2), F.length(ref) - 1)  # "amp;" for "&amp;"
-    digits_dec = F.regexp_replace(F.regexp_extract(ref, r"^&#([0-9]+);$", 1), "^0+", "")
-    digits_hex = F.regexp_replace(F.regexp_extract(ref, r"^&#[xX]([0-9a-fA-F]+);$", 1), "^0+", "")
-    cp = (
-        F.when(ref.rlike(r"^&#[0-9]+;$"),
-               F.when(F.length(digits_dec) <= 7, F.coalesce(digits_dec.try_cast("bigint"), F.lit(0))))
-        .when(ref.rlike(r"^&#[xX]"),
-              F.when(F.length(digits_hex) <= 6,
-                     F.coalesce(F.conv(digits_hex, 16, 10).try_cast("bigint"), F.lit(0))))
+    numeric = bind(
+        _code_point(ref),
+        lambda cp: F.when((cp <= 0x10FFFF) & ((cp < 0xD800) | (cp > 0xDFFF)), _code_point_text(cp)),
     )
-    valid = (cp <= 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
-    numeric = F.when(valid, _code_point_text(cp))
+    name = ref.substr(F.lit(2), F.length(ref) - 1)  # "amp;" for "&amp;"
     named = F.try_element_at(names, name)
-    return F.coalesce(F.when(ref.startswith("&#"), numeric).otherwise(named), ref)
+    decoded = F.when(F.substring(ref, 2, 1) == "#", numeric).otherwise(named)
+    return F.coalesce(decoded, ref)
 
 
 def decode_entities(text: Column) -> Column:
@@ -130,7 +150,7 @@ def strip_punctuation(text: Column) -> Column:
     s = F.regexp_replace(text, r"[\[\]{},]", "")
     s = F.regexp_replace(s, "'{2,}", "")
     s = F.trim(F.regexp_replace(s, _SPACE_RUN, " "))
-    return F.nullif(s, F.lit(""))
+    return empty_to_null(s)
 
 
 def clean_value(raw: Column) -> Column:

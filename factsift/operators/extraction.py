@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from factsift.functions import infobox, text as T
 from factsift.operators.filters import candidate_articles
+from factsift.session import spread
 
 # Text facts and the parameter each is read from.
 TEXT_FACTS = {"name": "common_name", "capital": "capital", "currency": "currency"}
@@ -36,8 +37,13 @@ _PREPARED = "prepared"
 
 
 def prepare(candidates: DataFrame) -> DataFrame:
-    """Add the prepared text that fact patterns search (keeps ``page_id`` and ``title``)."""
-    return candidates.select("page_id", "title", T.prepare_article(F.col("text")).alias(_PREPARED))
+    """Add the prepared text that fact patterns search (keeps ``page_id`` and ``title``).
+
+    Comments and footnotes go in their own projection, so the entity decoder,
+    which reads its input several times, gets it computed once.
+    """
+    bare = spread(candidates).select("page_id", "title", T.strip_comments_and_refs(F.col("text")).alias("bare"))
+    return bare.select("page_id", "title", T.strip_tags(T.decode_entities(F.col("bare"))).alias(_PREPARED))
 
 
 def fact_column(fact: str, prepared: str = _PREPARED):

@@ -81,15 +81,52 @@ def tokenize(search_docs: DataFrame) -> DataFrame:
 
 
 def build_postings(search_docs: DataFrame) -> DataFrame:
-    """Invert documents into postings: tf, field length and sorted positions."""
+    """Invert documents into postings: tf, field length and sorted positions.
+
+    All tokens of a (document, field) value are in one row, so the value is
+    inverted inside that row: (term, position) pairs are sorted, cut where
+    the term changes, and each run becomes one posting. No aggregation or
+    shuffle is needed, whatever the size of a document or the frequency of
+    a term; the output is partitioned like the input.
+    """
+    # No filter on the token count here: Catalyst would push it below the
+    # projection and tokenise every value twice. Empty values yield no runs.
     toks = search_docs.select("doc_id", "field", tokens(F.col("value")).alias("toks"))
-    exploded = toks.where(F.size("toks") > 0).select(
-        "doc_id", "field", F.size("toks").cast("int").alias("dl"), F.posexplode("toks").alias("pos", "term")
+    pairs = F.sort_array(F.transform("toks", lambda t, i: F.struct(t.alias("t"), i.alias("p"))))
+    sorted_pairs = toks.select("doc_id", "field", F.size("toks").cast("int").alias("dl"), pairs.alias("pairs"))
+    srt = F.col("pairs")
+    starts = F.when(
+        F.col("dl") > 0,
+        F.filter(
+            F.sequence(F.lit(0), F.col("dl") - 1),
+            lambda i: (i == 0) | (F.get(srt, i)["t"] != F.get(srt, i - 1)["t"]),
+        ),
+    ).otherwise(F.array().cast("array<int>"))
+    # Each column is computed in its own projection and only referenced by
+    # the lambdas below, so every array is built once per row.
+    with_starts = sorted_pairs.select("doc_id", "field", "dl", "pairs", starts.alias("starts"))
+    runs = F.transform(
+        F.col("starts"),
+        lambda s, k: F.struct(
+            F.get(srt, s)["t"].alias("term"),
+            (F.coalesce(F.get(F.col("starts"), k + 1), F.col("dl")) - s).alias("tf"),
+            s.alias("start"),
+        ),
+    )
+    with_runs = with_starts.select("doc_id", "field", "dl", "pairs", runs.alias("runs"))
+    postings = F.transform(
+        F.col("runs"),
+        lambda r: F.struct(
+            r["term"].alias("term"),
+            r["tf"].cast("int").alias("tf"),
+            F.transform(F.slice(srt, r["start"] + 1, r["tf"]), lambda x: x["p"]).alias("positions"),
+        ),
+    )
+    exploded = with_runs.select("doc_id", "field", "dl", F.explode(postings).alias("q"))
+    return exploded.select(
+        "field", F.col("q.term").alias("term"), "doc_id", F.col("q.tf").alias("tf"), "dl",
+        F.col("q.positions").alias("positions"),
     )
-    return exploded.groupBy("field", "term", "doc_id", "dl").agg(
-        F.count(F.lit(1)).cast("int").alias("tf"),
-        F.sort_array(F.collect_list(F.col("pos").cast("int"))).alias("positions"),
-    ).select("field", "term", "doc_id", "tf", "dl", "positions")
 
 
 def term_stats(postings: DataFrame) -> DataFrame:

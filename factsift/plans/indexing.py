@@ -92,14 +92,24 @@ def records_folder_to_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index_store.read_index(spark, records_index_root(spark, tables_dir)).postings
 
 
-def document_index_root(spark: SparkSession, tables_dir: str) -> str:
-    """Build the one-field index over the shared prose documents."""
+_document_indexes: dict[tuple[str, str], str] = {}
+
+
+def build_document_index(spark: SparkSession, tables_dir: str) -> str:
+    """Build and commit the one-field index over the shared prose documents."""
     docs = ix.text_docs(table(spark, tables_dir, "documents"), "doc_id", "text")
     root = folder(spark, "document_index", tables_dir)
     index_store.build_index(spark, docs, root, store_docs=False)
+    _document_indexes[(spark.sparkContext.applicationId, tables_dir)] = root
     return root
 
 
+def document_index_root(spark: SparkSession, tables_dir: str) -> str:
+    """The document index of ``tables_dir``, built once per application."""
+    key = (spark.sparkContext.applicationId, tables_dir)
+    return _document_indexes[key] if key in _document_indexes else build_document_index(spark, tables_dir)
+
+
 def document_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Postings of the prose-document index."""
-    return index_store.read_index(spark, document_index_root(spark, tables_dir)).postings
+    """Build the prose-document index; its postings."""
+    return index_store.read_index(spark, build_document_index(spark, tables_dir)).postings

@@ -47,3 +47,17 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over every core before heavy per-row work.
+
+    A few large input splits (a small file with few row groups) would leave
+    most cores idle while regexes run over long texts. Inputs that already
+    have at least as many partitions as the cluster has cores (any large
+    input) are returned unchanged, so no text is shuffled at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

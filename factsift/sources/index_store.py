@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from factsift.operators.indexing import build_postings, field_stats, term_stats
+from factsift.session import spread
 from factsift.sources import tables
 
 SEARCH_DOCS_SCHEMA = "doc_id bigint, field string, value string"
@@ -74,7 +75,7 @@ def build_index(spark: SparkSession, search_docs: DataFrame, root: str, store_do
         search_docs.sortWithinPartitions("doc_id", "field").write.parquet(f"{folder}/search_docs")
         docs = spark.read.schema(SEARCH_DOCS_SCHEMA).parquet(f"{folder}/search_docs")
     else:
-        docs = search_docs
+        docs = spread(search_docs)
     build_postings(docs).sortWithinPartitions("field", "term", "doc_id").write.parquet(f"{folder}/postings")
     postings = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{folder}/postings")
     term_stats(postings).sortWithinPartitions("field", "term").write.parquet(f"{folder}/terms")
