@@ -84,21 +84,26 @@ def _misra_gries(batches, capacity: int):
     counters are dropped. Counts are underestimated by at most n/(capacity+1)
     for the n rows of the partition. One extra row with NULL keys carries n.
     """
-    summary = pd.Series(dtype="int64")
+    summary = None
     n_rows = 0
     for pdf in batches:
         n_rows += len(pdf)
-        summary = summary.add(pdf.groupby(["return_field", "terms"]).size(), fill_value=0)
+        if not len(pdf):
+            continue
+        counts = pdf.groupby(["return_field", "terms"]).size()
+        summary = counts if summary is None else summary.add(counts, fill_value=0)
         if len(summary) > capacity:
             cut = summary.nlargest(capacity + 1).iloc[-1]
             summary = summary - cut
             summary = summary[summary > 0]
-    fields = [k[0] for k in summary.index]
-    terms = [k[1] for k in summary.index]
+    keys = [] if summary is None else list(summary.index)
+    values = [] if summary is None else [int(v) for v in summary.values]
+    fields = [k[0] for k in keys]
+    terms = [k[1] for k in keys]
     yield pd.DataFrame({
         "return_field": fields + [None],
         "terms": terms + [None],
-        "n": [int(v) for v in summary.values] + [n_rows],
+        "n": values + [n_rows],
     })
 
 
