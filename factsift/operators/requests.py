@@ -123,12 +123,11 @@ def approx_popular_queries(requests: DataFrame, capacity: int = 2000,
     q = requests.select("return_field", terms.alias("terms")).where(F.length("terms") > 0)
     summaries = q.mapInPandas(lambda it: _misra_gries(it, capacity), "return_field string, terms string, n long")
     est = summaries.groupBy("return_field", "terms").agg(F.sum("n").cast("double").alias("n_est"))
-    total = est.where(F.col("terms").isNull()).select(F.lit(1).alias("one"), F.col("n_est").alias("n_total"))
-    keyed = est.where(F.col("terms").isNotNull()).withColumn("one", F.lit(1))
+    n_total = est.where(F.col("terms").isNull()).select("n_est").scalar()
     return (
-        keyed.join(F.broadcast(total), "one")
-        .where(F.col("n_est") >= F.lit(report_share) * F.col("n_total"))
-        .select("return_field", "terms", "n_est", (F.col("n_est") / F.col("n_total")).alias("share"))
+        est.where(F.col("terms").isNotNull())
+        .where(F.col("n_est") >= F.lit(report_share) * n_total)
+        .select("return_field", "terms", "n_est", (F.col("n_est") / n_total).alias("share"))
     )
 
 

@@ -45,15 +45,22 @@ def _field_postings(index: Index, field: str) -> DataFrame:
     return index.postings.where(F.col("field") == field).select("term", "doc_id", "tf", "dl")
 
 
+def field_statistics(index: Index, field: str):
+    """(n_docs, avgdl) of ``field`` as scalar subqueries, evaluated once per query.
+
+    field_stats holds one row per field, so each subquery yields one value;
+    no join (and no broadcast of the statistics) is needed.
+    """
+    stats = index.field_stats.where(F.col("field") == field)
+    return stats.select("n_docs").scalar(), stats.select("avgdl").scalar()
+
+
 def _weighted_terms(index: Index, qterms: DataFrame, field: str) -> DataFrame:
     """Query terms with idf and the field's avgdl attached (terms absent from the field drop)."""
-    stats = index.field_stats.where(F.col("field") == field).select("field", "n_docs", "avgdl")
-    terms = index.terms.where(F.col("field") == field).select("field", "term", "df")
-    return (
-        qterms.withColumn("field", F.lit(field))
-        .join(terms, ["field", "term"])
-        .join(F.broadcast(stats), "field")
-        .select("qkey", "term", "qtf", idf(F.col("df"), F.col("n_docs")).alias("idf"), "avgdl")
+    n_docs, avgdl = field_statistics(index, field)
+    terms = index.terms.where(F.col("field") == field).select("term", "df")
+    return qterms.join(terms, "term").select(
+        "qkey", "term", "qtf", idf(F.col("df"), n_docs).alias("idf"), avgdl.alias("avgdl")
     )
 
 
