@@ -24,6 +24,7 @@ MAX_BROADCAST_FLAGS = 10_000
 class ParsedRequests(NamedTuple):
     requests: DataFrame  # request_id, session_id, text, return_field
     rejected: DataFrame  # request_id, line, reason
+    lines: DataFrame  # every parsed line: request_id, session_id, line, text, return_field, reason
 
 
 def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
@@ -48,16 +49,25 @@ def parse_requests(raw: DataFrame, flags: DataFrame) -> ParsedRequests:
         F.when(space > 0, line.substr(space + 1, F.length(line))).otherwise(F.lit("")).alias("text"),
     )
     small_flags = checked_broadcast(flags.select("flag", F.col("field").alias("flag_field")), MAX_BROADCAST_FLAGS)
-    joined = lines.join(small_flags, "flag", "left").withColumn(
-        "return_field", F.when(F.col("flag") == "", F.lit(DEFAULT_FIELD)).otherwise(F.col("flag_field"))
+    return_field = F.when(F.col("flag") == "", F.lit(DEFAULT_FIELD)).otherwise(F.col("flag_field"))
+    parsed = lines.join(small_flags, "flag", "left").select(
+        "request_id", "session_id", "line", "text",
+        return_field.alias("return_field"),
+        F.when(return_field.isNull(), F.concat(F.lit("unknown flag: "), F.col("flag"))).alias("reason"),
     )
-    requests = joined.where(F.col("return_field").isNotNull()).select(
-        "request_id", "session_id", "text", "return_field"
-    )
-    rejected = joined.where(F.col("return_field").isNull()).select(
-        "request_id", "line", F.concat(F.lit("unknown flag: "), F.col("flag")).alias("reason")
-    )
-    return ParsedRequests(requests, rejected)
+    return split_parsed(parsed)
+
+
+PARSED_LINES_SCHEMA = (
+    "request_id bigint, session_id bigint, line string, text string, return_field string, reason string"
+)
+
+
+def split_parsed(parsed: DataFrame) -> ParsedRequests:
+    """Requests and rejected lines of a parsed-lines table (for example one read back)."""
+    requests = parsed.where(F.col("reason").isNull()).select("request_id", "session_id", "text", "return_field")
+    rejected = parsed.where(F.col("reason").isNotNull()).select("request_id", "line", "reason")
+    return ParsedRequests(requests, rejected, parsed)
 
 
 def query_counts(requests: DataFrame) -> DataFrame:

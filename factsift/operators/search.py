@@ -116,31 +116,37 @@ def top_k(index: Index, requests: DataFrame, k: int = TOP_K, field: str = DEFAUL
 def count_hits(index: Index, requests: DataFrame, k: int = TOP_K, field: str = DEFAULT_FIELD) -> DataFrame:
     """Per request: matching documents (uncapped) and the hits a prompt shows (capped at k)."""
     keyed = keyed_requests(requests)
-    per_key = score_queries(index, query_terms(keyed), field).groupBy("qkey").agg(
-        F.count(F.lit(1)).alias("n_matches")
-    )
+    return hit_counts(keyed, score_queries(index, query_terms(keyed), field), k)
+
+
+def hit_counts(keyed: DataFrame, scores: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Per keyed request: matches among per-query ``scores`` and the shown hits (at most k)."""
+    per_key = scores.groupBy("qkey").agg(F.count(F.lit(1)).alias("n_matches"))
     n = F.coalesce(F.col("n_matches"), F.lit(0)).cast("bigint")
     return keyed.select("request_id", "qkey").join(per_key, "qkey", "left").select(
         "request_id", n.alias("n_matches"), F.least(n, F.lit(k)).cast("bigint").alias("n_hits")
     )
 
 
-def _hits_per_answer_group(index: Index, keyed: DataFrame, k: int, field: str) -> DataFrame:
-    """Top-k hits per (qkey, return_field) with the answer fetched once per group."""
-    best = top_k_by(score_queries(index, query_terms(keyed), field), "qkey", k)
+def answers_from_scores(index: Index, keyed: DataFrame, scores: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Per keyed request and kept hit: rank, score and the stored value of its return field.
+
+    The cut and the field lookup run once per distinct (query, return field);
+    the answers are then fanned out to every request that asked it.
+    """
+    best = top_k_by(scores, "qkey", k)
     groups = keyed.select("qkey", "return_field").distinct()
-    hits = groups.join(best, "qkey")
     docs = index.search_docs.select("doc_id", F.col("field").alias("return_field"), F.col("value").alias("answer"))
-    return hits.join(docs, ["doc_id", "return_field"], "left")
+    answers = groups.join(best, "qkey").join(docs, ["doc_id", "return_field"], "left")
+    return keyed.select("request_id", "qkey", "return_field").join(answers, ["qkey", "return_field"]).select(
+        "request_id", "rank", "doc_id", rounded(F.col("score")).alias("score"), "answer"
+    )
 
 
 def select_answer(index: Index, requests: DataFrame, k: int = TOP_K, field: str = DEFAULT_FIELD) -> DataFrame:
     """Per kept hit: the stored value of the request's return field (NULL if absent)."""
     keyed = keyed_requests(requests)
-    answers = _hits_per_answer_group(index, keyed, k, field)
-    return keyed.select("request_id", "qkey", "return_field").join(answers, ["qkey", "return_field"]).select(
-        "request_id", "rank", "doc_id", rounded(F.col("score")).alias("score"), "answer"
-    )
+    return answers_from_scores(index, keyed, score_queries(index, query_terms(keyed), field), k)
 
 
 def drop_empty_answers(answers: DataFrame) -> DataFrame:

@@ -95,13 +95,22 @@ def count_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def answer_requests(spark: SparkSession, index: index_store.Index, tables_dir: str, job: str) -> DataFrame:
     """Answer every prompt line of the tables against ``index``.
 
-    Rejected lines go to quarantine and the per-request hit counts (before
-    empty answers are hidden, zero included) are written beside the answers.
+    The parsed lines and the per-query scores are each written once and read
+    back, so the request log is parsed once and the postings joined once for
+    all three outputs: rejected lines go to quarantine, per-request hit counts
+    (before empty answers are hidden, zero included) are written beside the
+    answers, and the answers are returned.
     """
-    parsed = parsed_requests(spark, tables_dir)
-    write_quarantine(parsed.rejected, folder(spark, f"{job}_quarantine", tables_dir))
-    se.count_hits(index, parsed.requests).write.mode("overwrite").parquet(folder(spark, f"{job}_hit_counts", tables_dir))
-    return se.search(index, parsed.requests)
+    base = folder(spark, job, tables_dir)
+    parsed = parsed_requests(spark, tables_dir).lines
+    parsed.write.mode("overwrite").parquet(f"{base}/lines")
+    staged = req.split_parsed(spark.read.schema(req.PARSED_LINES_SCHEMA).parquet(f"{base}/lines"))
+    write_quarantine(staged.rejected, f"{base}/quarantine")
+    keyed = se.keyed_requests(staged.requests)
+    se.score_queries(index, se.query_terms(keyed)).write.mode("overwrite").parquet(f"{base}/scores")
+    scores = spark.read.schema("qkey string, doc_id bigint, score double").parquet(f"{base}/scores")
+    se.hit_counts(keyed, scores).write.mode("overwrite").parquet(f"{base}/hit_counts")
+    return se.drop_empty_answers(se.answers_from_scores(index, keyed, scores))
 
 
 def request_answering(spark: SparkSession, tables_dir: str) -> DataFrame:
