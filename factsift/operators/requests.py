@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from factsift.functions.tokens import tokens
+from factsift.session import checked_broadcast
 
 EXIT_LINE = "-exit"
 DEFAULT_FIELD = "country_name"
@@ -27,11 +28,6 @@ class ParsedRequests(NamedTuple):
     lines: DataFrame  # every parsed line: request_id, session_id, line, text, return_field, reason
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def parse_requests(raw: DataFrame, flags: DataFrame) -> ParsedRequests:
     """Split prompt lines at the first space into flag and text.
 

@@ -19,16 +19,24 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from factsift.functions.tokens import B, K1, bm25_term, idf, rounded, tokens
 from factsift.operators.indexing import DOCUMENT_POSTINGS_SQL
+from factsift.session import checked_broadcast
 from factsift.sources.index_store import Index
 
 DEFAULT_FIELD = "content"
 TOP_K = 150
 
+# Largest number of (query, term) rows shipped to every task instead of
+# shuffling the postings; about 100 bytes each.
+MAX_BROADCAST_QUERY_TERMS = 200_000
+
 
 def keyed_requests(requests: DataFrame, id_col: str = "request_id", text_col: str = "text") -> DataFrame:
-    """Add ``toks`` (query tokens) and ``qkey`` (sorted tokens joined by spaces)."""
+    """Add ``toks`` (query tokens) and ``qkey``, the 32-byte SHA-256 of the sorted
+    tokens: requests with the same token multiset share a key, and every
+    match row carries 32 bytes of key instead of the whole query text."""
     toks = tokens(F.col(text_col))
-    return requests.withColumn("toks", toks).withColumn("qkey", F.array_join(F.array_sort(F.col("toks")), " "))
+    canonical = F.array_join(F.array_sort(F.col("toks")), " ")
+    return requests.withColumn("toks", toks).withColumn("qkey", F.unhex(F.sha2(canonical, 256)))
 
 
 def query_terms(keyed: DataFrame) -> DataFrame:
@@ -65,8 +73,14 @@ def _weighted_terms(index: Index, qterms: DataFrame, field: str) -> DataFrame:
 
 
 def term_matches(index: Index, qterms: DataFrame, field: str = DEFAULT_FIELD) -> DataFrame:
-    """(qkey, term, doc_id, qtf, tf, dl, idf, avgdl) for every posting of a query term."""
-    weighted = _weighted_terms(index, qterms, field)
+    """(qkey, term, doc_id, qtf, tf, dl, idf, avgdl) for every posting of a query term.
+
+    The query side is broadcast when its row count is checked to be small, so
+    the postings are read in place and never shuffled by term (which would put
+    every posting of a very common term into one task). A larger query batch
+    is joined with a shuffle, where adaptive execution splits skewed terms.
+    """
+    weighted = checked_broadcast(_weighted_terms(index, qterms, field), MAX_BROADCAST_QUERY_TERMS)
     return weighted.join(_field_postings(index, field), "term")
 
 

@@ -108,7 +108,7 @@ def answer_requests(spark: SparkSession, index: index_store.Index, tables_dir: s
     write_quarantine(staged.rejected, f"{base}/quarantine")
     keyed = se.keyed_requests(staged.requests)
     se.score_queries(index, se.query_terms(keyed)).write.mode("overwrite").parquet(f"{base}/scores")
-    scores = spark.read.schema("qkey string, doc_id bigint, score double").parquet(f"{base}/scores")
+    scores = spark.read.schema("qkey binary, doc_id bigint, score double").parquet(f"{base}/scores")
     se.hit_counts(keyed, scores).write.mode("overwrite").parquet(f"{base}/hit_counts")
     return se.drop_empty_answers(se.answers_from_scores(index, keyed, scores))
 

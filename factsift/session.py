@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "factsift") -> SparkSession:
@@ -61,3 +61,12 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    Larger inputs are returned unmarked and joined with a shuffle, where
+    adaptive execution splits skewed partitions.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
