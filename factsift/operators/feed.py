@@ -144,3 +144,27 @@ def country_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         F.when(change == "update", changed).otherwise(F.array().cast("array<string>")).alias("changed"),
     )
     return out.where(F.col("change").isNotNull())
+
+
+def lag_report(updates: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per arrival day (UTC): events, how late they arrived and how many are re-imports.
+
+    Lag is seen_at minus rev_ts in seconds; its median and 99th percentile are
+    approximate (percentile_approx), its maximum exact. A re-import is an
+    event older than the dump's revision of its page. Sizes the watermark and
+    trigger interval of the streaming refresh.
+    """
+    events = feed_events(updates)
+    dump_ts = dump_revisions(pages).select("page_id", F.col("rev_ts").alias("dump_ts"))
+    lag = F.col("seen_at").cast("double") - F.col("rev_ts").cast("double")
+    joined = events.join(dump_ts, "page_id", "left").select(
+        F.to_date("seen_at").alias("day"), lag.alias("lag_s"),
+        (F.col("dump_ts").isNotNull() & (F.col("rev_ts") < F.col("dump_ts"))).alias("reimported"),
+    )
+    return joined.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.percentile_approx("lag_s", 0.5).alias("p50_lag_s"),
+        F.percentile_approx("lag_s", 0.99).alias("p99_lag_s"),
+        F.max("lag_s").alias("max_lag_s"),
+        F.sum(F.col("reimported").cast("long")).alias("n_reimported"),
+    )

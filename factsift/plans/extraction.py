@@ -195,3 +195,8 @@ def clean_page_markup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw web pages with entities decoded once and one-line tags removed."""
     pages = table(spark, tables_dir, "pages")
     return pages.select("page_id", T.strip_tags(T.decode_entities(F.col("html"))).alias("text"))
+
+
+def extraction_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dump file and reason: pages set aside before extraction."""
+    return dump.quarantine_report(dump.parse_page_chunks(table(spark, tables_dir, "dump_xml")).quarantine)

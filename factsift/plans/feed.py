@@ -69,6 +69,11 @@ def articles_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fd.articles_as_of(table(spark, tables_dir, "dump_pages"), table(spark, tables_dir, "page_updates"), AS_OF)
 
 
+def feed_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day: feed events, their lateness and re-imported old revisions."""
+    return fd.lag_report(table(spark, tables_dir, "page_updates"), table(spark, tables_dir, "dump_pages"))
+
+
 def merged_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country records extracted from the merged (current) articles."""
     merged = fd.dump_update_merge(table(spark, tables_dir, "dump_pages"), table(spark, tables_dir, "page_updates"))

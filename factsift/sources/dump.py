@@ -143,3 +143,16 @@ def dump_file_audit(chunks: DataFrame) -> DataFrame:
             F.coalesce("complete", F.lit(False)).alias("complete"),
         )
     )
+
+
+def quarantine_report(quarantine: DataFrame) -> DataFrame:
+    """Per dump file and reason: how many pages were set aside, and where.
+
+    Counts and chunk-id bounds are aggregated (no lists), so a file with very
+    many broken pages still yields one small row per reason.
+    """
+    return quarantine.groupBy("file_name", "reason").agg(
+        F.count(F.lit(1)).alias("n_pages"),
+        F.min("chunk_id").alias("first_chunk_id"),
+        F.max("chunk_id").alias("last_chunk_id"),
+    )

@@ -175,3 +175,25 @@ def test_country_changes(spark):
     ], COUNTRIES_SCHEMA)
     got = {r.page_id: (r.change, list(r.changed)) for r in fd.country_changes(before, after).collect()}
     assert got == {1: ("update", ["capital", "languages"]), 3: ("delete", []), 4: ("insert", [])}
+
+
+def test_lag_report(spark):
+    day = dt.datetime(2025, 12, 2)
+    events = []
+    for rev_id, page_id, lag_s, rev_ts in [(1, 1, 60, day), (2, 1, 120, day), (3, 2, 3600, day),
+                                           (4, 2, 30, dt.datetime(2025, 10, 1))]:
+        e = list(_event(rev_id, page_id, 0))
+        e[5] = rev_ts
+        e[6] = rev_ts + dt.timedelta(seconds=lag_s) if rev_id != 4 else day
+        events.append(tuple(e))
+    updates = spark.createDataFrame(events + events[:1], EVENT_SCHEMA)  # one redelivered copy
+    pages = spark.createDataFrame(
+        [(1, 0, "A", (100, dt.datetime(2025, 11, 1), ("a",))), (2, 0, "B", (200, dt.datetime(2025, 11, 1), ("b",)))],
+        "id bigint, ns int, title string, revision struct<id: bigint, timestamp: timestamp, text: struct<_VALUE: string>>",
+    )
+    rows = fd.lag_report(updates, pages).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.day, r.n_events, r.n_reimported) == (dt.date(2025, 12, 2), 4, 1)
+    assert r.max_lag_s == (day - dt.datetime(2025, 10, 1)).total_seconds()
+    assert r.p50_lag_s == 120.0

@@ -87,6 +87,8 @@ def test_xml_chunks_quarantine_and_audit(spark):
     assert audit == {"f1.xml": (2, 0, True), "f2.xml": (2, 1, False)}
     countries = ex.extract_countries(dump.articles(parsed.pages)).collect()
     assert [(r.page_id, r.capital) for r in countries] == [(1, "Kessa")]
+    report = [tuple(r) for r in dump.quarantine_report(parsed.quarantine).collect()]
+    assert report == [("f2.xml", "truncated page", 1, 6, 6)]
 
 
 def test_read_xml_file(spark, work):
