@@ -90,17 +90,25 @@ def read_current(spark: SparkSession, root: str, name: str, schema: str | None =
     return reader.parquet(f"{folder}/{name}")
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Folders of every committed version, oldest first (for append-only tables)."""
+def committed_versions(spark: SparkSession, root: str, since_note: str | None = None) -> list[str]:
+    """Folders of committed versions, oldest first (for append-only tables).
+
+    With ``since_note``, only the versions from the last commit carrying that
+    note onward, for tables whose history is folded into a new base now and then.
+    """
     log = commit_log(spark, root)
     if log is None:
         return []
-    return [f"{root}/{r.version}" for r in log.orderBy("seq").select("version").collect()]
+    rows = log.orderBy("seq").select("version", "note").collect()
+    if since_note is not None:
+        starts = [i for i, r in enumerate(rows) if r.note == since_note]
+        rows = rows[starts[-1]:] if starts else rows
+    return [f"{root}/{r.version}" for r in rows]
 
 
-def read_committed(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    """The union of table ``name`` over every committed version (an append-only table)."""
-    paths = [f"{v}/{name}" for v in committed_versions(spark, root)]
+def read_committed(spark: SparkSession, root: str, name: str, schema: str, since_note: str | None = None) -> DataFrame:
+    """The union of table ``name`` over committed versions (an append-only table)."""
+    paths = [f"{v}/{name}" for v in committed_versions(spark, root, since_note)]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

@@ -35,6 +35,13 @@ REQUESTS_SCHEMA = "request_id bigint, session_id bigint, ts timestamp, line stri
 STATE_SCHEMA = "page_id bigint, ns int, title string, rev_id bigint, rev_ts timestamp, action string"
 ANSWERS_SCHEMA = "request_id bigint, rank int, doc_id bigint, score double, answer string"
 
+# The per-page state is a log: a version noted FULL_STATE holds every page,
+# later versions only the pages their batch changed. Every COMPACT_EVERY
+# batches the log is folded into a new full state, which bounds the files a
+# batch reads without rewriting the state on every batch.
+FULL_STATE = "full state"
+COMPACT_EVERY = 50
+
 
 def file_stream(spark: SparkSession, folder: str, schema: str, file_glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -63,7 +70,7 @@ def initialise_refresh(spark: SparkSession, root: str, dump_pages: DataFrame) ->
     base.select("page_id", "ns", "title", "rev_id", "rev_ts", "action").write.parquet(f"{folder}/state")
     countries.write.parquet(f"{folder}/countries")
     _write_index_tables(spark, folder, spark.read.schema(ex.COUNTRIES_SCHEMA).parquet(f"{folder}/countries"))
-    tables.commit_version(spark, root, folder, batch_id=-1, note="initial state from the dump")
+    tables.commit_version(spark, root, folder, batch_id=-1, note=FULL_STATE)
 
 
 def _write_index_tables(spark: SparkSession, folder: str, countries: DataFrame) -> None:
@@ -82,11 +89,16 @@ def _write_statistics(spark: SparkSession, folder: str) -> None:
 
 
 def apply_revision_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch of revision events to state, countries and index."""
+    """Apply one micro-batch of revision events to state, countries and index.
+
+    Only the state rows of pages the batch touches are read (a semi join over
+    the state log) and only pages whose current revision changed are written
+    and re-extracted, so a batch costs about its own size.
+    """
     if _applied(spark, root, batch_id):
         return
     current = tables.current_version(spark, root)
-    state = spark.read.schema(STATE_SCHEMA).parquet(f"{current}/state")
+    state = tables.read_committed(spark, root, "state", STATE_SCHEMA, since_note=FULL_STATE)
     countries = spark.read.schema(ex.COUNTRIES_SCHEMA).parquet(f"{current}/countries")
 
     events = fd.feed_events(batch).select("page_id", "ns", "title", "rev_id", "rev_ts", "text", "action")
@@ -100,19 +112,22 @@ def apply_revision_batch(spark: SparkSession, root: str, batch: DataFrame, batch
     won = best.where(F.col("src") == 0).drop("src")
 
     folder = tables.begin_version(spark, root)
-    new_state = state.join(won.select("page_id"), "page_id", "left_anti").unionByName(
-        won.select("page_id", "ns", "title", "rev_id", "rev_ts", "action")
-    )
-    new_state.write.parquet(f"{folder}/state")
     won.write.parquet(f"{folder}/changed")
     changed = spark.read.parquet(f"{folder}/changed")
+    state_cols = ["page_id", "ns", "title", "rev_id", "rev_ts", "action"]
+    compact = len(tables.committed_versions(spark, root, FULL_STATE)) >= COMPACT_EVERY
+    if compact:
+        full = fd.newest_revision(state.unionByName(changed.select(*state_cols)))
+        full.select(*state_cols).write.parquet(f"{folder}/state")
+    else:
+        changed.select(*state_cols).write.parquet(f"{folder}/state")
 
     live = changed.where(F.col("action") != "delete").select("page_id", "title", "text")
     fresh = ex.extract_countries(live)
     new_countries = countries.join(changed.select("page_id"), "page_id", "left_anti").unionByName(fresh)
     new_countries.write.parquet(f"{folder}/countries")
     _refresh_index(spark, current, folder, countries)
-    tables.commit_version(spark, root, folder, batch_id=batch_id)
+    tables.commit_version(spark, root, folder, batch_id=batch_id, note=FULL_STATE if compact else None)
 
 
 def _refresh_index(spark: SparkSession, previous: str, folder: str, old_countries: DataFrame) -> None:

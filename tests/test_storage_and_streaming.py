@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window, functions as F
 
 from factsift.operators import extraction as ex, feed as fd, grouping as gr, indexing as ix
@@ -100,7 +101,9 @@ def test_read_xml_file(spark, work):
     assert [tuple(r) for r in got] == [(1, "Zarnia", "a <b>")]
 
 
-def test_streaming_refresh_restarts_without_loss(spark, data_dir, work):
+@pytest.mark.parametrize("compact_every", [50, 2])
+def test_streaming_refresh_restarts_without_loss(spark, data_dir, work, monkeypatch, compact_every):
+    monkeypatch.setattr(st, "COMPACT_EVERY", compact_every)
     tables_dir = os.path.join(data_dir, "sf0.001")
     pages = spark.read.parquet(os.path.join(tables_dir, "dump_pages.parquet"))
     updates = spark.read.parquet(os.path.join(tables_dir, "page_updates.parquet"))
