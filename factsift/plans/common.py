@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from factsift.operators import extraction, grouping, requests as req
 from factsift.session import job_folder, read_table
-from factsift.sources import dump, index_store
+from factsift.sources import dump, index_store, tables
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -77,6 +77,6 @@ def parsed_requests(spark: SparkSession, tables_dir: str) -> req.ParsedRequests:
     )
 
 
-def write_quarantine(rows: DataFrame, path: str) -> None:
-    """Keep rejected rows with their reason, replacing an earlier quarantine."""
-    rows.write.mode("overwrite").parquet(path)
+def write_quarantine(rows: DataFrame, path: str) -> str:
+    """Keep rejected rows with their reason as the new current quarantine of ``path``."""
+    return tables.commit_tables(rows.sparkSession, path, {"quarantine": rows})

@@ -12,7 +12,7 @@ from factsift.operators import extraction as ex, filters as fl, grouping as gr
 from factsift.plans.common import (
     countries, distinct_texts, dump_articles, folder, indexed_records, table, write_quarantine,
 )
-from factsift.sources import dump, records as rec
+from factsift.sources import dump, records as rec, tables
 
 
 def select_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,8 +135,8 @@ def extraction_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def country_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the countries table (replacing an earlier one) and return it as written."""
     path = folder(spark, "countries", tables_dir)
-    countries(spark, tables_dir).write.mode("overwrite").parquet(path)
-    return spark.read.schema(ex.COUNTRIES_SCHEMA).parquet(path)
+    version = tables.commit_tables(spark, path, {"countries": countries(spark, tables_dir)})
+    return spark.read.schema(ex.COUNTRIES_SCHEMA).parquet(f"{version}/countries")
 
 
 def group_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:

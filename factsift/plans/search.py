@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from factsift.operators import matchers as mt, requests as req, search as se
 from factsift.plans.common import country_index, folder, parsed_requests, table, write_quarantine
 from factsift.plans.indexing import document_index_root, records_index_root
-from factsift.sources import index_store
+from factsift.sources import index_store, tables
 
 # Defaults of the query-form jobs: words that occur in country articles.
 LANGUAGE_WORD = "german"
@@ -101,15 +101,16 @@ def answer_requests(spark: SparkSession, index: index_store.Index, tables_dir: s
     (before empty answers are hidden, zero included) are written beside the
     answers, and the answers are returned.
     """
-    base = folder(spark, job, tables_dir)
-    parsed = parsed_requests(spark, tables_dir).lines
-    parsed.write.mode("overwrite").parquet(f"{base}/lines")
+    root = folder(spark, job, tables_dir)
+    base = tables.begin_version(spark, root)
+    parsed_requests(spark, tables_dir).lines.write.parquet(f"{base}/lines")
     staged = req.split_parsed(spark.read.schema(req.PARSED_LINES_SCHEMA).parquet(f"{base}/lines"))
-    write_quarantine(staged.rejected, f"{base}/quarantine")
+    staged.rejected.write.parquet(f"{base}/quarantine")
     keyed = se.keyed_requests(staged.requests)
-    se.score_queries(index, se.query_terms(keyed)).write.mode("overwrite").parquet(f"{base}/scores")
+    se.score_queries(index, se.query_terms(keyed)).write.parquet(f"{base}/scores")
     scores = spark.read.schema("qkey binary, doc_id bigint, score double").parquet(f"{base}/scores")
-    se.hit_counts(keyed, scores).write.mode("overwrite").parquet(f"{base}/hit_counts")
+    se.hit_counts(keyed, scores).write.parquet(f"{base}/hit_counts")
+    tables.commit_version(spark, root, base)
     return se.drop_empty_answers(se.answers_from_scores(index, keyed, scores))
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factsift.sources import tables
+
 # Fixed schema of a saved records folder; nothing is inferred when reading.
 RECORD_STRUCT = (
     "struct<page_id: bigint, name: string, capital: string, population: double, "
@@ -12,14 +14,23 @@ RECORD_STRUCT = (
 RECORDS_SCHEMA = f"title string, records array<{RECORD_STRUCT}>"
 
 
-def write_records(records: DataFrame, path: str) -> None:
-    """Save grouped records as Parquet under ``path``, replacing what was there."""
-    records.write.mode("overwrite").parquet(path)
+def write_records(records: DataFrame, path: str) -> str:
+    """Save grouped records under ``path`` as its new current version.
+
+    The new version replaces the earlier one for every reader once it is
+    committed; nothing already under ``path`` is deleted. Returns the version
+    folder.
+    """
+    return tables.commit_tables(records.sparkSession, path, {"records": records})
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read every data file of a records folder with the fixed schema.
+    """Read the current records of ``path`` with the fixed schema.
 
-    Marker and hidden files (names starting with ``_`` or ``.``) are ignored.
+    Every data file of the version's folder is read; marker and hidden files
+    (names starting with ``_`` or ``.``) are ignored.
     """
-    return spark.read.schema(RECORDS_SCHEMA).parquet(path)
+    records = tables.read_current(spark, path, "records", RECORDS_SCHEMA)
+    if records is None:
+        raise FileNotFoundError(f"no records have been written under {path}")
+    return records

@@ -49,13 +49,15 @@ def test_records_round_trip(spark, work):
     ], ex.COUNTRIES_SCHEMA)
     grouped = gr.group_by_title(countries)
     path = os.path.join(work, "records")
-    rec.write_records(grouped, path)
-    with open(os.path.join(path, ".hidden-note"), "w") as fh:
+    version = rec.write_records(grouped, path)
+    with open(os.path.join(version, "records", ".hidden-note"), "w") as fh:
         fh.write("not data")
     back = rec.read_records(spark, path)
     assert rows(back) == rows(grouped)
     assert [r.page_id for r in back.where("title = 'A'").first().records] == [1, 2]
     assert rows(gr.ungroup_records(back)) == rows(countries)
+    rec.write_records(grouped.where("title = 'B'"), path)  # a new version replaces the old one
+    assert [r.title for r in rec.read_records(spark, path).collect()] == ["B"]
 
 
 HEADER = '<mediawiki xmlns="http://example.org/xml/export-0.11/" version="0.11">\n  <siteinfo><sitename>W</sitename></siteinfo>\n'
