@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from factsift.operators import extraction as ex, feed as fd
 from factsift.plans.common import countries, folder, table, write_quarantine
+from factsift.session import checked_broadcast
 from factsift.sources import tables
 
 # Moment of the default past view: the middle of the feed's month.
@@ -29,39 +30,82 @@ def validate_update_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked.good.select("rev_id", "page_id", "action", "rev_ts")
 
 
+# The articles table is a log: a version noted FULL_TABLE holds every page,
+# later versions only the pages whose current revision an application of the
+# feed changed. Every COMPACT_EVERY versions the log is folded into a new full
+# table.
+FULL_TABLE = "full table"
+COMPACT_EVERY = 20
+
+# Largest number of changed pages whose ids are shipped to every task when
+# the full table is read, instead of shuffling the article texts.
+MAX_BROADCAST_CHANGED_PAGES = 5_000_000
+
+
+def current_state(spark: SparkSession, root: str) -> DataFrame:
+    """Newest revision of every page (deletes included as tombstones).
+
+    The full table is read in place: pages changed later are removed with an
+    anti join on their ids (broadcast when their count is checked to be
+    small) and replaced by their newest logged revision.
+    """
+    versions = tables.committed_versions(spark, root, FULL_TABLE)
+    full = spark.read.schema(_STATE_SCHEMA).parquet(f"{versions[0]}/articles")
+    if len(versions) == 1:
+        return full
+    logged = spark.read.schema(_STATE_SCHEMA).parquet(*[f"{v}/articles" for v in versions[1:]])
+    newest = fd.newest_revision(logged)
+    changed = checked_broadcast(newest.select("page_id"), MAX_BROADCAST_CHANGED_PAGES)
+    return full.join(changed, "page_id", "left_anti").unionByName(newest.select(*full.columns))
+
+
 def apply_feed(spark: SparkSession, root: str, base: DataFrame, events: DataFrame) -> str:
-    """Merge feed events into the versioned articles table under ``root``.
+    """Merge feed events into the articles table under ``root``; returns the new version.
 
-    The table keeps the newest revision of every page, deletes included as
+    Only pages the events touch are compared with their current revision,
+    and only pages whose revision changed are written, so an application
+    costs about the size of its events, not of the table. Deletes are kept as
     tombstones, so a late older event can never bring a deleted page back.
     Events whose rev_id was applied before are skipped (the applied ids are
-    stored with each version), so rerunning after a stop applies none twice.
-    Returns the committed version folder.
+    logged with each version), so rerunning after a stop applies none twice.
     """
-    state = tables.read_current(spark, root, "state", _STATE_SCHEMA)
-    applied = tables.read_current(spark, root, "applied", "rev_id bigint")
-    if state is None:
-        state = base.select(*fd.ARTICLE_COLUMNS, "action")
-        applied = spark.createDataFrame([], "rev_id bigint")
+    if tables.latest_commit(spark, root) is None:
+        tables.commit_tables(
+            spark, root,
+            {"articles": base.select(*fd.ARTICLE_COLUMNS, "action"),
+             "applied": spark.createDataFrame([], "rev_id bigint")},
+            note=FULL_TABLE,
+        )
+    current = current_state(spark, root)
+    applied = tables.read_committed(spark, root, "applied", "rev_id bigint")
     new = fd.feed_events(events).join(applied, "rev_id", "left_anti")
     ev = new.select(*fd.ARTICLE_COLUMNS, "action")
-    merged = fd.newest_revision(state.unionByName(ev)).select(*fd.ARTICLE_COLUMNS, "action")
-    return tables.commit_tables(
-        spark, root, {"state": merged, "applied": applied.unionByName(new.select("rev_id"))}
+    old = current.join(ev.select("page_id").distinct(), "page_id", "left_semi")
+    # On equal (rev_ts, rev_id) the stored revision wins, so nothing is rewritten for it.
+    best = fd.newest_revision(
+        old.withColumn("src", F.lit(1)).unionByName(ev.withColumn("src", F.lit(0))),
+        ["rev_ts", "rev_id", "src"],
     )
+    won = best.where(F.col("src") == 0).select(*fd.ARTICLE_COLUMNS, "action")
+    if len(tables.committed_versions(spark, root, FULL_TABLE)) >= COMPACT_EVERY:
+        folded = current.join(won.select("page_id"), "page_id", "left_anti").unionByName(won)
+        return tables.commit_tables(
+            spark, root, {"articles": folded, "applied": new.select("rev_id")}, note=FULL_TABLE
+        )
+    return tables.commit_tables(spark, root, {"articles": won, "applied": new.select("rev_id")})
 
 
-def current_articles(spark: SparkSession, version_folder: str) -> DataFrame:
-    state = spark.read.schema(_STATE_SCHEMA).parquet(f"{version_folder}/state")
-    return state.where(F.col("action") != "delete").select(*fd.ARTICLE_COLUMNS)
+def current_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Current articles of a merged table: newest revision per page, deleted pages left out."""
+    return current_state(spark, root).where(F.col("action") != "delete").select(*fd.ARTICLE_COLUMNS)
 
 
 def dump_update_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The articles table after upserting the whole feed into the dump."""
     root = folder(spark, "articles", tables_dir)
     base = fd.dump_revisions(table(spark, tables_dir, "dump_pages"))
-    version = apply_feed(spark, root, base, table(spark, tables_dir, "page_updates"))
-    return current_articles(spark, version)
+    apply_feed(spark, root, base, table(spark, tables_dir, "page_updates"))
+    return current_articles(spark, root)
 
 
 def articles_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -197,3 +197,27 @@ def test_lag_report(spark):
     assert (r.day, r.n_events, r.n_reimported) == (dt.date(2025, 12, 2), 4, 1)
     assert r.max_lag_s == (day - dt.datetime(2025, 10, 1)).total_seconds()
     assert r.p50_lag_s == 120.0
+
+
+def test_apply_feed_in_batches(spark, work, monkeypatch):
+    from factsift.plans import feed as pf
+
+    events = [
+        _event(10, 1, 5, text="a2"), _event(11, 1, 3, text="late older"), _event(12, 2, 4, "delete", None),
+        _event(13, 3, 1, "create", "new page"), _event(14, 2, 2, text="older than the delete"),
+        _event(15, 3, 6, "move", "moved", title="C2"),
+    ]
+    base = _base(spark)
+    expected = sorted(
+        (r.page_id, r.rev_id, r.title, r.text)
+        for r in fd.merge_revisions(base, fd.feed_events(spark.createDataFrame(events, EVENT_SCHEMA))).collect()
+    )
+    for compact_every in (20, 2):
+        monkeypatch.setattr(pf, "COMPACT_EVERY", compact_every)
+        root = f"{work}/articles{compact_every}"
+        for part in (events[:3], events[3:], events[3:]):  # the last batch is delivered twice
+            pf.apply_feed(spark, root, base, spark.createDataFrame(part, EVENT_SCHEMA))
+        got = sorted((r.page_id, r.rev_id, r.title, r.text) for r in pf.current_articles(spark, root).collect())
+        assert got == expected
+        applied = [r.rev_id for r in pf.tables.read_committed(spark, root, "applied", "rev_id bigint").collect()]
+        assert sorted(applied) == [10, 11, 12, 13, 14, 15]
