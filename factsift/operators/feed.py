@@ -15,6 +15,7 @@ from typing import NamedTuple
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from factsift.operators.copies import drop_copies
 from factsift.operators.extraction import COUNTRY_COLUMNS, FACT_COLUMNS
 
 ACTIONS = ["edit", "create", "delete", "move"]
@@ -37,12 +38,12 @@ def dump_revisions(pages: DataFrame) -> DataFrame:
         F.col("revision.timestamp").alias("rev_ts"),
         F.col("revision.text._VALUE").alias("text"),
         F.lit("dump").alias("action"),
-    ).dropDuplicates(["page_id"])
+    ).transform(lambda df: drop_copies(df, "page_id"))
 
 
 def feed_events(updates: DataFrame) -> DataFrame:
     """Feed events without redelivered copies (equal rev_id)."""
-    return updates.dropDuplicates(["rev_id"])
+    return drop_copies(updates, "rev_id")
 
 
 def newest_revision(revisions: DataFrame, order: list[str] | None = None) -> DataFrame:

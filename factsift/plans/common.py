@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from factsift.operators import extraction, grouping, requests as req
+from factsift.operators.copies import drop_copies
 from factsift.session import job_folder, read_table
 from factsift.sources import dump, index_store, tables
 
@@ -33,7 +34,7 @@ def dump_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct dump page id with non-NULL text: page_id, text."""
     arts = dump_articles(spark, tables_dir)
-    return arts.where(F.col("text").isNotNull()).select("page_id", "text").dropDuplicates(["page_id"])
+    return drop_copies(arts.where(F.col("text").isNotNull()).select("page_id", "text"), "page_id")
 
 
 def countries(spark: SparkSession, tables_dir: str) -> DataFrame:

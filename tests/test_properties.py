@@ -84,3 +84,14 @@ def test_tokens_match_the_rule(spark):
     got = {r.i: list(r.toks) for r in df.select("i", tokens(F.col("t")).alias("toks")).collect()}
     for i, t in enumerate(texts):
         assert got[i] == _TOKEN_RE.findall(t.lower()), t
+
+
+@pytest.mark.parametrize("table,key", [("dump_pages", "id"), ("page_updates", "rev_id")])
+def test_drop_copies_equals_a_full_dedupe(spark, data_dir, table, key):
+    from factsift.operators.copies import drop_copies
+
+    df = spark.read.parquet(os.path.join(data_dir, "odd", f"{table}.parquet"))
+    assert df.count() > df.select(key).distinct().count()  # the odd tables hold copies
+    expected = as_counter(df.dropDuplicates([key]))
+    assert as_counter(drop_copies(df, key)) == expected
+    assert as_counter(drop_copies(df, key, max_broadcast=0)) == expected
