@@ -28,9 +28,13 @@ class CheckedFeed(NamedTuple):
     quarantine: DataFrame  # rev_id, reason
 
 
-def dump_revisions(pages: DataFrame) -> DataFrame:
-    """The dump's revision per page id (copies count once), as merge input."""
-    return pages.select(
+def dump_revisions(pages: DataFrame, keep_copies: bool = False) -> DataFrame:
+    """The dump's revision per page id, as merge input.
+
+    Copies count once. A caller that merges by newest revision next may keep
+    them (``keep_copies``): the maximum collapses exact copies by itself.
+    """
+    revisions = pages.select(
         F.col("id").alias("page_id"),
         "ns",
         "title",
@@ -38,7 +42,8 @@ def dump_revisions(pages: DataFrame) -> DataFrame:
         F.col("revision.timestamp").alias("rev_ts"),
         F.col("revision.text._VALUE").alias("text"),
         F.lit("dump").alias("action"),
-    ).transform(lambda df: drop_copies(df, "page_id"))
+    )
+    return revisions if keep_copies else drop_copies(revisions, "page_id")
 
 
 def feed_events(updates: DataFrame) -> DataFrame:
@@ -64,13 +69,13 @@ def merge_revisions(base: DataFrame, events: DataFrame) -> DataFrame:
 
 def dump_update_merge(pages: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert the whole feed into the dump's articles."""
-    return merge_revisions(dump_revisions(pages), feed_events(updates))
+    return merge_revisions(dump_revisions(pages, keep_copies=True), updates)
 
 
 def articles_as_of(pages: DataFrame, updates: DataFrame, as_of) -> DataFrame:
     """Current articles as they stood at ``as_of``: only events saved by then count."""
-    events = feed_events(updates).where(F.col("rev_ts") <= F.lit(as_of).cast("timestamp"))
-    return merge_revisions(dump_revisions(pages), events)
+    events = updates.where(F.col("rev_ts") <= F.lit(as_of).cast("timestamp"))
+    return merge_revisions(dump_revisions(pages, keep_copies=True), events)
 
 
 def latest_revision_per_page(updates: DataFrame) -> DataFrame:
@@ -156,7 +161,7 @@ def lag_report(updates: DataFrame, pages: DataFrame) -> DataFrame:
     trigger interval of the streaming refresh.
     """
     events = feed_events(updates)
-    dump_ts = dump_revisions(pages).select("page_id", F.col("rev_ts").alias("dump_ts"))
+    dump_ts = dump_revisions(pages, keep_copies=True).select("page_id", F.col("rev_ts").alias("dump_ts")).dropDuplicates(["page_id"])
     lag = F.col("seen_at").cast("double") - F.col("rev_ts").cast("double")
     joined = events.join(dump_ts, "page_id", "left").select(
         F.to_date("seen_at").alias("day"), lag.alias("lag_s"),

@@ -70,10 +70,14 @@ def apply_feed(spark: SparkSession, root: str, base: DataFrame, events: DataFram
     logged with each version), so rerunning after a stop applies none twice.
     """
     if tables.latest_commit(spark, root) is None:
-        tables.commit_tables(
-            spark, root,
-            {"articles": base.select(*fd.ARTICLE_COLUMNS, "action"),
-             "applied": spark.createDataFrame([], "rev_id bigint")},
+        # First load: the full table is the base merged with these events; the
+        # newest-revision maximum also collapses exact copies on both sides.
+        new = events
+        merged = fd.newest_revision(
+            base.select(*fd.ARTICLE_COLUMNS, "action").unionByName(new.select(*fd.ARTICLE_COLUMNS, "action"))
+        )
+        return tables.commit_tables(
+            spark, root, {"articles": merged.select(*fd.ARTICLE_COLUMNS, "action"), "applied": new.select("rev_id")},
             note=FULL_TABLE,
         )
     current = current_state(spark, root)
@@ -103,7 +107,7 @@ def current_articles(spark: SparkSession, root: str) -> DataFrame:
 def dump_update_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The articles table after upserting the whole feed into the dump."""
     root = folder(spark, "articles", tables_dir)
-    base = fd.dump_revisions(table(spark, tables_dir, "dump_pages"))
+    base = fd.dump_revisions(table(spark, tables_dir, "dump_pages"), keep_copies=True)
     apply_feed(spark, root, base, table(spark, tables_dir, "page_updates"))
     return current_articles(spark, root)
 
