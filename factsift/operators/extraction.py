@@ -36,13 +36,16 @@ COUNTRIES_SCHEMA = (
 _PREPARED = "prepared"
 
 
-def prepare(candidates: DataFrame) -> DataFrame:
+def prepare(candidates: DataFrame, spread_input: bool = True) -> DataFrame:
     """Add the prepared text that fact patterns search (keeps ``page_id`` and ``title``).
 
     Comments and footnotes go in their own projection, so the entity decoder,
-    which reads its input several times, gets it computed once.
+    which reads its input several times, gets it computed once. Candidates
+    read straight from a scan are spread over all cores first
+    (``spread_input``); pass False for input that comes out of a shuffle.
     """
-    bare = spread(candidates).select("page_id", "title", T.strip_comments_and_refs(F.col("text")).alias("bare"))
+    source = spread(candidates) if spread_input else candidates
+    bare = source.select("page_id", "title", T.strip_comments_and_refs(F.col("text")).alias("bare"))
     return bare.select("page_id", "title", T.strip_tags(T.decode_entities(F.col("bare"))).alias(_PREPARED))
 
 
@@ -65,12 +68,13 @@ def extract_facts(prepared: DataFrame, facts: list[str] | None = None) -> DataFr
     return prepared.select("page_id", "title", *[fact_column(f) for f in facts])
 
 
-def extract_countries(articles_df: DataFrame) -> DataFrame:
+def extract_countries(articles_df: DataFrame, spread_input: bool = True) -> DataFrame:
     """One typed record per candidate article; copies of a page count once.
 
-    A candidate with no facts keeps a row whose fact columns are NULL.
+    A candidate with no facts keeps a row whose fact columns are NULL. See
+    ``prepare`` for ``spread_input``.
     """
-    records = extract_facts(prepare(candidate_articles(articles_df)))
+    records = extract_facts(prepare(candidate_articles(articles_df), spread_input))
     return records.dropDuplicates(["page_id"])
 
 

@@ -125,7 +125,7 @@ def feed_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merged_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country records extracted from the merged (current) articles."""
     merged = fd.dump_update_merge(table(spark, tables_dir, "dump_pages"), table(spark, tables_dir, "page_updates"))
-    return ex.extract_countries(merged.select("page_id", "title", "text"))
+    return ex.extract_countries(merged.select("page_id", "title", "text"), spread_input=False)
 
 
 def country_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,7 +55,9 @@ def spread(df: DataFrame) -> DataFrame:
     A few large input splits (a small file with few row groups) would leave
     most cores idle while regexes run over long texts. Inputs that already
     have at least as many partitions as the cluster has cores (any large
-    input) are returned unchanged, so no text is shuffled at scale.
+    input) are returned unchanged, so no text is shuffled at scale. Use it on
+    scans followed by narrow steps: counting the partitions of an input that
+    contains a shuffle would run that shuffle ahead of the real job.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

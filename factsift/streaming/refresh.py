@@ -65,7 +65,7 @@ def initialise_refresh(spark: SparkSession, root: str, dump_pages: DataFrame) ->
     if tables.latest_commit(spark, root) is not None:
         return
     base = fd.dump_revisions(dump_pages)
-    countries = ex.extract_countries(base.select("page_id", "title", "text"))
+    countries = ex.extract_countries(base.select("page_id", "title", "text"), spread_input=False)
     folder = tables.begin_version(spark, root)
     base.select("page_id", "ns", "title", "rev_id", "rev_ts", "action").write.parquet(f"{folder}/state")
     countries.write.parquet(f"{folder}/countries")
