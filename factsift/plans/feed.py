@@ -84,7 +84,8 @@ def apply_feed(spark: SparkSession, root: str, base: DataFrame, events: DataFram
     applied = tables.read_committed(spark, root, "applied", "rev_id bigint")
     new = fd.feed_events(events).join(applied, "rev_id", "left_anti")
     ev = new.select(*fd.ARTICLE_COLUMNS, "action")
-    old = current.join(ev.select("page_id").distinct(), "page_id", "left_semi")
+    touched = checked_broadcast(ev.select("page_id").distinct(), MAX_BROADCAST_CHANGED_PAGES)
+    old = current.join(touched, "page_id", "left_semi")
     # On equal (rev_ts, rev_id) the stored revision wins, so nothing is rewritten for it.
     best = fd.newest_revision(
         old.withColumn("src", F.lit(1)).unionByName(ev.withColumn("src", F.lit(0))),

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from factsift.operators import extraction as ex, feed as fd, grouping as gr, indexing as ix
 from factsift.operators import requests as req, search as se
+from factsift.session import checked_broadcast
 from factsift.sources import index_store, tables
 
 UPDATES_SCHEMA = (
@@ -42,6 +43,10 @@ ANSWERS_SCHEMA = "request_id bigint, rank int, doc_id bigint, score double, answ
 FULL_STATE = "full state"
 COMPACT_EVERY = 50
 
+# Largest number of page ids of one batch shipped to every task, so the page
+# state and the postings are filtered in place instead of shuffled.
+MAX_BROADCAST_PAGES = 5_000_000
+
 
 def file_stream(spark: SparkSession, folder: str, schema: str, file_glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -102,7 +107,7 @@ def apply_revision_batch(spark: SparkSession, root: str, batch: DataFrame, batch
     countries = spark.read.schema(ex.COUNTRIES_SCHEMA).parquet(f"{current}/countries")
 
     events = fd.feed_events(batch).select("page_id", "ns", "title", "rev_id", "rev_ts", "text", "action")
-    touched = events.select("page_id").distinct()
+    touched = checked_broadcast(events.select("page_id").distinct(), MAX_BROADCAST_PAGES)
     old = state.join(touched, "page_id", "left_semi").withColumn("text", F.lit(None).cast("string"))
     # On equal (rev_ts, rev_id) the stored state wins, so a redelivered event changes nothing.
     best = fd.newest_revision(
@@ -152,7 +157,9 @@ def _refresh_index(spark: SparkSession, previous: str, folder: str, old_countrie
     )
     new_firsts = gr.first_per_title(countries.join(titles, "title", "left_semi"))
     new_docs = ix.to_search_docs(new_firsts)
-    stale = old_firsts.unionByName(new_firsts.select(F.col("page_id").alias("doc_id"))).distinct()
+    stale = checked_broadcast(
+        old_firsts.unionByName(new_firsts.select(F.col("page_id").alias("doc_id"))).distinct(), MAX_BROADCAST_PAGES
+    )
 
     old_docs.join(stale, "doc_id", "left_anti").unionByName(new_docs).write.parquet(f"{folder}/search_docs")
     old_postings.join(stale, "doc_id", "left_anti").unionByName(ix.build_postings(new_docs)).write.parquet(
