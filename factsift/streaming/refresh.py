@@ -141,7 +141,7 @@ def _refresh_index(spark: SparkSession, previous: str, folder: str, old_countrie
     A title's indexed record is its lowest page id, so only titles of changed
     pages (before or after the change) can get another document; their old
     documents are removed and their new first records indexed. Term and field
-    statistics are recounted from the new postings.
+    statistics are moved by the added and removed postings only.
     """
     changed = spark.read.parquet(f"{folder}/changed").select("page_id")
     countries = spark.read.schema(ex.COUNTRIES_SCHEMA).parquet(f"{folder}/countries")
@@ -162,10 +162,54 @@ def _refresh_index(spark: SparkSession, previous: str, folder: str, old_countrie
     )
 
     old_docs.join(stale, "doc_id", "left_anti").unionByName(new_docs).write.parquet(f"{folder}/search_docs")
-    old_postings.join(stale, "doc_id", "left_anti").unionByName(ix.build_postings(new_docs)).write.parquet(
-        f"{folder}/postings"
+    ix.build_postings(new_docs).write.parquet(f"{folder}/added_postings")
+    added = spark.read.schema(index_store.POSTINGS_SCHEMA).parquet(f"{folder}/added_postings")
+    removed = old_postings.join(stale, "doc_id", "left_semi")
+    old_postings.join(stale, "doc_id", "left_anti").unionByName(added).write.parquet(f"{folder}/postings")
+    _update_statistics(spark, previous, folder, added, removed)
+
+
+def _update_statistics(spark: SparkSession, previous: str, folder: str, added: DataFrame, removed: DataFrame) -> None:
+    """Term and field statistics moved by the postings a batch added and removed.
+
+    Document frequencies change by +1 per added posting and -1 per removed
+    one; field lengths by the lengths of added and removed documents (one
+    posting per document and field starts at position 0). Only the changes
+    are aggregated; the statistics are joined with them, not recounted.
+    """
+    def term_delta(postings: DataFrame, sign: int) -> DataFrame:
+        return postings.groupBy("field", "term").agg((F.count(F.lit(1)) * sign).alias("d"))
+
+    delta = term_delta(added, 1).unionByName(term_delta(removed, -1)).groupBy("field", "term").agg(
+        F.sum("d").alias("d")
     )
-    _write_statistics(spark, folder)
+    old_terms = spark.read.schema(index_store.TERMS_SCHEMA).parquet(f"{previous}/terms")
+    terms = old_terms.join(delta, ["field", "term"], "full_outer").select(
+        "field", "term", (F.coalesce("df", F.lit(0)) + F.coalesce("d", F.lit(0))).alias("df")
+    )
+    terms.where(F.col("df") > 0).write.parquet(f"{folder}/terms")
+
+    def field_delta(postings: DataFrame, sign: int) -> DataFrame:
+        firsts = postings.where(F.col("positions")[0] == 0)
+        return firsts.groupBy("field").agg(
+            (F.count(F.lit(1)) * sign).alias("dn"), (F.sum(F.col("dl").cast("long")) * sign).alias("dl_sum")
+        )
+
+    fdelta = field_delta(added, 1).unionByName(field_delta(removed, -1)).groupBy("field").agg(
+        F.sum("dn").alias("dn"), F.sum("dl_sum").alias("dl_sum")
+    )
+    old_stats = spark.read.schema(index_store.FIELD_STATS_SCHEMA).parquet(f"{previous}/field_stats")
+    # avgdl * n_docs is a whole number of tokens; rounding recovers it exactly.
+    total = F.round(F.col("avgdl") * F.col("n_docs")).cast("long")
+    stats = old_stats.join(fdelta, "field", "full_outer").select(
+        "field",
+        (F.coalesce("n_docs", F.lit(0)) + F.coalesce("dn", F.lit(0))).alias("n_docs"),
+        (F.coalesce(total, F.lit(0)) + F.coalesce("dl_sum", F.lit(0))).alias("tokens"),
+    )
+    stats.where(F.col("n_docs") > 0).select(
+        "field", F.col("n_docs").cast("bigint").alias("n_docs"),
+        (F.col("tokens").cast("double") / F.col("n_docs")).alias("avgdl"),
+    ).coalesce(1).write.parquet(f"{folder}/field_stats")
 
 
 def run_refresh(spark: SparkSession, root: str, dump_pages: DataFrame, updates: DataFrame) -> None:

@@ -138,3 +138,8 @@ def test_streaming_refresh_restarts_without_loss(spark, data_dir, work, monkeypa
     postings = st.refreshed_postings(spark, root)
     want = ix.build_postings(ix.to_search_docs(gr.first_per_title(expected)))
     assert rows(postings) == rows(want.select(*postings.columns))
+    terms, stats = ix.index_statistics(want)
+    current = tables.current_version(spark, root)
+    assert rows(spark.read.parquet(f"{current}/terms")) == rows(terms)
+    got_stats = {r.field: (r.n_docs, r.avgdl) for r in spark.read.parquet(f"{current}/field_stats").collect()}
+    assert got_stats == {r.field: (r.n_docs, r.avgdl) for r in stats.collect()}
