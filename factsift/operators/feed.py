@@ -10,6 +10,7 @@ per task in the shuffle.
 
 from __future__ import annotations
 
+import datetime as _dt
 from typing import NamedTuple
 
 import pandas as pd
@@ -72,9 +73,17 @@ def dump_update_merge(pages: DataFrame, updates: DataFrame) -> DataFrame:
     return merge_revisions(dump_revisions(pages, keep_copies=True), updates)
 
 
+def utc_instant(moment) -> _dt.datetime:
+    """A moment as an aware datetime; text or naive values are read as UTC."""
+    if isinstance(moment, str):
+        moment = _dt.datetime.fromisoformat(moment)
+    return moment if moment.tzinfo is not None else moment.replace(tzinfo=_dt.timezone.utc)
+
+
 def articles_as_of(pages: DataFrame, updates: DataFrame, as_of) -> DataFrame:
-    """Current articles as they stood at ``as_of``: only events saved by then count."""
-    events = updates.where(F.col("rev_ts") <= F.lit(as_of).cast("timestamp"))
+    """Current articles as they stood at ``as_of`` (UTC unless it carries a zone):
+    only events saved by then count, whatever the session time zone."""
+    events = updates.where(F.col("rev_ts") <= F.lit(utc_instant(as_of)))
     return merge_revisions(dump_revisions(pages, keep_copies=True), events)
 
 
@@ -163,8 +172,9 @@ def lag_report(updates: DataFrame, pages: DataFrame) -> DataFrame:
     events = feed_events(updates)
     dump_ts = dump_revisions(pages, keep_copies=True).select("page_id", F.col("rev_ts").alias("dump_ts")).dropDuplicates(["page_id"])
     lag = F.col("seen_at").cast("double") - F.col("rev_ts").cast("double")
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("seen_at") / F.lit(86400)).cast("int"))
     joined = events.join(dump_ts, "page_id", "left").select(
-        F.to_date("seen_at").alias("day"), lag.alias("lag_s"),
+        utc_day.alias("day"), lag.alias("lag_s"),
         (F.col("dump_ts").isNotNull() & (F.col("rev_ts") < F.col("dump_ts"))).alias("reimported"),
     )
     return joined.groupBy("day").agg(
