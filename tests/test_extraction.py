@@ -168,3 +168,18 @@ def test_search_docs_number_text(spark):
     assert docs[(9, "content")] == "N 900 1250.5 2500000000000 C A language, B language"
     assert docs[(8, "country_name")] == "U" and (8, "content") not in docs and (8, "languages") not in docs
     assert [r.doc_id for r in ix.add_content(df).collect()] == [9]
+
+
+def test_per_occurrence_outputs(spark):
+    text = (
+        "{{Infobox country\n| common_name = Zarn\n| capital = [[Kessa]]\n| capital = \n"
+        "| area_km2 = 10\n| area_km2 = x\n| area_km2 = 20\n| GDP_PPP = $1.5 billion\n"
+        "| languages = y\nThe Zarnic language and The Official language\n}}"
+    )
+    df = spark.createDataFrame([(5, "Zarn", text), (5, "Zarn", text)], "page_id bigint, title string, text string")
+    merged = {(r.param, r.value) for r in ex.merge_matches(df).collect()}
+    assert merged == {("common_name", "Zarn"), ("capital", "Kessa"), ("currency", None)}
+    quantities = sorted((r.param, r.occurrence, r.quantity) for r in ex.parse_quantity(df).collect())
+    assert quantities == [("GDP_PPP", 1, 1.5e9), ("area_km2", 1, 10.0), ("area_km2", 2, None), ("area_km2", 3, 20.0)]
+    phrases = [list(r.languages) for r in ex.remove_stop_phrases(df).collect()]
+    assert phrases == [["Zarnic language"]]
