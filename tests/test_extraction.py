@@ -183,3 +183,15 @@ def test_per_occurrence_outputs(spark):
     assert quantities == [("GDP_PPP", 1, 1.5e9), ("area_km2", 1, 10.0), ("area_km2", 2, None), ("area_km2", 3, 20.0)]
     phrases = [list(r.languages) for r in ex.remove_stop_phrases(df).collect()]
     assert phrases == [["Zarnic language"]]
+
+
+def test_clean_page_markup_matches_reference(spark, data_dir):
+    from factsift.plans import extraction as px
+
+    folder = os.path.join(data_dir, "sf0.001")
+    got = {r.page_id: r.text for r in px.clean_page_markup(spark, folder).collect()}
+    pages = spark.read.parquet(os.path.join(folder, "pages.parquet")).collect()
+    assert len(got) == len(pages)
+    for p in pages:
+        want = None if p.html is None else re.sub(r"<[^>\n]*>", "", brute_decode(p.html))
+        assert got[p.page_id] == want
