@@ -46,6 +46,13 @@ def raw_values(text: Column, key: str) -> Column:
     return F.regexp_extract_all(text, F.lit(parameter_pattern(key)), 1)
 
 
+def parameters(text: Column) -> Column:
+    """Every parameter in text order, nested ones included: an array of (param, value), values cleaned."""
+    named = r"\|[ \t]*([\p{L}\p{N}_]+)[ \t]*=[ \t]*(?=" + _VALUE_PIECES + ")"
+    names, values = (F.regexp_extract_all(text, F.lit(named), group) for group in (1, 2))
+    return F.zip_with(names, values, lambda n, v: F.struct(n.alias("param"), clean_value(v).alias("value")))
+
+
 def cleaned_values(text: Column, key: str) -> Column:
     """All values of ``key`` after cleaning, in text order (NULL for empty ones)."""
     return F.transform(raw_values(text, key), clean_value)

@@ -40,7 +40,7 @@ NOISE_TEMPLATES = [
 ]
 
 _NOISE_NAME = r"(\{\{ *)(?:" + "|".join(NOISE_TEMPLATES) + r"|[\p{L} ]*list) *(?=\||\}\})"
-_HIDDEN_PARAM = r"(?<=\|) *hidden *(?=\||\}\})"
+_HIDDEN_PARAM = r"(?<=\|)( *)hidden( *)(?=\||\}\})"
 _WIKI_LINK = r"\[\[([^\]|\n]*)(?:\|[^\]\n]*)?\]\]"
 _ASIDE = r"\([^)]*\)"
 _SPACE_RUN = r"[\s\p{Z}\x{85}]+"
@@ -71,7 +71,8 @@ def _named_entity_map() -> Column:
 
 
 def _code_point_text(cp: Column) -> Column:
-    return F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
+    # The decoder would take U+FEFF for a byte-order mark and drop it.
+    return F.when(cp == 0xFEFF, F.lit("\ufeff")).otherwise(F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32"))
 
 
 def _code_point(ref: Column) -> Column:
@@ -140,7 +141,7 @@ def strip_noise(text: Column) -> Column:
     """Delete trend, nowrap and list template names where a template opens and
     lone ``hidden`` parameters, then turn pipes and asterisks into spaces."""
     named = F.regexp_replace(text, _NOISE_NAME, "$1")
-    unhidden = F.regexp_replace(named, _HIDDEN_PARAM, "")
+    unhidden = F.regexp_replace(named, _HIDDEN_PARAM, "$1$2")
     return F.translate(unhidden, "|*", "  ")
 
 

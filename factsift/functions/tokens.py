@@ -16,8 +16,12 @@ B = 0.75
 
 
 def tokens(value: Column) -> Column:
-    """Lower-case tokens of a text value, in order, as an array."""
-    return F.regexp_extract_all(F.lower(value), F.lit(TOKEN), 0)
+    """Lower-case tokens of a text value, in order, as an array.
+
+    Every character is lower-cased by itself. ``lower`` looks around a capital
+    sigma and turns a dotted capital I into two characters, so these go first.
+    """
+    return F.regexp_extract_all(F.lower(F.translate(value, "\u03a3\u0130", "\u03c3i")), F.lit(TOKEN), 0)
 
 
 def idf(df: Column, n_docs: Column) -> Column:
@@ -36,5 +40,5 @@ def idf_value(df: int, n_docs: int) -> float:
 
 
 def rounded(score: Column) -> Column:
-    """Scores are compared and reported at 6 decimals."""
+    """A score as it is compared: at 6 decimals."""
     return F.round(score, 6)

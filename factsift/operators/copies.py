@@ -4,24 +4,18 @@ Dumps cut into overlapping shards and feeds that redeliver events repeat a
 small share of rows exactly. Rows whose key occurs once are passed through
 where they are; only rows with a repeated key are shuffled to keep one copy.
 Finding the repeated keys shuffles the key column alone, combined on the map
-side, so article texts move only for the rows that really have copies.
+side. They are written, so Catalyst knows their size when it joins them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-# Largest number of repeated keys shipped to every task; beyond it the
-# whole input is deduplicated with one shuffle instead.
-MAX_BROADCAST_REPEATED_KEYS = 2_000_000
+from factsift.session import settle
 
 
-def drop_copies(df: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_REPEATED_KEYS) -> DataFrame:
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key``, for tables where rows with equal keys are exact copies."""
-    repeated = df.groupBy(key).count().where(F.col("count") > 1).select(key)
-    if repeated.limit(max_broadcast + 1).count() > max_broadcast:
-        return df.dropDuplicates([key])
-    keys = F.broadcast(repeated)
-    once = df.join(keys, key, "left_anti")
-    kept = df.join(keys, key, "left_semi").dropDuplicates([key])
-    return once.unionByName(kept)
+    repeated = settle(df.groupBy(key).count().where(F.col("count") > 1).select(key))
+    once = df.join(repeated, key, "left_anti")
+    return once.unionByName(df.join(repeated, key, "left_semi").dropDuplicates([key]))

@@ -118,6 +118,19 @@ def remove_stop_phrases(articles_df: DataFrame, stop_words: list[str] | None = N
     return prepared.select("page_id", infobox.language_phrases(F.col(_PREPARED), stop_words).alias("languages"))
 
 
+def parameter_inventory(articles_df: DataFrame) -> DataFrame:
+    """How many candidate pages use each infobox parameter, and how many fill it.
+
+    A parameter inside another one's value counts too; repeats within a page count once.
+    """
+    prepared = prepare(candidate_articles(articles_df))
+    found = prepared.select("page_id", F.explode(infobox.parameters(F.col(_PREPARED))).alias("p"))
+    per_page = found.groupBy("page_id", F.col("p.param").alias("param")).agg(F.count("p.value").alias("values"))
+    return per_page.groupBy("param").agg(
+        F.count(F.lit(1)).alias("n_pages"), F.count_if(F.col("values") > 0).alias("n_filled")
+    )
+
+
 def extraction_coverage(countries: DataFrame) -> DataFrame:
     """How many records carry each fact: one row per fact column.
 

@@ -3,9 +3,9 @@
 The merge rule is "greatest (rev_ts, rev_id) wins", an associative,
 commutative and idempotent maximum. Late events, re-imported old revisions,
 redelivered copies and any batching of the feed therefore give the same
-table, and the merge is one aggregation keyed by page_id whose map side keeps
-only the best revision per page, so a page edited very often costs one row
-per task in the shuffle.
+table. The maximum is taken over these two columns alone, combined on the map
+side, so a page edited very often costs one short row per task; texts are
+fetched for the winning revisions only.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ import datetime as _dt
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from factsift.operators.copies import drop_copies
-from factsift.operators.extraction import COUNTRY_COLUMNS, FACT_COLUMNS
+from factsift.operators.extraction import COUNTRY_COLUMNS, FACT_COLUMNS, extract_countries
+from factsift.session import settle
 
 ACTIONS = ["edit", "create", "delete", "move"]
 ARTICLE_COLUMNS = ["page_id", "ns", "title", "rev_id", "rev_ts", "text"]
@@ -53,24 +54,32 @@ def feed_events(updates: DataFrame) -> DataFrame:
 
 
 def newest_revision(revisions: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """Per page, the row with the greatest ``order`` (default rev_ts, then rev_id),
-    whatever the row order; all other columns ride along with the winner."""
+    """Per page, the row with the greatest ``order`` (default rev_ts, then rev_id), whatever the row order.
+
+    The winners are found from these columns alone; texts are read only for them.
+    """
     order = ["rev_ts", "rev_id"] if order is None else order
-    carried = [c for c in revisions.columns if c != "page_id"]
-    best = revisions.groupBy("page_id").agg(F.max_by(F.struct(*carried), F.struct(*order)).alias("r"))
-    return best.select("page_id", *[f"r.{c}" for c in carried])
+    best = settle(revisions.groupBy("page_id").agg(F.max(F.struct(*order)).alias("best")))
+    won = revisions.join(best, "page_id").where(F.struct(*order).eqNullSafe(F.col("best")))
+    return won.select(*revisions.columns).dropDuplicates(["page_id"])
 
 
 def merge_revisions(base: DataFrame, events: DataFrame) -> DataFrame:
-    """Current articles: per page the newest of base and events; deleted pages drop out."""
+    """Current articles: per page the newest of base and events; deleted pages drop out.
+
+    ``base`` has one row per page. Pages without events pass through where they are.
+    """
     ev = events.select("page_id", "ns", "title", "rev_id", "rev_ts", "text", "action")
-    newest = newest_revision(base.select(*ev.columns).unionByName(ev))
-    return newest.where(F.col("action") != "delete").select(*ARTICLE_COLUMNS)
+    touched = settle(ev.select("page_id").distinct())
+    base = base.select(*ev.columns)
+    newest = newest_revision(base.join(touched, "page_id", "left_semi").unionByName(ev))
+    merged = base.join(touched, "page_id", "left_anti").unionByName(newest)
+    return merged.where(F.col("action") != "delete").select(*ARTICLE_COLUMNS)
 
 
 def dump_update_merge(pages: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert the whole feed into the dump's articles."""
-    return merge_revisions(dump_revisions(pages, keep_copies=True), updates)
+    return merge_revisions(dump_revisions(pages), updates)
 
 
 def utc_instant(moment) -> _dt.datetime:
@@ -84,7 +93,7 @@ def articles_as_of(pages: DataFrame, updates: DataFrame, as_of) -> DataFrame:
     """Current articles as they stood at ``as_of`` (UTC unless it carries a zone):
     only events saved by then count, whatever the session time zone."""
     events = updates.where(F.col("rev_ts") <= F.lit(utc_instant(as_of)))
-    return merge_revisions(dump_revisions(pages, keep_copies=True), events)
+    return merge_revisions(dump_revisions(pages), events)
 
 
 def latest_revision_per_page(updates: DataFrame) -> DataFrame:
@@ -137,6 +146,30 @@ def validate_update_feed(updates: DataFrame) -> CheckedFeed:
     return CheckedFeed(good, bad)
 
 
+def fact_history(pages: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of each page's country record, with the period in which it held.
+
+    A version lasts while consecutive revisions give an equal record. Of revisions
+    saved at the same moment the one with the greatest rev_id counts. Records are
+    extracted revision by revision; only they, not the texts, are put in order per page.
+    """
+    columns = ["page_id", "title", "rev_id", "rev_ts", "text", "action"]
+    revisions = dump_revisions(pages).select(*columns).unionByName(feed_events(updates).select(*columns))
+    moments = revisions.groupBy("page_id", "rev_ts").agg(F.max("rev_id").alias("rev_id"))
+    live = revisions.where(F.col("action") != "delete")
+    keyed = live.select(F.struct("page_id", "rev_id").alias("page_id"), "title", "text")
+    records = extract_countries(keyed, spread_input=False).select(
+        F.col("page_id.page_id").alias("page_id"), F.col("page_id.rev_id").alias("rev_id"),
+        F.struct("title", *FACT_COLUMNS).alias("record"),
+    )
+    in_page = Window.partitionBy("page_id").orderBy(F.asc_nulls_first("rev_ts"))
+    known = moments.join(records, ["page_id", "rev_id"], "left")
+    same = (F.row_number().over(in_page) > 1) & F.lag("record").over(in_page).eqNullSafe(F.col("record"))
+    versions = known.withColumn("same", same).where("not same")
+    dated = versions.select("page_id", F.col("rev_ts").alias("valid_from"), F.lead("rev_ts").over(in_page).alias("valid_to"), "record")
+    return dated.where("record is not null").select("page_id", "valid_from", "valid_to", "record.*")
+
+
 def country_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Which country records were inserted, deleted or updated, and in which columns.
 

@@ -13,14 +13,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from factsift.functions.tokens import tokens
-from factsift.session import checked_broadcast
 
 EXIT_LINE = "-exit"
 DEFAULT_FIELD = "country_name"
 
-# Largest flag table that is shipped to every task instead of shuffled.
-MAX_BROADCAST_FLAGS = 10_000
-
 
 class ParsedRequests(NamedTuple):
     requests: DataFrame  # request_id, session_id, text, return_field
@@ -44,7 +40,7 @@ def parse_requests(raw: DataFrame, flags: DataFrame) -> ParsedRequests:
         F.when(space > 0, F.substring_index(line, " ", 1)).otherwise(line).alias("flag"),
         F.when(space > 0, line.substr(space + 1, F.length(line))).otherwise(F.lit("")).alias("text"),
     )
-    small_flags = checked_broadcast(flags.select("flag", F.col("field").alias("flag_field")), MAX_BROADCAST_FLAGS)
+    small_flags = flags.select("flag", F.col("field").alias("flag_field"))
     return_field = F.when(F.col("flag") == "", F.lit(DEFAULT_FIELD)).otherwise(F.col("flag_field"))
     parsed = lines.join(small_flags, "flag", "left").select(
         "request_id", "session_id", "line", "text",

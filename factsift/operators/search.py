@@ -18,16 +18,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from factsift.functions.tokens import B, K1, bm25_term, idf, rounded, tokens
+from factsift.operators.index_tables import Index
 from factsift.operators.indexing import DOCUMENT_POSTINGS_SQL
-from factsift.session import checked_broadcast
-from factsift.sources.index_store import Index
+from factsift.session import settle
 
 DEFAULT_FIELD = "content"
 TOP_K = 150
 
-# Largest number of (query, term) rows shipped to every task instead of
-# shuffling the postings; about 100 bytes each.
-MAX_BROADCAST_QUERY_TERMS = 200_000
+# Up to this many distinct query terms are named in the filter on the postings,
+# which lie in term order, so a small batch reads only its terms' part of the index.
+NAMED_TERMS = 1000
 
 
 def keyed_requests(requests: DataFrame, id_col: str = "request_id", text_col: str = "text") -> DataFrame:
@@ -75,13 +75,16 @@ def _weighted_terms(index: Index, qterms: DataFrame, field: str) -> DataFrame:
 def term_matches(index: Index, qterms: DataFrame, field: str = DEFAULT_FIELD) -> DataFrame:
     """(qkey, term, doc_id, qtf, tf, dl, idf, avgdl) for every posting of a query term.
 
-    The query side is broadcast when its row count is checked to be small, so
-    the postings are read in place and never shuffled by term (which would put
-    every posting of a very common term into one task). A larger query batch
+    The weighted query terms are written first, so their size is known: few
+    terms are broadcast and the postings read in place. A large query batch
     is joined with a shuffle, where adaptive execution splits skewed terms.
     """
-    weighted = checked_broadcast(_weighted_terms(index, qterms, field), MAX_BROADCAST_QUERY_TERMS)
-    return weighted.join(_field_postings(index, field), "term")
+    weighted = settle(_weighted_terms(index, qterms, field))
+    postings = _field_postings(index, field)
+    terms = [r.term for r in weighted.select("term").distinct().limit(NAMED_TERMS + 1).collect()]
+    if len(terms) <= NAMED_TERMS:
+        postings = postings.where(F.col("term").isin(terms))
+    return weighted.join(postings, "term")
 
 
 def score_queries(index: Index, qterms: DataFrame, field: str = DEFAULT_FIELD,
@@ -114,7 +117,7 @@ def score_bm25(index: Index, requests: DataFrame, field: str = DEFAULT_FIELD) ->
     keyed = keyed_requests(requests)
     scores = score_queries(index, query_terms(keyed), field)
     return keyed.select("request_id", "qkey").join(scores, "qkey").select(
-        "request_id", "doc_id", rounded(F.col("score")).alias("score")
+        "request_id", "doc_id", "score"
     )
 
 
@@ -123,7 +126,7 @@ def top_k(index: Index, requests: DataFrame, k: int = TOP_K, field: str = DEFAUL
     keyed = keyed_requests(requests)
     best = top_k_by(score_queries(index, query_terms(keyed), field), "qkey", k)
     return keyed.select("request_id", "qkey").join(best, "qkey").select(
-        "request_id", "doc_id", rounded(F.col("score")).alias("score"), "rank"
+        "request_id", "doc_id", "score", "rank"
     )
 
 
@@ -153,7 +156,7 @@ def answers_from_scores(index: Index, keyed: DataFrame, scores: DataFrame, k: in
     docs = index.search_docs.select("doc_id", F.col("field").alias("return_field"), F.col("value").alias("answer"))
     answers = groups.join(best, "qkey").join(docs, ["doc_id", "return_field"], "left")
     return keyed.select("request_id", "qkey", "return_field").join(answers, ["qkey", "return_field"]).select(
-        "request_id", "rank", "doc_id", rounded(F.col("score")).alias("score"), "answer"
+        "request_id", "rank", "doc_id", "score", "answer"
     )
 
 
@@ -193,7 +196,7 @@ s AS (
          sum(qt.qtf * ln(1 + (fs.n_docs - tf.df + 0.5) / (tf.df + 0.5)) * p.tf
              / (p.tf + 1.2 * (1 - 0.75 + 0.75 * p.dl / fs.avgdl))) AS score
   FROM qt JOIN p USING (term) JOIN tf USING (term) CROSS JOIN fs GROUP BY ALL),
-r AS (SELECT query_id, doc_id, round(score, 6) AS score,
+r AS (SELECT query_id, doc_id, score,
              CAST(row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, doc_id) AS INTEGER) AS rank
       FROM s)
 SELECT query_id, doc_id, score, rank FROM r WHERE rank <= 150

@@ -132,6 +132,11 @@ def extraction_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.extraction_coverage(countries(spark, tables_dir))
 
 
+def infobox_parameter_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every infobox parameter of country articles and how often it is filled."""
+    return ex.parameter_inventory(dump_articles(spark, tables_dir))
+
+
 def country_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the countries table (replacing an earlier one) and return it as written."""
     path = folder(spark, "countries", tables_dir)
@@ -175,22 +180,30 @@ def dump_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dump.dump_file_audit(table(spark, tables_dir, "dump_xml"))
 
 
-def records_from_dump_files(spark: SparkSession, tables_dir: str) -> str:
-    """The extraction job from XML dump files: quarantine broken pages, extract,
-    group by title and write the records folder. Returns the folder."""
-    parsed = dump.parse_page_chunks(table(spark, tables_dir, "dump_xml"))
-    write_quarantine(parsed.quarantine, folder(spark, "dump_quarantine", tables_dir))
+def _write_dump_records(spark: SparkSession, parsed: dump.DumpPages, source: str) -> str:
+    """Quarantine broken pages, extract, group by title and write the records folder. Returns the folder."""
+    write_quarantine(parsed.quarantine, folder(spark, "dump_quarantine", source))
     records = gr.group_by_title(ex.extract_countries(dump.articles(parsed.pages)))
-    path = folder(spark, "dump_records", tables_dir)
+    path = folder(spark, "dump_records", source)
     rec.write_records(records, path)
     return path
 
 
+def records_from_dump_files(spark: SparkSession, tables_dir: str) -> str:
+    """The extraction job from XML dump files kept as a table of chunks. Returns the records folder."""
+    return _write_dump_records(spark, dump.parse_page_chunks(table(spark, tables_dir, "dump_xml")), tables_dir)
+
+
 def dump_files_to_country_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grouped country records extracted from the XML dump files."""
     return rec.read_records(spark, records_from_dump_files(spark, tables_dir))
 
 
+def dump_path_to_country_records(spark: SparkSession, dump_path: str) -> DataFrame:
+    """Grouped country records extracted from XML dump files at ``dump_path``, a file or a folder."""
+    return rec.read_records(spark, _write_dump_records(spark, dump.read_wiki_dump(spark, dump_path), dump_path))
+
+
 def clean_page_markup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw web pages with entities decoded once and one-line tags removed."""
     pages = table(spark, tables_dir, "pages")

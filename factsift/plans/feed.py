@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from factsift.operators import extraction as ex, feed as fd
 from factsift.plans.common import countries, folder, table, write_quarantine
-from factsift.session import checked_broadcast
+from factsift.session import settle
 from factsift.sources import tables
 
 # Moment of the default past view: the middle of the feed's month.
@@ -37,17 +37,13 @@ def validate_update_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 FULL_TABLE = "full table"
 COMPACT_EVERY = 20
 
-# Largest number of changed pages whose ids are shipped to every task when
-# the full table is read, instead of shuffling the article texts.
-MAX_BROADCAST_CHANGED_PAGES = 5_000_000
-
 
 def current_state(spark: SparkSession, root: str) -> DataFrame:
     """Newest revision of every page (deletes included as tombstones).
 
     The full table is read in place: pages changed later are removed with an
-    anti join on their ids (broadcast when their count is checked to be
-    small) and replaced by their newest logged revision.
+    anti join on their ids (written first, so Catalyst knows how many there
+    are) and replaced by their newest logged revision.
     """
     versions = tables.committed_versions(spark, root, FULL_TABLE)
     full = spark.read.schema(_STATE_SCHEMA).parquet(f"{versions[0]}/articles")
@@ -55,7 +51,7 @@ def current_state(spark: SparkSession, root: str) -> DataFrame:
         return full
     logged = spark.read.schema(_STATE_SCHEMA).parquet(*[f"{v}/articles" for v in versions[1:]])
     newest = fd.newest_revision(logged)
-    changed = checked_broadcast(newest.select("page_id"), MAX_BROADCAST_CHANGED_PAGES)
+    changed = settle(newest.select("page_id"))
     return full.join(changed, "page_id", "left_anti").unionByName(newest.select(*full.columns))
 
 
@@ -70,21 +66,26 @@ def apply_feed(spark: SparkSession, root: str, base: DataFrame, events: DataFram
     logged with each version), so rerunning after a stop applies none twice.
     """
     if tables.latest_commit(spark, root) is None:
-        # First load: the full table is the base merged with these events; the
-        # newest-revision maximum also collapses exact copies on both sides.
-        new = events
-        merged = fd.newest_revision(
-            base.select(*fd.ARTICLE_COLUMNS, "action").unionByName(new.select(*fd.ARTICLE_COLUMNS, "action"))
-        )
+        # First load: pages with events get their newest revision, all others the dump's.
+        columns = [*fd.ARTICLE_COLUMNS, "action"]
+        touched = settle(events.select("page_id").distinct())
+        changed = base.join(touched, "page_id", "left_semi").select(*columns)
+        newest = fd.newest_revision(changed.unionByName(events.select(*columns)))
+        merged = base.join(touched, "page_id", "left_anti").select(*columns).unionByName(newest)
         return tables.commit_tables(
-            spark, root, {"articles": merged.select(*fd.ARTICLE_COLUMNS, "action"), "applied": new.select("rev_id")},
+            spark, root, {"articles": merged, "applied": events.select("rev_id")},
             note=FULL_TABLE,
         )
     current = current_state(spark, root)
     applied = tables.read_committed(spark, root, "applied", "rev_id bigint")
     new = fd.feed_events(events).join(applied, "rev_id", "left_anti")
-    ev = new.select(*fd.ARTICLE_COLUMNS, "action")
-    touched = checked_broadcast(ev.select("page_id").distinct(), MAX_BROADCAST_CHANGED_PAGES)
+    # A newer dump may hold revisions that the table lacks; they merge as events do.
+    known = current.select("page_id", F.struct("rev_ts", "rev_id").alias("known"))
+    keys = base.select("page_id", F.struct("rev_ts", "rev_id").alias("dumped")).join(known, "page_id", "left")
+    newer = settle(keys.where("known is null or dumped > known").select("page_id").distinct())
+    dumped = base.join(newer, "page_id", "left_semi").select(*fd.ARTICLE_COLUMNS, "action")
+    ev = new.select(*fd.ARTICLE_COLUMNS, "action").unionByName(dumped)
+    touched = settle(ev.select("page_id").distinct())
     old = current.join(touched, "page_id", "left_semi")
     # On equal (rev_ts, rev_id) the stored revision wins, so nothing is rewritten for it.
     best = fd.newest_revision(
@@ -108,7 +109,7 @@ def current_articles(spark: SparkSession, root: str) -> DataFrame:
 def dump_update_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The articles table after upserting the whole feed into the dump."""
     root = folder(spark, "articles", tables_dir)
-    base = fd.dump_revisions(table(spark, tables_dir, "dump_pages"), keep_copies=True)
+    base = fd.dump_revisions(table(spark, tables_dir, "dump_pages"))
     apply_feed(spark, root, base, table(spark, tables_dir, "page_updates"))
     return current_articles(spark, root)
 
@@ -134,6 +135,11 @@ def country_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fd.country_changes(countries(spark, tables_dir), merged_countries(spark, tables_dir))
 
 
+def country_fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each country's record with the period in which it held."""
+    return fd.fact_history(table(spark, tables_dir, "dump_pages"), table(spark, tables_dir, "page_updates"))
+
+
 # DuckDB statements stating the merged articles table, now and at AS_OF.
 _MERGE_SQL = """
 WITH base AS (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factsift.operators import grouping as gr, indexing as ix
 from factsift.plans.common import (
-    build_country_index, country_index, country_index_root, folder, indexed_records, table,
+    build_country_index, country_index, country_index_root, folder, indexed_records, input_state, table,
 )
 from factsift.plans.extraction import records_from_dump_files
 from factsift.sources import index_store, records as rec, tables
@@ -92,22 +92,22 @@ def records_folder_to_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index_store.read_index(spark, records_index_root(spark, tables_dir)).postings
 
 
-_document_indexes: dict[tuple[str, str], str] = {}
-
-
 def build_document_index(spark: SparkSession, tables_dir: str) -> str:
     """Build and commit the one-field index over the shared prose documents."""
-    docs = ix.text_docs(table(spark, tables_dir, "documents"), "doc_id", "text")
+    source = table(spark, tables_dir, "documents")
     root = folder(spark, "document_index", tables_dir)
-    index_store.build_index(spark, docs, root, store_docs=False)
-    _document_indexes[(spark.sparkContext.applicationId, tables_dir)] = root
+    docs = ix.text_docs(source, "doc_id", "text")
+    index_store.build_index(spark, docs, root, store_docs=False, note=input_state(source))
     return root
 
 
 def document_index_root(spark: SparkSession, tables_dir: str) -> str:
-    """The document index of ``tables_dir``, built once per application."""
-    key = (spark.sparkContext.applicationId, tables_dir)
-    return _document_indexes[key] if key in _document_indexes else build_document_index(spark, tables_dir)
+    """The document index of ``tables_dir``, built again if the documents have changed since."""
+    root = folder(spark, "document_index", tables_dir)
+    last = tables.latest_commit(spark, root)
+    if last is not None and last.note == input_state(table(spark, tables_dir, "documents")):
+        return root
+    return build_document_index(spark, tables_dir)
 
 
 def document_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:

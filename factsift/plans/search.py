@@ -15,7 +15,7 @@ from factsift.plans.indexing import document_index_root, records_index_root
 from factsift.sources import index_store, tables
 
 # Defaults of the query-form jobs: words that occur in country articles.
-LANGUAGE_WORD = "german"
+LANGUAGE_WORD = "stoundfia"
 FIELD_QUERY = ("languages", "kolzeth language")
 BOOLEAN_QUERY = {"must": ["language"], "should": ["rupee"], "must_not": ["dollar"]}
 PHRASE_QUERY = ("content", "stoundfia language")
@@ -172,7 +172,7 @@ def match_numeric_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def boost(spark: SparkSession, tables_dir: str) -> DataFrame:
     field, text, weight = BOOST_QUERY
-    return mt.boost(mt.match_field(spark, country_index(spark, tables_dir), field, text, raw=True), weight)
+    return mt.boost(mt.match_field(spark, country_index(spark, tables_dir), field, text), weight)
 
 
 def match_all(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "factsift") -> SparkSession:
@@ -65,10 +66,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+def settle(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder under the work root and read it back.
 
-    Larger inputs are returned unmarked and joined with a shuffle, where
-    adaptive execution splits skewed partitions.
+    This cuts the lineage (a lost executor costs no earlier stage) and gives
+    Catalyst the table's real size, so it broadcasts small tables and no others.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    path = f"{work_root(df.sparkSession)}/factsift/settled/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+
+from factsift.session import settle
 
 # Explicit schema of one <page> element; nothing is inferred from the data.
 PAGE_SCHEMA = (
@@ -24,7 +26,7 @@ _CORRUPT = "_corrupt_record"
 _XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
-    "ignoreSurroundingSpaces": "true",
+    "ignoreSurroundingSpaces": "false",
 }
 
 
@@ -53,95 +55,117 @@ def read_dump_pages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _page_pieces(xml: Column) -> Column:
-    # Text before the first "<page>" is header or footer; each later piece is
-    # one page element, closed if "</page>" follows.
-    return F.slice(F.split(xml, "<page>", -1), 2, 1 << 30)
+def _border_texts(chunks: DataFrame) -> DataFrame:
+    """What lies between the last page start of one chunk and the first of a later one.
 
+    Such a text may hold a page, or a tag, that crosses chunk borders. Whole
+    pages stay in their chunks; only these remainders are brought together, a
+    few chunks at a time. Returns file_name, border (its number in the file),
+    chunk_id (where it starts) and text.
+    """
+    pieces = F.split("xml", "<page>", -1)
+    last = F.element_at(pieces, -1)
+    closed_at = F.instr(last, "</page>")
+    behind = F.when(closed_at > 0, last.substr(closed_at + 7, F.length(last))).otherwise(F.concat(F.lit("<page>"), last))
+    head = F.struct(F.lit(0).alias("opens"), pieces[0].alias("text"))
+    tail = F.struct(F.lit(1).alias("opens"), behind.alias("text"))
+    parts = chunks.select(
+        "file_name", "chunk_id", F.inline(F.when(F.size(pieces) > 1, F.array(head, tail)).otherwise(F.array(head)))
+    )
+    in_file = Window.partitionBy("file_name").orderBy("chunk_id", "opens")
+    numbered = parts.withColumn("border", F.sum("opens").over(in_file.rowsBetween(Window.unboundedPreceding, 0)))
+    ordered = F.array_sort(F.collect_list(F.struct("chunk_id", "opens", "text")))
+    return numbered.groupBy("file_name", "border").agg(
+        F.min("chunk_id").alias("chunk_id"), F.array_join(F.transform(ordered, lambda x: x["text"]), "").alias("text")
+    )
 
-def parse_page_chunks(chunks: DataFrame) -> DumpPages:
-    """Parse dump chunks (``file_name``, ``chunk_id``, ``xml``) into pages.
 
-    Each chunk may hold header text, page elements or the closing tag; every
-    page element is parsed on its own with the explicit page schema, so the
-    work spreads over all chunks of all files. A page element that is cut off
-    or does not parse goes to quarantine with its file name.
-    """
-    pieces = chunks.select(
-        "file_name", "chunk_id", F.posexplode(_page_pieces(F.col("xml"))).alias("piece_no", "piece")
+def _page_texts(chunks: DataFrame) -> DataFrame:
+    """Every page element started in the chunks' files, from behind its opening tag."""
+    pieces = F.split("xml", "<page>", -1)
+    inside = F.slice(pieces, 2, F.size(pieces))
+    whole = F.when(F.instr(F.element_at(pieces, -1), "</page>") > 0, inside).otherwise(
+        F.slice(pieces, 2, F.greatest(F.size(pieces) - 2, F.lit(0)))
     )
+    crossing = F.split("text", "<page>", -1)
+    return chunks.select("file_name", "chunk_id", F.explode(whole).alias("piece")).unionByName(
+        _border_texts(chunks).select(
+            "file_name", "chunk_id", F.explode(F.slice(crossing, 2, F.size(crossing))).alias("piece")
+        )
+    )
+
+
+def _parse(pieces: DataFrame) -> DataFrame:
+    """Parse page elements (file_name, chunk_id, piece), each once: file_name, chunk_id, reason, page, xml.
+
+    ``reason`` is NULL for a good page. The parsed page comes out of a
+    generator, so no later filter makes Spark parse it again.
+    """
     closed = F.instr("piece", "</page>") > 0
     element = F.concat(F.lit("<page>"), F.substring_index("piece", "</page>", 1), F.lit("</page>"))
-    parsed = pieces.select(
-        "file_name",
-        "chunk_id",
-        "piece_no",
-        closed.alias("closed"),
-        F.when(closed, F.from_xml(element, PAGE_SCHEMA + f", {_CORRUPT} string", _XML_OPTIONS)).alias("p"),
-        F.concat(F.lit("<page>"), F.col("piece")).alias("xml"),
-    )
-    good = F.col("closed") & F.col(f"p.{_CORRUPT}").isNull() & F.col("p.id").isNotNull()
-    pages = parsed.where(good).select(
-        "file_name", "p.id", "p.ns", "p.title", "p.redirect", "p.revision"
+    page = F.when(closed, F.from_xml(element, PAGE_SCHEMA + f", {_CORRUPT} string", _XML_OPTIONS))
+    parsed = pieces.select("file_name", "chunk_id", "piece", F.explode(F.array(page)).alias("page"))
+    reason = (
+        F.when(~closed, F.lit("truncated page"))
+        .when(F.col(f"page.{_CORRUPT}").isNotNull(), F.lit("malformed page"))
+        .when(F.col("page.id").isNull(), F.lit("page without id"))
     )
-    quarantine = parsed.where(~good).select(
-        "file_name",
-        "chunk_id",
-        F.when(~F.col("closed"), F.lit("truncated page"))
-        .when(F.col(f"p.{_CORRUPT}").isNotNull(), F.lit("malformed page"))
-        .otherwise(F.lit("page without id"))
-        .alias("reason"),
-        "xml",
+    xml = F.when(reason.isNotNull(), F.concat(F.lit("<page>"), F.col("piece")))
+    return parsed.select("file_name", "chunk_id", reason.alias("reason"), "page", xml.alias("xml"))
+
+
+def _split(parsed: DataFrame) -> DumpPages:
+    pages = parsed.where("reason is null")
+    return DumpPages(
+        pages.select("file_name", "page.id", "page.ns", "page.title", "page.redirect", "page.revision"),
+        parsed.where("reason is not null").select("file_name", "chunk_id", "reason", "xml"),
     )
-    return DumpPages(pages, quarantine)
+
+
+def parse_page_chunks(chunks: DataFrame) -> DumpPages:
+    """Parse dump chunks (``file_name``, ``chunk_id``, ``xml``) into pages.
+
+    The chunks of a file join to the file in chunk_id order and may be cut
+    anywhere. Every page element is parsed on its own with the explicit page
+    schema, so the work spreads over all chunks of all files. A page element that
+    is cut off or does not parse goes to quarantine with its file name. The
+    parsed pages are written once, and both outputs read from them.
+    """
+    return _split(settle(_parse(_page_texts(chunks))))
 
 
 def read_wiki_dump(spark: SparkSession, path: str) -> DumpPages:
-    """Read XML dump files with ``page`` as the row tag and the explicit schema.
+    """Read XML dump files from a file or folder, whatever their names end in.
 
-    Malformed pages are returned in ``quarantine`` with their file name.
+    Files are split for reading at page starts, so one large file is read by
+    many tasks. Malformed and truncated pages are returned in ``quarantine``
+    with their file name.
     """
-    raw = (
-        spark.read.format("xml")
-        .option("rowTag", "page")
-        .options(**_XML_OPTIONS)
-        .schema(PAGE_SCHEMA + f", {_CORRUPT} string")
-        .load(path)
-        .withColumn("file_name", F.input_file_name())
-    )
-    good = F.col(_CORRUPT).isNull() & F.col("id").isNotNull()
-    pages = raw.where(good).select("file_name", "id", "ns", "title", "redirect", "revision")
-    quarantine = raw.where(~good).select(
-        "file_name",
-        F.lit(None).cast("bigint").alias("chunk_id"),
-        F.lit("malformed page").alias("reason"),
-        F.col(_CORRUPT).alias("xml"),
-    )
-    return DumpPages(pages, quarantine)
+    rows = spark.read.option("lineSep", "<page>").text(path)
+    rows = rows.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("piece"))
+    # Before the first page stands the header, the only part without a page end that names the root element.
+    header = ~F.col("piece").contains("</page>") & F.col("piece").rlike("<mediawiki[ >]")
+    return _split(settle(_parse(rows.where(~header).withColumn("chunk_id", F.lit(None).cast("bigint")))))
 
 
 def dump_file_audit(chunks: DataFrame) -> DataFrame:
     """Per dump file: well-formed pages, broken pages and whether it is complete.
 
-    A file is complete when its last chunk ends with ``</mediawiki>`` and
-    optional white space. One aggregation per file, with partial aggregation
-    before the shuffle, so a file with many chunks costs no more than its rows.
+    A file is complete when it ends with ``</mediawiki>`` and optional white
+    space, wherever its chunks are cut.
     """
-    parsed = parse_page_chunks(chunks)
-    per_file_pages = parsed.pages.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_pages"))
-    per_file_bad = parsed.quarantine.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_bad"))
-    ends = chunks.groupBy("file_name").agg(
-        F.max_by(F.col("xml").rlike(r"</mediawiki>\s*$"), F.col("chunk_id")).alias("complete")
+    good = F.col("reason").isNull()
+    counts = _parse(_page_texts(chunks)).groupBy("file_name").agg(
+        F.count_if(good).alias("n_pages"), F.count_if(~good).alias("n_bad")
     )
-    return (
-        ends.join(per_file_pages, "file_name", "left")
-        .join(per_file_bad, "file_name", "left")
-        .select(
-            "file_name",
-            F.coalesce("n_pages", F.lit(0)).cast("bigint").alias("n_pages"),
-            F.coalesce("n_bad", F.lit(0)).cast("bigint").alias("n_bad"),
-            F.coalesce("complete", F.lit(False)).alias("complete"),
-        )
+    ends = _border_texts(chunks).groupBy("file_name").agg(
+        F.max_by(F.col("text").rlike(r"</mediawiki>\s*$"), "border").alias("complete")
+    )
+    return ends.join(counts, "file_name", "left").select(
+        "file_name",
+        F.coalesce("n_pages", F.lit(0)).cast("bigint").alias("n_pages"),
+        F.coalesce("n_bad", F.lit(0)).cast("bigint").alias("n_bad"),
+        "complete",
     )
 
 

@@ -2,34 +2,15 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 
+from factsift.operators.index_tables import (
+    FIELD_STATS_SCHEMA, POSTINGS_SCHEMA, SEARCH_DOCS_SCHEMA, TERMS_SCHEMA, Index,
+)
 from factsift.operators.indexing import build_postings, field_stats, term_stats
-from factsift.session import spread
+from factsift.session import settle, spread
 from factsift.sources import tables
 
-SEARCH_DOCS_SCHEMA = "doc_id bigint, field string, value string"
-POSTINGS_SCHEMA = "field string, term string, doc_id bigint, tf int, dl int, positions array<int>"
-TERMS_SCHEMA = "field string, term string, df bigint"
-FIELD_STATS_SCHEMA = "field string, n_docs bigint, avgdl double"
-
-
-class Index(NamedTuple):
-    """An inverted index as plain tables.
-
-    ``search_docs`` holds the stored fields, ``postings`` one row per
-    (field, term, doc_id), ``terms`` the document frequencies and
-    ``field_stats`` the per-field document count and mean length.
-    """
-
-    search_docs: DataFrame
-    postings: DataFrame
-    terms: DataFrame
-    field_stats: DataFrame
-
-
 def write_index(spark: SparkSession, index: Index, root: str) -> str:
     """Write the four tables as a new version of the index under ``root``.
 
@@ -62,13 +43,14 @@ def read_index(spark: SparkSession, root: str) -> Index:
     )
 
 
-def build_index(spark: SparkSession, search_docs: DataFrame, root: str, store_docs: bool = True) -> str:
+def build_index(spark: SparkSession, search_docs: DataFrame, root: str, store_docs: bool = True, note: str | None = None) -> str:
     """Build an index from long-form documents and commit it under ``root``.
 
     Each stage reads the table the previous stage wrote, so tokenising runs
-    once and lineage stays short: stored fields, then postings (sorted by
-    field, term and doc_id within each file), then term and field statistics
-    from the written postings. Returns the committed version folder.
+    once and lineage stays short: stored fields, then postings (in the order of
+    field, term and doc_id over all files, so that a term lies in few of them, and
+    a very common one is split by doc_id), then term and field statistics
+    from the written postings. ``note`` is kept with the commit. Returns the committed version folder.
     """
     folder = tables.begin_version(spark, root)
     if store_docs:
@@ -76,11 +58,13 @@ def build_index(spark: SparkSession, search_docs: DataFrame, root: str, store_do
         docs = spark.read.schema(SEARCH_DOCS_SCHEMA).parquet(f"{folder}/search_docs")
     else:
         docs = spread(search_docs)
-    build_postings(docs).sortWithinPartitions("field", "term", "doc_id").write.parquet(f"{folder}/postings")
+    in_order = ["field", "term", "doc_id"]
+    inverted = settle(build_postings(docs))
+    inverted.repartitionByRange(*in_order).sortWithinPartitions(*in_order).write.parquet(f"{folder}/postings")
     postings = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{folder}/postings")
     term_stats(postings).sortWithinPartitions("field", "term").write.parquet(f"{folder}/terms")
     field_stats(postings).coalesce(1).write.parquet(f"{folder}/field_stats")
     if not store_docs:
         spark.createDataFrame([], SEARCH_DOCS_SCHEMA).write.parquet(f"{folder}/search_docs")
-    tables.commit_version(spark, root, folder)
+    tables.commit_version(spark, root, folder, note=note)
     return folder

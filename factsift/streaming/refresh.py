@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from factsift.operators import extraction as ex, feed as fd, grouping as gr, indexing as ix
 from factsift.operators import requests as req, search as se
-from factsift.session import checked_broadcast
+from factsift.session import settle
 from factsift.sources import index_store, tables
 
 UPDATES_SCHEMA = (
@@ -43,18 +43,13 @@ ANSWERS_SCHEMA = "request_id bigint, rank int, doc_id bigint, score double, answ
 FULL_STATE = "full state"
 COMPACT_EVERY = 50
 
-# Largest number of page ids of one batch shipped to every task, so the page
-# state and the postings are filtered in place instead of shuffled.
-MAX_BROADCAST_PAGES = 5_000_000
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
+    """The Parquet table ``name`` as a stream, whether it is one file or a folder of them.
 
-def file_stream(spark: SparkSession, folder: str, schema: str, file_glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """New Parquet files of ``folder`` (matching ``file_glob``) as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    Spark streams folders and patterns but no single file, so the name is given as a pattern.
+    """
+    return spark.readStream.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{{{name}.parquet}}")
 
 
 def _applied(spark: SparkSession, root: str, batch_id: int) -> bool:
@@ -107,7 +102,7 @@ def apply_revision_batch(spark: SparkSession, root: str, batch: DataFrame, batch
     countries = spark.read.schema(ex.COUNTRIES_SCHEMA).parquet(f"{current}/countries")
 
     events = fd.feed_events(batch).select("page_id", "ns", "title", "rev_id", "rev_ts", "text", "action")
-    touched = checked_broadcast(events.select("page_id").distinct(), MAX_BROADCAST_PAGES)
+    touched = settle(events.select("page_id").distinct())
     old = state.join(touched, "page_id", "left_semi").withColumn("text", F.lit(None).cast("string"))
     # On equal (rev_ts, rev_id) the stored state wins, so a redelivered event changes nothing.
     best = fd.newest_revision(
@@ -157,9 +152,7 @@ def _refresh_index(spark: SparkSession, previous: str, folder: str, old_countrie
     )
     new_firsts = gr.first_per_title(countries.join(titles, "title", "left_semi"))
     new_docs = ix.to_search_docs(new_firsts)
-    stale = checked_broadcast(
-        old_firsts.unionByName(new_firsts.select(F.col("page_id").alias("doc_id"))).distinct(), MAX_BROADCAST_PAGES
-    )
+    stale = settle(old_firsts.unionByName(new_firsts.select(F.col("page_id").alias("doc_id"))).distinct())
 
     old_docs.join(stale, "doc_id", "left_anti").unionByName(new_docs).write.parquet(f"{folder}/search_docs")
     ix.build_postings(new_docs).write.parquet(f"{folder}/added_postings")
@@ -284,7 +277,7 @@ def _refresh_root(spark: SparkSession, tables_dir: str) -> str:
     from factsift.plans.common import folder, table
 
     root = folder(spark, "streaming_refresh", tables_dir)
-    stream = file_stream(spark, tables_dir, UPDATES_SCHEMA, "page_updates.parquet")
+    stream = table_stream(spark, tables_dir, "page_updates", UPDATES_SCHEMA)
     run_refresh(spark, root, table(spark, tables_dir, "dump_pages"), stream)
     return root
 
@@ -304,6 +297,6 @@ def streaming_request_answering(spark: SparkSession, tables_dir: str) -> DataFra
     from factsift.plans.common import country_index, folder, table
 
     root = folder(spark, "streaming_answers", tables_dir)
-    stream = file_stream(spark, tables_dir, REQUESTS_SCHEMA, "search_requests.parquet")
+    stream = table_stream(spark, tables_dir, "search_requests", REQUESTS_SCHEMA)
     run_answering(spark, root, country_index(spark, tables_dir), table(spark, tables_dir, "answer_flags"), stream)
     return streamed_answers(spark, root)

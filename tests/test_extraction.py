@@ -126,7 +126,7 @@ def test_strip_helpers(spark):
     assert one_col(spark, ["| capital = x\n|de_facto_capital\n=y capital_type = z"], T.strip_keys) == [
         " x\n|de_facto_y capital_type = z"]
     assert one_col(spark, ["{{increase}} {{ hlist |a|b}} x | hidden |y* increase in trade"], T.strip_noise) == [
-        "{{}} {{  a b}} x   y  increase in trade"]
+        "{{}} {{  a b}} x     y  increase in trade"]
     assert one_col(spark, ["  [[a]], {b}  ''x'' N'Dara \tz  ", "  ", None], T.strip_punctuation) == [
         "a b x N'Dara z", None, None]
 

@@ -94,4 +94,3 @@ def test_drop_copies_equals_a_full_dedupe(spark, data_dir, table, key):
     assert df.count() > df.select(key).distinct().count()  # the odd tables hold copies
     expected = as_counter(df.dropDuplicates([key]))
     assert as_counter(drop_copies(df, key)) == expected
-    assert as_counter(drop_copies(df, key, max_broadcast=0)) == expected

@@ -63,7 +63,7 @@ def test_bm25_examples(spark, index):
                            (4, "", "content")])
     got = {}
     for r in se.score_bm25(index, req).collect():
-        got.setdefault(r.request_id, {})[r.doc_id] = r.score
+        got.setdefault(r.request_id, {})[r.doc_id] = round(r.score, 6)
     assert got[1] == {2: 0.268574, 1: 0.247370}
     assert got[2] == {1: 0.494741, 2: 0.268574, 3: 0.213638}
     assert 3 not in got and 4 not in got
@@ -137,7 +137,7 @@ def test_patterns_ranges_fuzzy_boost_all(spark, index):
     assert scores(mt.match_fuzzy(spark, index, "content", "pariz", 1)) == {1: 0.123685, 3: 0.106819}
     assert scores(mt.match_term_range(spark, index, "content", "berlin", "dollar")) == {2: 1.0, 3: 1.0}
     assert scores(mt.match_term_range(spark, index, "content", "berlin", "dollar", False, False)) == {}
-    boosted = mt.boost(mt.match_field(spark, index, "content", "dollar", raw=True), 2)
+    boosted = mt.boost(mt.match_field(spark, index, "content", "dollar"), 2)
     assert scores(boosted) == {3: 0.891663}
     assert scores(mt.match_all(index)) == {1: 1.0, 2: 1.0, 3: 1.0}
 
