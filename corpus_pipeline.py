@@ -12,8 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from factsift.llm import exact_dedup, mixing, packing, simhash, toxicity
-from factsift.llm.common import settle
-from factsift.session import read_table
+from factsift.session import read_table, settle
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,31 +1,17 @@
-"""Helpers shared by the training-data operators: written tables, folds and text bytes."""
+"""Helpers shared by the training-data operators: folds, samples and text bytes."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from factsift.session import work_root
-
 #: The characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = r"\x20\x09-\x0D"
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Write ``df`` to a new folder in shared storage and read it back.
-
-    This cuts the lineage (a lost executor costs no earlier stage) and gives
-    Catalyst the table's real size, so it broadcasts small tables and no others.
-    """
-    path = f"{work_root(df.sparkSession)}/factsift/llm/{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fold(key: Column, folds: int) -> Column:
     """A stable fold number of a row, from the CRC-32 of its key as text."""
     return F.crc32(key.cast("string").cast("binary")) % folds

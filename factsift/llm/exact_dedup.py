@@ -13,8 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from factsift.llm.common import settle
-from factsift.session import read_table
+from factsift.session import read_table, settle
 
 SALTS = 16
 

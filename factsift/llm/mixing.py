@@ -14,8 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from factsift.llm.common import SPACES, settle
-from factsift.session import read_table
+from factsift.llm.common import SPACES
+from factsift.session import read_table, settle
 
 WEIGHTS, SHARE, PASSES = (5, 2, 1), 1.5, 2.0
 

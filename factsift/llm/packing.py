@@ -22,8 +22,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from factsift.llm.common import settle
-from factsift.session import read_table
+from factsift.session import read_table, settle
 
 LENGTH, WINDOW, END = 1024, 64, 0
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

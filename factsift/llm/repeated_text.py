@@ -11,6 +11,10 @@ sequence of runs with one key each, and two documents can only match in runs wit
 keys. Runs whose text an earlier document has too are repeated as a whole. Only runs
 that share their key, but not their text, with others need a suffix array:
 they are the ones where repeated passages begin and end.
+
+A passage that very many documents share ends differently in each of them, so its
+key has very many texts. Such runs are taken apart into single strings, which
+are spread by their own hashes after every task has combined its equal ones.
 """
 
 from __future__ import annotations
@@ -23,12 +27,13 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from factsift.llm.common import settle, text_blocks, utf8
-from factsift.session import read_table
+from factsift.llm.common import text_blocks, utf8
+from factsift.session import read_table, settle
 
 LEAST = 50
 SEED = 20  # bytes that a key is the hash of
 BUCKET = 8 << 20  # bytes of text whose runs one task compares
+CROWD = 5000  # texts with one key, beyond which its strings are spread
 PART = 2 << 20  # bytes of runs in one suffix array, more if they share a key
 
 #: A run of strings with one key: its key, a hash of its text, its document, the first string's place, and how many there are.
@@ -49,6 +54,12 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(base), np.multiply.accumulate(inverse)
 
 
+def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums that hash any stretch of ``data``: ``(sums[b] - sums[a]) * inverse[a]``."""
+    power, inverse = _powers(len(data) + 1)
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:-1])]), inverse
+
+
 def runs(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, starts: np.ndarray, least: int = LEAST, seed: int = SEED, longest: int = 4096) -> np.ndarray:
     """The runs of all strings of ``least`` bytes in each piece of ``data``.
 
@@ -56,8 +67,7 @@ def runs(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, starts: np.nda
     """
     if len(data) < least:
         return np.zeros(0, RUN)
-    power, inverse = _powers(len(data) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:-1])])
+    sums, inverse = _sums(data)
     key = _mixed((sums[seed:] - sums[:-seed]) * inverse[: len(data) - seed + 1])
     width, have = least - seed + 1, 1
     while have < width:  # the smallest of `width` neighbours
@@ -96,7 +106,7 @@ def _copies(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _packed(found: np.ndarray) -> bytes:
     """Runs as compressed planes of bytes."""
-    return zstandard.compress(np.ascontiguousarray(found.view(np.uint8).reshape(len(found), -1).T).tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(found.view(np.uint8).reshape(-1, RUN.itemsize).T).tobytes(), 1)
 
 
 def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
@@ -137,7 +147,7 @@ def _cut(batches: Iterator[pa.RecordBatch], buckets: int, least: int) -> Iterato
         yield from _dealt(found[order], place[order], buckets).to_batches()
 
 
-def _compare(rows: pa.Table, buckets: int) -> pa.Table:
+def _compare(rows: pa.Table, buckets: int, crowd: int) -> pa.Table:
     """What is repeated among runs with equal keys, and the runs that need a closer look; dealt by document."""
     found = _unpacked(rows["runs"])
     known, found = found[found["key"] == 0], found[found["key"] > 0]
@@ -149,7 +159,9 @@ def _compare(rows: pa.Table, buckets: int) -> pa.Table:
     new[1:] = (found["key"][1:] != found["key"][:-1]) | (found["text"][1:] != found["text"][:-1])
     if len(found):
         texts = np.add.reduceat(new, group, dtype=np.int64)
-        found = found[np.repeat(texts > 1, np.diff([*group, len(found)]))]
+        texts = np.repeat(texts, np.diff([*group, len(found)]))
+        found["text"] = texts > crowd  # from here on only this matters
+        found = found[texts > 1]
     found = np.concatenate([known, found])
     return _dealt(found, found["doc"] % buckets, buckets)
 
@@ -166,6 +178,22 @@ def _spread(found: np.ndarray, extra: int) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(found["start"] - first, sizes)
 
 
+def _single_strings(found: np.ndarray, at: np.ndarray, data: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs taken apart into strings with keys of their own: the strings, their places in ``data``, and which are repeated here."""
+    count = found["count"].astype(np.int64)
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    places = np.repeat(at, count) + nth
+    strings = np.repeat(found, count)
+    strings["start"] += nth.astype(np.int32)
+    strings["count"] = 1
+    sums, inverse = _sums(data)
+    strings["text"] = _mixed((sums[places + least] - sums[places]) * inverse[places])
+    order = np.lexsort((strings["doc"], strings["text"], strings["key"]))
+    strings, copies = _copies(strings)
+    strings["key"] = strings["text"] | np.uint64(1)
+    return strings, places[order], copies
+
+
 def _fetch(docs: pa.Table, rows: pa.Table, buckets: int, least: int) -> pa.Table:
     """The bytes of the runs that need a closer look, dealt by key."""
     found = _unpacked(rows["runs"])
@@ -174,13 +202,18 @@ def _fetch(docs: pa.Table, rows: pa.Table, buckets: int, least: int) -> pa.Table
     order = np.argsort(ids, kind="stable")
     out = []
     if len(found) and len(ids):
-        at = order[np.searchsorted(ids[order], found["doc"])]
+        at = ends[order[np.searchsorted(ids[order], found["doc"])]] + found["start"]
+        crowded = found["text"] > 0
+        if crowded.any():
+            strings, places, copies = _single_strings(found[crowded], at[crowded], data, least)
+            out.append((int(ids[0]) % buckets, _packed(_known(strings[copies])), zstandard.compress(b"")))
+            found, at = np.concatenate([found[~crowded], strings[~copies]]), np.concatenate([at[~crowded], places[~copies]])
         bucket = (found["key"] % np.uint64(buckets)).astype(np.int64)
         for b in np.unique(bucket):
             mine = bucket == b
             moved = found[mine].copy()
             moved["start"] = 0
-            places = _spread(moved, least - 1) + np.repeat(ends[at[mine]] + found["start"][mine], moved["count"] + least - 1)
+            places = _spread(moved, least - 1) + np.repeat(at[mine], moved["count"] + least - 1)
             out.append((int(b), _packed(found[mine]), zstandard.compress(data[places].tobytes(), 1)))
     columns = list(zip(*out)) or [(), (), ()]
     return pa.table([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary()), pa.array(columns[2], pa.binary())], ["bucket", "runs", "bytes"])
@@ -238,11 +271,14 @@ def earlier_matches(data: np.ndarray, docs: np.ndarray, least: int) -> np.ndarra
 def _match(rows: pa.Table, buckets: int, least: int) -> pa.Table:
     """Repeated strings in the runs of one bucket, as runs again, dealt by document."""
     found = _unpacked(rows["runs"])
+    known, found = found[found["key"] == 0], found[found["key"] > 0]
+    if not len(found):
+        return _dealt(known, known["doc"] % buckets, buckets)
     data = np.frombuffer(b"".join(zstandard.decompress(x.as_buffer()) for x in rows["bytes"]), np.uint8)
     ends = np.cumsum(found["count"].astype(np.int64) + least - 1)
     order = np.argsort(found["key"], kind="stable")
     edges = np.flatnonzero(np.concatenate([[True], found["key"][order][1:] != found["key"][order][:-1]]))
-    out = [np.zeros(0, RUN)]
+    out = [known]
     # Runs with different keys share no string, so an array may end between any two keys.
     sizes = np.add.reduceat(found["count"][order].astype(np.int64) + least - 1, edges)
     batch = np.cumsum(sizes) // PART
@@ -289,13 +325,14 @@ def _remove(docs: pa.Table, rows: pa.Table, least: int) -> pa.Table:
     )
 
 
-def remove_repeats(docs: DataFrame, least: int = LEAST) -> DataFrame:
+def remove_repeats(docs: DataFrame, least: int = LEAST, crowd: int = CROWD) -> DataFrame:
     """Each row of ``docs`` without repeated passages: doc_id, n_bytes, n_removed, n_spans, kept (bytes).
 
     ``docs`` needs doc_id (whole numbers) and text; other columns are ignored. A byte goes if a string
     of ``least`` bytes that covers it also starts in a document with a smaller doc_id.
     A null text counts as empty. A document without doc_id is compared with none and stays
     whole. Rows that repeat a doc_id and its text are one document and get the same result.
+    ``crowd`` sets from how many texts with one key on their strings are spread; it doesn't change the result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     named, unnamed = docs.where("doc_id is not null"), docs.where("doc_id is null")
@@ -304,7 +341,7 @@ def remove_repeats(docs: DataFrame, least: int = LEAST) -> DataFrame:
     dealt = F.pmod("doc_id", F.lit(buckets)).alias("bucket")
     schema = "bucket bigint, runs binary"
     cut = named.mapInArrow(partial(_cut, buckets=buckets, least=least), schema)
-    found = settle(cut.groupBy("bucket").applyInArrow(lambda rows: _compare(rows, buckets), schema))
+    found = settle(cut.groupBy("bucket").applyInArrow(lambda rows: _compare(rows, buckets, crowd), schema))
     texts = named.groupBy(dealt)
     open_runs = texts.cogroup(found.groupBy("bucket")).applyInArrow(
         lambda docs, rows: _fetch(docs, rows, buckets, least), schema + ", bytes binary"

@@ -20,9 +20,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from factsift.llm.common import settle, utf8
+from factsift.llm.common import utf8
 from factsift.llm.components import components
-from factsift.session import read_table
+from factsift.session import read_table, settle
 
 SHINGLE, RADIUS, SEED = 3, 2, 42
 

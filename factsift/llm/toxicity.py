@@ -17,8 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from factsift.llm.common import LETTERS, fold, ngram_buckets, sampled, settle, text_blocks
-from factsift.session import read_table
+from factsift.llm.common import LETTERS, fold, ngram_buckets, sampled, text_blocks
+from factsift.session import read_table, settle
 
 SIZE, BITS = 5, 22
 LEARN_FROM, FEATURES = 20_000, 4096

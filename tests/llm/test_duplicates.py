@@ -104,13 +104,13 @@ def test_components_of_chains_and_stars(spark):
     assert {r.node: r.root for r in found} == expected and len(found) == len(expected)
 
 
-def check_repeats(docs, least=50):
+def check_repeats(docs, least=50, crowd=repeated_text.CROWD):
     texts = {d: t.encode() for d, t in rows_of(docs).items()}
     first: dict[bytes, int] = {}
     for d in sorted(texts):
         for i in range(len(texts[d]) - least + 1):
             first.setdefault(texts[d][i : i + least], d)
-    found = {r.doc_id: r for r in repeated_text.remove_repeats(docs, least).collect()}
+    found = {r.doc_id: r for r in repeated_text.remove_repeats(docs, least, crowd).collect()}
     assert found.keys() == texts.keys()
     for d, text in texts.items():
         gone = bytearray(len(text))
@@ -129,6 +129,9 @@ def test_repeated_passages_match_brute_force(spark, odd_docs, no_docs, data_dir,
     check_repeats(read_table(spark, f"{data_dir}/sf0.001", "documents"))
     monkeypatch.setattr(repeated_text, "BUCKET", 20_000)  # many buckets
     check_repeats(read_table(spark, f"{data_dir}/sf0.001", "documents"))
+    for docs in (odd_docs, read_table(spark, f"{data_dir}/sf0.001", "documents")):
+        check_repeats(docs, crowd=1)
+        check_repeats(docs, crowd=3)
     assert repeated_text.remove_repeats(no_docs).count() == 0
     assert repeated_text.remove_repeats(with_bad_rows(spark, odd_docs)).count() == odd_docs.count() + 2
 
