@@ -34,7 +34,7 @@ LEAST = 50
 SEED = 20  # bytes that a key is the hash of
 BUCKET = 8 << 20  # bytes of text whose runs one task compares
 CROWD = 5000  # texts with one key, beyond which its strings are spread
-PART = 2 << 20  # bytes of runs in one suffix array, more if they share a key
+PART = 1 << 20  # bytes of runs in one suffix array, more if they share a key
 
 #: A run of strings with one key: its key, a hash of its text, its document, the first string's place, and how many there are.
 RUN = np.dtype([("key", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("count", "<i4")])
@@ -96,12 +96,13 @@ def runs(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, starts: np.nda
 
 
 def _copies(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``found`` in the order of key, text and document, and which runs an earlier document has too."""
-    found = found[np.lexsort((found["doc"], found["text"], found["key"]))]
-    same = (found["key"][1:] == found["key"][:-1]) & (found["text"][1:] == found["text"][:-1])
-    group = np.flatnonzero(np.concatenate([[True], ~same]))[: len(found)]
-    least = np.repeat(found["doc"][group], np.diff([*group, len(found)])) if len(found) else found["doc"]
-    return found, found["doc"] > least
+    """The order of ``found`` by key and text, and which runs in this order an earlier document has too."""
+    key, text = np.ascontiguousarray(found["key"]), np.ascontiguousarray(found["text"])
+    order = np.lexsort((text, key))
+    key, text, doc = key[order], text[order], found["doc"][order]
+    group = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (text[1:] != text[:-1])]))[: len(found)]
+    least = np.minimum.reduceat(doc, group) if len(found) else doc
+    return order, doc > np.repeat(least, np.diff(np.append(group, len(found))))
 
 
 def _packed(found: np.ndarray) -> bytes:
@@ -140,18 +141,20 @@ def _cut(batches: Iterator[pa.RecordBatch], buckets: int, least: int) -> Iterato
         found = np.concatenate([np.zeros(0, RUN), *parts])
         found["key"] = (found["key"] >> np.uint64(24)) + np.uint64(1)
         found["text"] >>= np.uint64(16)
-        found, copies = _copies(found)
+        order, repeated = _copies(found)
+        copies = np.empty(len(found), bool)
+        copies[order] = repeated
         place = np.where(copies, found["doc"] % buckets, (found["key"] % np.uint64(buckets)).astype(np.int64))
         found[copies] = _known(found[copies])
-        order = np.lexsort((found["start"], found["doc"]))
-        yield from _dealt(found[order], place[order], buckets).to_batches()
+        yield from _dealt(found, place, buckets).to_batches()
 
 
 def _compare(rows: pa.Table, buckets: int, crowd: int) -> pa.Table:
     """What is repeated among runs with equal keys, and the runs that need a closer look; dealt by document."""
     found = _unpacked(rows["runs"])
     known, found = found[found["key"] == 0], found[found["key"] > 0]
-    found, copies = _copies(found)
+    order, copies = _copies(found)
+    found = found[order]
     known = np.concatenate([known, _known(found[copies])])
     found = found[~copies]
     group = np.flatnonzero(np.concatenate([[True], found["key"][1:] != found["key"][:-1]]))[: len(found)]
@@ -159,7 +162,7 @@ def _compare(rows: pa.Table, buckets: int, crowd: int) -> pa.Table:
     new[1:] = (found["key"][1:] != found["key"][:-1]) | (found["text"][1:] != found["text"][:-1])
     if len(found):
         texts = np.add.reduceat(new, group, dtype=np.int64)
-        texts = np.repeat(texts, np.diff([*group, len(found)]))
+        texts = np.repeat(texts, np.diff(np.append(group, len(found))))
         found["text"] = texts > crowd  # from here on only this matters
         found = found[texts > 1]
     found = np.concatenate([known, found])
@@ -188,8 +191,8 @@ def _single_strings(found: np.ndarray, at: np.ndarray, data: np.ndarray, least:
     strings["count"] = 1
     sums, inverse = _sums(data)
     strings["text"] = _mixed((sums[places + least] - sums[places]) * inverse[places])
-    order = np.lexsort((strings["doc"], strings["text"], strings["key"]))
-    strings, copies = _copies(strings)
+    order, copies = _copies(strings)
+    strings = strings[order]
     strings["key"] = strings["text"] | np.uint64(1)
     return strings, places[order], copies
 
@@ -219,15 +222,23 @@ def _fetch(docs: pa.Table, rows: pa.Table, buckets: int, least: int) -> pa.Table
     return pa.table([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary()), pa.array(columns[2], pa.binary())], ["bucket", "runs", "bytes"])
 
 
+def _order(values: np.ndarray) -> np.ndarray:
+    """The positions of ``values`` in rising order, sorted together with them if both fit 63 bits."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits < 64:
+        return np.sort(values << bits | np.arange(len(values))) & ((1 << bits) - 1)
+    return np.argsort(values, kind="stable")
+
+
 def suffix_order(data: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes of ``data`` in the order of their first ``least`` bytes, and the rank of each; equal ones share a rank."""
-    have = min(7, least)
+    have = min(5, least)
     ahead = np.concatenate([data, np.zeros(have, np.uint8)]).astype(np.int64)
     both = np.zeros(len(data), np.int64)
     for k in range(have):
         both = both << 8 | ahead[k : k + len(data)]
     while True:
-        order = np.argsort(both, kind="stable")
+        order = _order(both)
         ordered = both[order]
         rank = np.empty(len(data), np.int64)
         rank[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]])[: len(data)])
