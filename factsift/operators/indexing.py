@@ -1,11 +1,9 @@
 """Building an inverted index out of country records or any text table.
 
-Documents become long-form ``(doc_id, field, value)`` rows; values are
-tokenised inside the JVM and inverted with one aggregation keyed by
-(field, term, doc_id). Every token of a document sits in the same task, so
-the map-side partial aggregation already yields finished postings and the
-shuffle carries postings, not tokens. Keying on doc_id as well as the term
-spreads a very common term over all partitions instead of one.
+Documents become long-form ``(doc_id, field, value)`` rows. Each value is
+tokenised and inverted inside its own row, in the JVM: its sorted tokens with
+their positions are cut into one run per term. Postings therefore need no
+aggregation, whatever the size of a document or the frequency of a term.
 """
 
 from __future__ import annotations
