@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from re import _constants as syntax, _parser as parser
 
 import numpy as np
@@ -50,7 +50,7 @@ SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 class _Nfa:
     """States with byte-set moves and free moves; state 0 begins every rule, state 1 is a find."""
 
-    def __init__(self, patterns: list[bytes]) -> None:
+    def __init__(self, patterns: tuple[bytes, ...]) -> None:
         self.moves: list[list[tuple[frozenset[int], int]]] = [[], []]
         self.free: list[set[int]] = [set(), set()]
         for pattern in patterns:
@@ -119,7 +119,8 @@ class Automaton:
     resets: np.ndarray
 
 
-def compile_rules(patterns: list[bytes]) -> Automaton:
+@lru_cache(maxsize=8)
+def compile_rules(patterns: tuple[bytes, ...]) -> Automaton:
     """The smallest automaton that ends in state ``found`` if any pattern occurs in what it reads."""
     nfa = _Nfa(patterns)
     reach = [nfa.reach(s) for s in range(len(nfa.moves))]
@@ -215,7 +216,7 @@ def find_secrets(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     ``docs`` needs doc_id and text; other columns are ignored, and a null text counts as empty.
     Offsets count code points. Matches of one rule are leftmost and don't overlap.
     """
-    scan = partial(_scan, rules=rules, automaton=compile_rules([rule.sign for rule in rules]))
+    scan = partial(_scan, rules=rules, automaton=compile_rules(tuple(rule.sign for rule in rules)))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id {kind}, spans {SPANS}")
 
