@@ -9,7 +9,7 @@ are small, instead of shuffling whole article texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from factsift.functions import infobox, text as T
 from factsift.operators.filters import candidate_articles
@@ -78,44 +78,33 @@ def extract_countries(articles_df: DataFrame, spread_input: bool = True) -> Data
     return records.dropDuplicates(["page_id"])
 
 
+def _found_per_page(articles_df: DataFrame, found: Column) -> DataFrame:
+    """What ``found`` extracts from each candidate page. Copies go afterwards, so no text is shuffled."""
+    return prepare(candidate_articles(articles_df)).select("page_id", found.alias("found")).dropDuplicates(["page_id"])
+
+
 def merge_matches(articles_df: DataFrame, params: list[str] | None = None) -> DataFrame:
     """Per candidate page and text parameter: distinct cleaned values joined by a space."""
     params = list(TEXT_FACTS.values()) if params is None else params
-    prepared = prepare(candidate_articles(articles_df)).dropDuplicates(["page_id"])
-    merged = prepared.select(
-        "page_id",
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(p).alias("param"), infobox.merged_text(F.col(_PREPARED), p).alias("value"))
-                for p in params
-            ])
-        ).alias("m"),
-    )
-    return merged.select("page_id", "m.param", "m.value")
+    value = lambda p: infobox.merged_text(F.col(_PREPARED), p)
+    merged = _found_per_page(articles_df, F.array(*[F.struct(F.lit(p).alias("param"), value(p).alias("value")) for p in params]))
+    return merged.select("page_id", F.inline("found"))
 
 
 def parse_quantity(articles_df: DataFrame, params: list[str] | None = None) -> DataFrame:
     """Per occurrence of a numeric parameter: its 1-based place and quantity."""
     params = [k for keys in NUMBER_FACTS.values() for k in keys] if params is None else params
-    prepared = prepare(candidate_articles(articles_df)).dropDuplicates(["page_id"])
-    per_param = prepared.select(
-        "page_id",
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(p).alias("param"), infobox.quantities(F.col(_PREPARED), p).alias("qs"))
-                for p in params
-            ])
-        ).alias("m"),
+    values = lambda p: infobox.quantities(F.col(_PREPARED), p)
+    per_page = _found_per_page(articles_df, F.array(*[F.struct(F.lit(p).alias("param"), values(p).alias("qs")) for p in params]))
+    return per_page.select("page_id", F.inline("found")).select("page_id", "param", F.posexplode("qs").alias("pos", "quantity")).select(
+        "page_id", "param", (F.col("pos") + 1).cast("int").alias("occurrence"), "quantity"
     )
-    return per_param.select(
-        "page_id", F.col("m.param").alias("param"), F.posexplode("m.qs").alias("pos", "quantity")
-    ).select("page_id", "param", (F.col("pos") + 1).cast("int").alias("occurrence"), "quantity")
 
 
 def remove_stop_phrases(articles_df: DataFrame, stop_words: list[str] | None = None) -> DataFrame:
     """Per candidate page: distinct language phrases minus stop phrases, sorted."""
-    prepared = prepare(candidate_articles(articles_df)).dropDuplicates(["page_id"])
-    return prepared.select("page_id", infobox.language_phrases(F.col(_PREPARED), stop_words).alias("languages"))
+    phrases = infobox.language_phrases(F.col(_PREPARED), stop_words)
+    return _found_per_page(articles_df, phrases).withColumnRenamed("found", "languages")
 
 
 def parameter_inventory(articles_df: DataFrame) -> DataFrame:

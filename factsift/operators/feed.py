@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
@@ -109,20 +110,21 @@ def latest_revision_per_page(updates: DataFrame) -> DataFrame:
 
 @F.pandas_udf(T.StringType())
 def base36_sha1(hex_digest: pd.Series) -> pd.Series:
-    """A hexadecimal SHA-1 digest in base 36, zero-padded to 31 lower-case characters."""
-    digits = "0123456789abcdefghijklmnopqrstuvwxyz"
-
-    def convert(h):
-        if h is None:
-            return None
-        n = int(h, 16)
-        out = []
-        while n:
-            n, r = divmod(n, 36)
-            out.append(digits[r])
-        return "".join(reversed(out)).rjust(31, "0")
-
-    return hex_digest.map(convert)
+    """A hexadecimal SHA-1 digest in base 36, zero-padded to 31 lower-case characters.
+
+    All digests of a batch are converted together, 32 bits at a time, into seven parts of five digits each.
+    """
+    known = hex_digest.dropna()
+    words = np.frombuffer(bytes.fromhex("".join(known)), ">u4").reshape(-1, 5).astype(np.int64)
+    parts = np.zeros((7, len(known)), np.int64)
+    for word in words.T:
+        carry = word
+        for k in range(7):
+            carry, parts[k] = np.divmod((parts[k] << 32) + carry, 36**5)
+    places = np.stack([parts[k // 5] // 36 ** (k % 5) % 36 for k in reversed(range(31))], axis=1)
+    digits = np.frombuffer(b"0123456789abcdefghijklmnopqrstuvwxyz", np.uint8)[places]
+    text = digits.tobytes().decode()
+    return pd.Series([text[at : at + 31] for at in range(0, len(text), 31)], known.index, object).reindex(hex_digest.index)
 
 
 def validate_update_feed(updates: DataFrame) -> CheckedFeed:

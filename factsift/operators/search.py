@@ -121,41 +121,54 @@ def score_bm25(index: Index, requests: DataFrame, field: str = DEFAULT_FIELD) ->
     )
 
 
+def best_documents(index: Index, keyed: DataFrame, k: int = TOP_K, field: str = DEFAULT_FIELD) -> DataFrame:
+    """The k best documents of each distinct query of ``keyed``: qkey, doc_id, score, rank.
+
+    They are written before requests are joined with them. Both sides of such a
+    join are then plain scans, so adaptive execution can split a query that
+    makes up much of the log.
+    """
+    return settle(top_k_by(score_queries(index, query_terms(keyed), field), "qkey", k))
+
+
 def top_k(index: Index, requests: DataFrame, k: int = TOP_K, field: str = DEFAULT_FIELD) -> DataFrame:
     """Per request: the k best documents with score and rank 1..k."""
     keyed = keyed_requests(requests)
-    best = top_k_by(score_queries(index, query_terms(keyed), field), "qkey", k)
-    return keyed.select("request_id", "qkey").join(best, "qkey").select(
+    return keyed.select("request_id", "qkey").join(best_documents(index, keyed, k, field), "qkey").select(
         "request_id", "doc_id", "score", "rank"
     )
 
 
+def _matches_per_request(keyed: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per keyed request: n_matches, its query's rows in ``matches``, 0 included."""
+    per_key = settle(matches.groupBy("qkey").agg(F.count(F.lit(1)).alias("n")))
+    return keyed.select("request_id", "qkey").join(per_key, "qkey", "left").select(
+        "request_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_matches")
+    )
+
+
 def count_hits(index: Index, requests: DataFrame, k: int = TOP_K, field: str = DEFAULT_FIELD) -> DataFrame:
     """Per request: matching documents (uncapped) and the hits a prompt shows (capped at k)."""
     keyed = keyed_requests(requests)
-    return hit_counts(keyed, score_queries(index, query_terms(keyed), field), k)
+    matches = term_matches(index, query_terms(keyed), field).select("qkey", "doc_id").distinct()
+    return _matches_per_request(keyed, matches).withColumn("n_hits", F.least("n_matches", F.lit(k).cast("bigint")))
 
 
-def hit_counts(keyed: DataFrame, scores: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Per keyed request: matches among per-query ``scores`` and the shown hits (at most k)."""
-    per_key = scores.groupBy("qkey").agg(F.count(F.lit(1)).alias("n_matches"))
-    n = F.coalesce(F.col("n_matches"), F.lit(0)).cast("bigint")
-    return keyed.select("request_id", "qkey").join(per_key, "qkey", "left").select(
-        "request_id", n.alias("n_matches"), F.least(n, F.lit(k)).cast("bigint").alias("n_hits")
-    )
+def shown_hits(keyed: DataFrame, best: DataFrame) -> DataFrame:
+    """Per keyed request: n_hits, how many of the ``best`` documents it gets, 0 included."""
+    return _matches_per_request(keyed, best).withColumnRenamed("n_matches", "n_hits")
 
 
-def answers_from_scores(index: Index, keyed: DataFrame, scores: DataFrame, k: int = TOP_K) -> DataFrame:
+def stored_answers(index: Index, keyed: DataFrame, best: DataFrame) -> DataFrame:
     """Per keyed request and kept hit: rank, score and the stored value of its return field.
 
-    The cut and the field lookup run once per distinct (query, return field);
-    the answers are then fanned out to every request that asked it.
+    The field lookup runs once per distinct (query, return field); the answers
+    are then fanned out to every request that asked it.
     """
-    best = top_k_by(scores, "qkey", k)
     groups = keyed.select("qkey", "return_field").distinct()
     docs = index.search_docs.select("doc_id", F.col("field").alias("return_field"), F.col("value").alias("answer"))
-    answers = groups.join(best, "qkey").join(docs, ["doc_id", "return_field"], "left")
-    return keyed.select("request_id", "qkey", "return_field").join(answers, ["qkey", "return_field"]).select(
+    found = settle(groups.join(best, "qkey").join(docs, ["doc_id", "return_field"], "left"))
+    return keyed.select("request_id", "qkey", "return_field").join(found, ["qkey", "return_field"]).select(
         "request_id", "rank", "doc_id", "score", "answer"
     )
 
@@ -163,7 +176,7 @@ def answers_from_scores(index: Index, keyed: DataFrame, scores: DataFrame, k: in
 def select_answer(index: Index, requests: DataFrame, k: int = TOP_K, field: str = DEFAULT_FIELD) -> DataFrame:
     """Per kept hit: the stored value of the request's return field (NULL if absent)."""
     keyed = keyed_requests(requests)
-    return answers_from_scores(index, keyed, score_queries(index, query_terms(keyed), field), k)
+    return stored_answers(index, keyed, best_documents(index, keyed, k, field))
 
 
 def drop_empty_answers(answers: DataFrame) -> DataFrame:

@@ -32,10 +32,8 @@ def validate_update_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # The articles table is a log: a version noted FULL_TABLE holds every page,
 # later versions only the pages whose current revision an application of the
-# feed changed. Every COMPACT_EVERY versions the log is folded into a new full
-# table.
+# feed changed.
 FULL_TABLE = "full table"
-COMPACT_EVERY = 20
 
 
 def current_state(spark: SparkSession, root: str) -> DataFrame:
@@ -93,14 +91,19 @@ def apply_feed(spark: SparkSession, root: str, base: DataFrame, events: DataFram
         ["rev_ts", "rev_id", "src"],
     )
     won = best.where(F.col("src") == 0).select(*fd.ARTICLE_COLUMNS, "action")
-    if len(tables.committed_versions(spark, root, FULL_TABLE)) >= COMPACT_EVERY:
-        folded = current.join(won.select("page_id"), "page_id", "left_anti").unionByName(won)
-        return tables.commit_tables(
-            spark, root, {"articles": folded, "applied": new.select("rev_id")}, note=FULL_TABLE
-        )
     return tables.commit_tables(spark, root, {"articles": won, "applied": new.select("rev_id")})
 
 
+def fold_articles(spark: SparkSession, root: str) -> str:
+    """Write the merged articles table as one full version again; returns it.
+
+    Maintenance, for the quiet hours: it costs as much as the table, and readers
+    then have no changed pages to put together. The content stays the same.
+    """
+    none_applied = spark.createDataFrame([], "rev_id bigint")
+    return tables.commit_tables(spark, root, {"articles": current_state(spark, root), "applied": none_applied}, note=FULL_TABLE)
+
+
 def current_articles(spark: SparkSession, root: str) -> DataFrame:
     """Current articles of a merged table: newest revision per page, deleted pages left out."""
     return current_state(spark, root).where(F.col("action") != "delete").select(*fd.ARTICLE_COLUMNS)

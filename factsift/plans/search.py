@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from factsift.operators import matchers as mt, requests as req, search as se
+from factsift.operators import matchers as mt, requests as req, search as se, spelling
 from factsift.plans.common import country_index, folder, parsed_requests, table, write_quarantine
 from factsift.plans.indexing import document_index_root, records_index_root
 from factsift.sources import index_store, tables
@@ -48,6 +48,11 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed_requests(spark, tables_dir).requests
 
 
+def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For words people search for in vain, the nearest word that finds something."""
+    return spelling.suggestions(country_index(spark, tables_dir), _requests(spark, tables_dir))
+
+
 def match_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request, the content postings of its tokens."""
     return se.match_terms(country_index(spark, tables_dir), _requests(spark, tables_dir))
@@ -95,7 +100,7 @@ def count_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def answer_requests(spark: SparkSession, index: index_store.Index, tables_dir: str, job: str) -> DataFrame:
     """Answer every prompt line of the tables against ``index``.
 
-    The parsed lines and the per-query scores are each written once and read
+    The parsed lines and each query's best documents are written once and read
     back, so the request log is parsed once and the postings joined once for
     all three outputs: rejected lines go to quarantine, per-request hit counts
     (before empty answers are hidden, zero included) are written beside the
@@ -107,11 +112,10 @@ def answer_requests(spark: SparkSession, index: index_store.Index, tables_dir: s
     staged = req.split_parsed(spark.read.schema(req.PARSED_LINES_SCHEMA).parquet(f"{base}/lines"))
     staged.rejected.write.parquet(f"{base}/quarantine")
     keyed = se.keyed_requests(staged.requests)
-    se.score_queries(index, se.query_terms(keyed)).write.parquet(f"{base}/scores")
-    scores = spark.read.schema("qkey binary, doc_id bigint, score double").parquet(f"{base}/scores")
-    se.hit_counts(keyed, scores).write.parquet(f"{base}/hit_counts")
+    best = se.best_documents(index, keyed)
+    se.shown_hits(keyed, best).write.parquet(f"{base}/hit_counts")
     tables.commit_version(spark, root, base)
-    return se.drop_empty_answers(se.answers_from_scores(index, keyed, scores))
+    return se.drop_empty_answers(se.stored_answers(index, keyed, best))
 
 
 def request_answering(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,11 +99,10 @@ def committed_versions(spark: SparkSession, root: str, since_note: str | None =
     log = commit_log(spark, root)
     if log is None:
         return []
-    rows = log.orderBy("seq").select("version", "note").collect()
     if since_note is not None:
-        starts = [i for i, r in enumerate(rows) if r.note == since_note]
-        rows = rows[starts[-1]:] if starts else rows
-    return [f"{root}/{r.version}" for r in rows]
+        start = log.where(F.col("note") == since_note).agg(F.max("seq")).first()[0]
+        log = log.where(F.col("seq") >= (start or 0))
+    return [f"{root}/{r.version}" for r in log.orderBy("seq").select("version").collect()]
 
 
 def read_committed(spark: SparkSession, root: str, name: str, schema: str, since_note: str | None = None) -> DataFrame:

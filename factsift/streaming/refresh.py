@@ -1,21 +1,21 @@
 """Structured Streaming jobs that keep countries, the index and answers current.
 
-Both jobs read new Parquet files of a landing folder as a stream and apply
-each micro-batch with ``foreachBatch``:
+The jobs read a table as a stream and apply each micro-batch with ``foreachBatch``:
 
-* the refresh job merges revision events into a small per-page state
-  (newest ``(rev_ts, rev_id)`` and action, no text), re-extracts facts only
-  for pages whose current revision changed, and updates the countries table
-  and the index postings of the affected titles;
-* the answering job parses prompt lines and answers them against a fixed
-  index, remembering which request ids were answered.
+* the refresh job finds the pages whose current revision changed (newest
+  ``(rev_ts, rev_id)`` wins), extracts facts from them only, and records how
+  the countries table and the index change with them;
+* the answering job parses prompt lines and answers them against a fixed index.
+
+All tables of the refresh are logs: a batch writes only rows that changed, marked
+with its batch id, and readers put the current table together. Writes therefore
+grow with the batch, not with the table.
 
 Every micro-batch ends with one commit record that carries its batch id (see
 ``factsift.sources.tables``). A batch replayed after a restart finds its id
 already committed and is skipped, and a batch that stopped half way left no
 commit, so it is applied again in full: no loss and no double application.
-The merge rule (newest revision wins) also makes late and redelivered events
-harmless.
+The merge rule also makes late and redelivered events harmless.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from factsift.operators import extraction as ex, feed as fd, grouping as gr, indexing as ix
 from factsift.operators import requests as req, search as se
+from factsift.operators.index_tables import POSTINGS_SCHEMA, SEARCH_DOCS_SCHEMA, Index
 from factsift.session import settle
-from factsift.sources import index_store, tables
+from factsift.sources import tables
 
 UPDATES_SCHEMA = (
     "rev_id bigint, page_id bigint, ns int, title string, action string, rev_ts timestamp, "
@@ -33,15 +34,20 @@ UPDATES_SCHEMA = (
     "comment string, text string, sha1 string"
 )
 REQUESTS_SCHEMA = "request_id bigint, session_id bigint, ts timestamp, line string"
-STATE_SCHEMA = "page_id bigint, ns int, title string, rev_id bigint, rev_ts timestamp, action string"
 ANSWERS_SCHEMA = "request_id bigint, rank int, doc_id bigint, score double, answer string"
 
-# The per-page state is a log: a version noted FULL_STATE holds every page,
-# later versions only the pages their batch changed. Every COMPACT_EVERY
-# batches the log is folded into a new full state, which bounds the files a
-# batch reads without rewriting the state on every batch.
-FULL_STATE = "full state"
-COMPACT_EVERY = 50
+# The logs of the refresh. ``state`` has the pages whose revision changed, ``replaced`` the
+# documents whose earlier rows no longer count, and the statistics hold changes to be summed.
+LOGS = {
+    "state": "page_id bigint, rev_ts timestamp, rev_id bigint, batch bigint",
+    "countries": f"{ex.COUNTRIES_SCHEMA}, batch bigint",
+    "replaced": "doc_id bigint, batch bigint",
+    "search_docs": f"{SEARCH_DOCS_SCHEMA}, batch bigint",
+    "postings": f"{POSTINGS_SCHEMA}, batch bigint",
+    "terms": "field string, term string, df bigint",
+    "field_stats": "field string, n_docs bigint, n_tokens bigint",
+}
+FOLDED = "folded"  # notes a version that doesn't need the ones before it
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
@@ -60,149 +66,112 @@ def _applied(spark: SparkSession, root: str, batch_id: int) -> bool:
 # ---------------------------------------------------------------- refresh
 
 
-def initialise_refresh(spark: SparkSession, root: str, dump_pages: DataFrame) -> None:
-    """Start state, countries and index from the dump unless already started."""
-    if tables.latest_commit(spark, root) is not None:
-        return
-    base = fd.dump_revisions(dump_pages)
-    countries = ex.extract_countries(base.select("page_id", "title", "text"), spread_input=False)
-    folder = tables.begin_version(spark, root)
-    base.select("page_id", "ns", "title", "rev_id", "rev_ts", "action").write.parquet(f"{folder}/state")
-    countries.write.parquet(f"{folder}/countries")
-    _write_index_tables(spark, folder, spark.read.schema(ex.COUNTRIES_SCHEMA).parquet(f"{folder}/countries"))
-    tables.commit_version(spark, root, folder, batch_id=-1, note=FULL_STATE)
+def _logs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    versions = tables.committed_versions(spark, root, FOLDED)
+    return {name: spark.read.schema(schema).parquet(*[f"{v}/{name}" for v in versions]) for name, schema in LOGS.items()}
 
 
-def _write_index_tables(spark: SparkSession, folder: str, countries: DataFrame) -> None:
-    docs = ix.to_search_docs(gr.first_per_title(countries))
-    docs.write.parquet(f"{folder}/search_docs")
-    written = spark.read.schema(index_store.SEARCH_DOCS_SCHEMA).parquet(f"{folder}/search_docs")
-    ix.build_postings(written).write.parquet(f"{folder}/postings")
-    _write_statistics(spark, folder)
+def _current_state(logs: dict[str, DataFrame]) -> DataFrame:
+    """Newest revision of each page; later batches only ever hold newer ones."""
+    newest = logs["state"].groupBy("page_id").agg(F.max(F.struct("batch", "rev_ts", "rev_id")).alias("s"))
+    return newest.select("page_id", "s.rev_ts", "s.rev_id", "s.batch")
 
 
-def _write_statistics(spark: SparkSession, folder: str) -> None:
-    postings = spark.read.schema(index_store.POSTINGS_SCHEMA).parquet(f"{folder}/postings")
-    terms, stats = ix.index_statistics(postings)
-    terms.write.parquet(f"{folder}/terms")
-    stats.coalesce(1).write.parquet(f"{folder}/field_stats")
+def _current_countries(logs: dict[str, DataFrame]) -> DataFrame:
+    """A record counts if it comes from the last batch that changed its page."""
+    last = logs["state"].groupBy("page_id").agg(F.max("batch").alias("batch"))
+    return logs["countries"].join(last, ["page_id", "batch"], "left_semi").select(logs["countries"].columns)
 
 
-def apply_revision_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch of revision events to state, countries and index.
+def _current_rows(logs: dict[str, DataFrame], name: str) -> DataFrame:
+    """Documents or postings, without those of documents that a later batch replaced."""
+    last = logs["replaced"].groupBy("doc_id").agg(F.max("batch").alias("last"))
+    return logs[name].join(last, "doc_id").where("batch = last").select(logs[name].columns)
 
-    Only the state rows of pages the batch touches are read (a semi join over
-    the state log) and only pages whose current revision changed are written
-    and re-extracted, so a batch costs about its own size.
-    """
-    if _applied(spark, root, batch_id):
-        return
-    current = tables.current_version(spark, root)
-    state = tables.read_committed(spark, root, "state", STATE_SCHEMA, since_note=FULL_STATE)
-    countries = spark.read.schema(ex.COUNTRIES_SCHEMA).parquet(f"{current}/countries")
-
-    events = fd.feed_events(batch).select("page_id", "ns", "title", "rev_id", "rev_ts", "text", "action")
-    touched = settle(events.select("page_id").distinct())
-    old = state.join(touched, "page_id", "left_semi").withColumn("text", F.lit(None).cast("string"))
-    # On equal (rev_ts, rev_id) the stored state wins, so a redelivered event changes nothing.
-    best = fd.newest_revision(
-        old.withColumn("src", F.lit(1)).unionByName(events.withColumn("src", F.lit(0))),
-        ["rev_ts", "rev_id", "src"],
-    )
-    won = best.where(F.col("src") == 0).drop("src")
-
-    folder = tables.begin_version(spark, root)
-    won.write.parquet(f"{folder}/changed")
-    changed = spark.read.parquet(f"{folder}/changed")
-    state_cols = ["page_id", "ns", "title", "rev_id", "rev_ts", "action"]
-    compact = len(tables.committed_versions(spark, root, FULL_STATE)) >= COMPACT_EVERY
-    if compact:
-        full = fd.newest_revision(state.unionByName(changed.select(*state_cols)))
-        full.select(*state_cols).write.parquet(f"{folder}/state")
-    else:
-        changed.select(*state_cols).write.parquet(f"{folder}/state")
-
-    live = changed.where(F.col("action") != "delete").select("page_id", "title", "text")
-    fresh = ex.extract_countries(live)
-    new_countries = countries.join(changed.select("page_id"), "page_id", "left_anti").unionByName(fresh)
-    new_countries.write.parquet(f"{folder}/countries")
-    _refresh_index(spark, current, folder, countries)
-    tables.commit_version(spark, root, folder, batch_id=batch_id, note=FULL_STATE if compact else None)
-
-
-def _refresh_index(spark: SparkSession, previous: str, folder: str, old_countries: DataFrame) -> None:
-    """Rebuild index rows of the titles touched by this batch only.
-
-    A title's indexed record is its lowest page id, so only titles of changed
-    pages (before or after the change) can get another document; their old
-    documents are removed and their new first records indexed. Term and field
-    statistics are moved by the added and removed postings only.
-    """
-    changed = spark.read.parquet(f"{folder}/changed").select("page_id")
-    countries = spark.read.schema(ex.COUNTRIES_SCHEMA).parquet(f"{folder}/countries")
-    titles = (
-        old_countries.join(changed, "page_id", "left_semi").select("title")
-        .unionByName(countries.join(changed, "page_id", "left_semi").select("title"))
-        .distinct()
-    )
-    old_docs = spark.read.schema(index_store.SEARCH_DOCS_SCHEMA).parquet(f"{previous}/search_docs")
-    old_postings = spark.read.schema(index_store.POSTINGS_SCHEMA).parquet(f"{previous}/postings")
-    old_firsts = gr.first_per_title(old_countries.join(titles, "title", "left_semi")).select(
-        F.col("page_id").alias("doc_id")
-    )
-    new_firsts = gr.first_per_title(countries.join(titles, "title", "left_semi"))
-    new_docs = ix.to_search_docs(new_firsts)
-    stale = settle(old_firsts.unionByName(new_firsts.select(F.col("page_id").alias("doc_id"))).distinct())
 
-    old_docs.join(stale, "doc_id", "left_anti").unionByName(new_docs).write.parquet(f"{folder}/search_docs")
-    ix.build_postings(new_docs).write.parquet(f"{folder}/added_postings")
-    added = spark.read.schema(index_store.POSTINGS_SCHEMA).parquet(f"{folder}/added_postings")
-    removed = old_postings.join(stale, "doc_id", "left_semi")
-    old_postings.join(stale, "doc_id", "left_anti").unionByName(added).write.parquet(f"{folder}/postings")
-    _update_statistics(spark, previous, folder, added, removed)
+def _current_statistics(logs: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Terms and field statistics, from the sums of their changes."""
+    terms = logs["terms"].groupBy("field", "term").agg(F.sum("df").alias("df")).where("df > 0")
+    fields = logs["field_stats"].groupBy("field").agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
+    return terms, fields.where("n_docs > 0")
 
 
-def _update_statistics(spark: SparkSession, previous: str, folder: str, added: DataFrame, removed: DataFrame) -> None:
-    """Term and field statistics moved by the postings a batch added and removed.
-
-    Document frequencies change by +1 per added posting and -1 per removed
-    one; field lengths by the lengths of added and removed documents (one
-    posting per document and field starts at position 0). Only the changes
-    are aggregated; the statistics are joined with them, not recounted.
-    """
-    def term_delta(postings: DataFrame, sign: int) -> DataFrame:
-        return postings.groupBy("field", "term").agg((F.count(F.lit(1)) * sign).alias("d"))
+def initialise_refresh(spark: SparkSession, root: str, dump_pages: DataFrame) -> None:
+    """Start state, countries and index from the dump unless already started."""
+    if tables.latest_commit(spark, root) is None:
+        pages = fd.dump_revisions(dump_pages)
+        countries = ex.extract_countries(pages.select("page_id", "title", "text"), spread_input=False)
+        nothing = spark.createDataFrame([], ex.COUNTRIES_SCHEMA)
+        countries = settle(countries)
+        _commit_changes(spark, root, -1, pages, countries, nothing, countries, FOLDED)
 
-    delta = term_delta(added, 1).unionByName(term_delta(removed, -1)).groupBy("field", "term").agg(
-        F.sum("d").alias("d")
-    )
-    old_terms = spark.read.schema(index_store.TERMS_SCHEMA).parquet(f"{previous}/terms")
-    terms = old_terms.join(delta, ["field", "term"], "full_outer").select(
-        "field", "term", (F.coalesce("df", F.lit(0)) + F.coalesce("d", F.lit(0))).alias("df")
-    )
-    terms.where(F.col("df") > 0).write.parquet(f"{folder}/terms")
 
-    def field_delta(postings: DataFrame, sign: int) -> DataFrame:
-        firsts = postings.where(F.col("positions")[0] == 0)
-        return firsts.groupBy("field").agg(
-            (F.count(F.lit(1)) * sign).alias("dn"), (F.sum(F.col("dl").cast("long")) * sign).alias("dl_sum")
-        )
+def apply_revision_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
+    """Apply one micro-batch of revision events to state, countries and index.
 
-    fdelta = field_delta(added, 1).unionByName(field_delta(removed, -1)).groupBy("field").agg(
-        F.sum("dn").alias("dn"), F.sum("dl_sum").alias("dl_sum")
-    )
-    old_stats = spark.read.schema(index_store.FIELD_STATS_SCHEMA).parquet(f"{previous}/field_stats")
-    # avgdl * n_docs is a whole number of tokens; rounding recovers it exactly.
-    total = F.round(F.col("avgdl") * F.col("n_docs")).cast("long")
-    stats = old_stats.join(fdelta, "field", "full_outer").select(
-        "field",
-        (F.coalesce("n_docs", F.lit(0)) + F.coalesce("dn", F.lit(0))).alias("n_docs"),
-        (F.coalesce(total, F.lit(0)) + F.coalesce("dl_sum", F.lit(0))).alias("tokens"),
+    Of the tables so far only the rows of pages and titles that the batch touches are used.
+    """
+    if _applied(spark, root, batch_id):
+        return
+    logs = _logs(spark, root)
+    events = settle(fd.newest_revision(batch.select("page_id", "title", "rev_id", "rev_ts", "text", "action")))
+    known = logs["state"].join(events, "page_id", "left_semi").groupBy("page_id").agg(F.max(F.struct("rev_ts", "rev_id")).alias("known"))
+    newer = F.col("known").isNull() | (F.struct("rev_ts", "rev_id") > F.col("known"))
+    changed = settle(events.join(known, "page_id", "left").where(newer).drop("known"))
+    fresh = settle(ex.extract_countries(changed.where("action <> 'delete'").select("page_id", "title", "text")))
+
+    # A title's document is its record with the lowest page id, so all records of the titles
+    # that changed pages have or had are looked at, and no others.
+    countries = _current_countries(logs).drop("batch")
+    titles = countries.join(changed, "page_id", "left_semi").select("title").unionByName(fresh.select("title"))
+    before = settle(countries.join(settle(titles.distinct()), "title", "left_semi"))
+    after = before.join(changed, "page_id", "left_anti").unionByName(fresh)
+    _commit_changes(spark, root, batch_id, changed, fresh, before, after)
+
+
+def _commit_changes(spark: SparkSession, root: str, batch_id: int, pages: DataFrame, fresh: DataFrame,
+                    before: DataFrame, after: DataFrame, note: str | None = None) -> None:
+    """Log changed ``pages``, their ``fresh`` records, and the documents of all records ``before`` and ``after``."""
+    old, new = gr.first_per_title(before), gr.first_per_title(after)
+    documents = settle(ix.to_search_docs(new))
+    added, removed = settle(ix.build_postings(documents)), settle(ix.build_postings(ix.to_search_docs(old)))
+    replaced = old.select("page_id").unionByName(new.select("page_id")).distinct()
+    signed = added.select("field", "term", "dl", "positions", F.lit(1).alias("sign")).unionByName(
+        removed.select("field", "term", "dl", "positions", F.lit(-1).alias("sign"))
     )
-    stats.where(F.col("n_docs") > 0).select(
-        "field", F.col("n_docs").cast("bigint").alias("n_docs"),
-        (F.col("tokens").cast("double") / F.col("n_docs")).alias("avgdl"),
-    ).coalesce(1).write.parquet(f"{folder}/field_stats")
+    firsts = signed.where(F.get("positions", F.lit(0)) == 0)  # one posting per document and field
+    changes = {
+        "state": pages.select("page_id", "rev_ts", "rev_id"),
+        "countries": fresh,
+        "replaced": replaced.withColumnRenamed("page_id", "doc_id"),
+        "search_docs": documents,
+        "postings": added,
+    }
+    marked = {name: df.withColumn("batch", F.lit(batch_id).cast("bigint")) for name, df in changes.items()}
+    statistics = {
+        "terms": signed.groupBy("field", "term").agg(F.sum("sign").alias("df")).where("df <> 0"),
+        "field_stats": firsts.groupBy("field").agg(F.sum("sign").alias("n_docs"), F.sum(F.col("sign") * F.col("dl")).alias("n_tokens")),
+    }
+    tables.commit_tables(spark, root, marked | statistics, batch_id, note)
+
+
+def fold_refresh(spark: SparkSession, root: str) -> None:
+    """Write the current tables as one version, so that readers have no changes to put together.
+
+    Maintenance, to run between streams: it costs as much as the tables. The content stays the same.
+    """
+    logs = _logs(spark, root)
+    terms, fields = _current_statistics(logs)
+    folded = {
+        "state": _current_state(logs),
+        "countries": _current_countries(logs),
+        "replaced": logs["replaced"].groupBy("doc_id").agg(F.max("batch").alias("batch")),
+        "search_docs": _current_rows(logs, "search_docs"),
+        "postings": _current_rows(logs, "postings"),
+        "terms": terms,
+        "field_stats": fields,
+    }
+    tables.commit_tables(spark, root, folded, tables.latest_commit(spark, root).batch_id, FOLDED)
 
 
 def run_refresh(spark: SparkSession, root: str, dump_pages: DataFrame, updates: DataFrame) -> None:
@@ -222,43 +191,49 @@ def run_refresh(spark: SparkSession, root: str, dump_pages: DataFrame, updates:
 
 
 def refreshed_countries(spark: SparkSession, root: str) -> DataFrame:
-    return tables.read_current(spark, root, "countries", ex.COUNTRIES_SCHEMA)
-
-
-def refreshed_postings(spark: SparkSession, root: str) -> DataFrame:
-    return tables.read_current(spark, root, "postings", index_store.POSTINGS_SCHEMA)
+    return _current_countries(_logs(spark, root)).drop("batch")
+
+
+def refreshed_index(spark: SparkSession, root: str) -> Index:
+    """The index as of the last batch, ready for searches."""
+    logs = _logs(spark, root)
+    terms, fields = _current_statistics(logs)
+    return Index(
+        _current_rows(logs, "search_docs").drop("batch"),
+        _current_rows(logs, "postings").drop("batch"),
+        terms,
+        fields.select("field", "n_docs", (F.col("n_tokens") / F.col("n_docs")).alias("avgdl")),
+    )
 
 
 # ---------------------------------------------------------------- answering
 
 
-def answer_batch(spark: SparkSession, root: str, index: index_store.Index, flags: DataFrame,
-                 batch: DataFrame, batch_id: int) -> None:
-    """Answer the request ids of one micro-batch not answered before.
+def answer_batch(spark: SparkSession, root: str, index: Index, flags: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    """Answer the prompt lines of one micro-batch.
 
-    Each batch writes its own folder (lines, quarantine, hit counts, answers)
-    and commits it with its batch id; the answers table is the union of the
-    committed folders, so a batch costs its own size, not the history's.
+    Each batch writes its own folder (quarantine, hit counts, answers) and commits
+    it with its batch id; the answers table is the union of the committed folders.
     """
     if _applied(spark, root, batch_id):
         return
-    seen = tables.read_committed(spark, root, "lines", REQUESTS_SCHEMA).select("request_id")
-    fresh = batch.dropDuplicates(["request_id"]).join(seen, "request_id", "left_anti")
-    folder = tables.begin_version(spark, root)
-    fresh.select("request_id", "session_id", "ts", "line").write.parquet(f"{folder}/lines")
-    lines = spark.read.schema(REQUESTS_SCHEMA).parquet(f"{folder}/lines")
-    parsed = req.parse_requests(lines, flags)
-    parsed.rejected.write.parquet(f"{folder}/quarantine")
-    se.count_hits(index, parsed.requests).write.parquet(f"{folder}/hit_counts")
-    se.search(index, parsed.requests).write.parquet(f"{folder}/answers")
-    tables.commit_version(spark, root, folder, batch_id=batch_id)
-
-
-def run_answering(spark: SparkSession, root: str, index: index_store.Index, flags: DataFrame,
-                  lines: DataFrame) -> None:
-    """Answer every prompt line available now against ``index``, then stop."""
+    parsed = req.split_parsed(settle(req.parse_requests(batch, flags).lines))
+    keyed = se.keyed_requests(parsed.requests)
+    best = se.best_documents(index, keyed)
+    answers = se.drop_empty_answers(se.stored_answers(index, keyed, best))
+    tables.commit_tables(
+        spark, root, {"quarantine": parsed.rejected, "hit_counts": se.shown_hits(keyed, best), "answers": answers}, batch_id
+    )
+
+
+def run_answering(spark: SparkSession, root: str, index: Index, flags: DataFrame, lines: DataFrame) -> None:
+    """Answer every prompt line available now against ``index``, then stop.
+
+    Redelivered lines are recognised by their request id, which the stream's own state keeps.
+    """
     query = (
-        lines.writeStream.foreachBatch(lambda df, batch_id: answer_batch(spark, root, index, flags, df, batch_id))
+        lines.dropDuplicates(["request_id"])
+        .writeStream.foreachBatch(lambda df, batch_id: answer_batch(spark, root, index, flags, df, batch_id))
         .option("checkpointLocation", f"{root}/_stream_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -289,7 +264,7 @@ def streaming_country_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def streaming_index_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index postings kept in step with the streaming countries table."""
-    return refreshed_postings(spark, _refresh_root(spark, tables_dir))
+    return refreshed_index(spark, _refresh_root(spark, tables_dir)).postings
 
 
 def streaming_request_answering(spark: SparkSession, tables_dir: str) -> DataFrame:

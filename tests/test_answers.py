@@ -61,8 +61,10 @@ def test_prompt_log_answers(spark, data_dir, scale):
     assert answered(ps.request_answering(spark, folder)) == plain.answers(requests)
 
     side = tables.current_version(spark, common.folder(spark, "request_answering", folder))
-    counts = {r.request_id: (r.n_matches, r.n_hits) for r in spark.read.parquet(f"{side}/hit_counts").collect()}
+    shown = {r.request_id: r.n_hits for r in spark.read.parquet(f"{side}/hit_counts").collect()}
+    counts = {r.request_id: (r.n_matches, r.n_hits) for r in ps.count_hits(spark, folder).collect()}
     found = {r.request_id: len(plain.hits(r.text)) for r in requests}
+    assert shown == {k: min(n, 150) for k, n in found.items()}
     assert counts == {k: (n, min(n, 150)) for k, n in found.items()}
     rejected = {r.request_id for r in spark.read.parquet(f"{side}/quarantine").collect()}
     assert rejected == {r.request_id for r in common.parsed_requests(spark, folder).rejected.collect()}

@@ -199,7 +199,7 @@ def test_lag_report(spark):
     assert r.p50_lag_s == 120.0
 
 
-def test_apply_feed_in_batches(spark, work, monkeypatch):
+def test_apply_feed_in_batches(spark, work):
     from factsift.plans import feed as pf
 
     events = [
@@ -212,11 +212,13 @@ def test_apply_feed_in_batches(spark, work, monkeypatch):
         (r.page_id, r.rev_id, r.title, r.text)
         for r in fd.merge_revisions(base, fd.feed_events(spark.createDataFrame(events, EVENT_SCHEMA))).collect()
     )
-    for compact_every in (20, 2):
-        monkeypatch.setattr(pf, "COMPACT_EVERY", compact_every)
-        root = f"{work}/articles{compact_every}"
+    for folded in (False, True):
+        root = f"{work}/articles{folded}"
         for part in (events[:3], events[3:], events[3:]):  # the last batch is delivered twice
             pf.apply_feed(spark, root, base, spark.createDataFrame(part, EVENT_SCHEMA))
+            if folded:
+                pf.fold_articles(spark, root)
+                assert len(pf.tables.committed_versions(spark, root, pf.FULL_TABLE)) == 1
         got = sorted((r.page_id, r.rev_id, r.title, r.text) for r in pf.current_articles(spark, root).collect())
         assert got == expected
         applied = [r.rev_id for r in pf.tables.read_committed(spark, root, "applied", "rev_id bigint").collect()]

@@ -103,9 +103,8 @@ def test_read_xml_file(spark, work):
     assert [tuple(r) for r in got] == [(1, "Zarnia", "a <b>")]
 
 
-@pytest.mark.parametrize("compact_every", [50, 2])
-def test_streaming_refresh_restarts_without_loss(spark, data_dir, work, monkeypatch, compact_every):
-    monkeypatch.setattr(st, "COMPACT_EVERY", compact_every)
+@pytest.mark.parametrize("folded", [False, True])
+def test_streaming_refresh_restarts_without_loss(spark, data_dir, work, folded):
     tables_dir = os.path.join(data_dir, "sf0.001")
     pages = spark.read.parquet(os.path.join(tables_dir, "dump_pages.parquet"))
     updates = spark.read.parquet(os.path.join(tables_dir, "page_updates.parquet"))
@@ -127,6 +126,9 @@ def test_streaming_refresh_restarts_without_loss(spark, data_dir, work, monkeypa
     assert commits == 3  # the dump state plus one per file
     st.apply_revision_batch(spark, root, updates.limit(5), 0)  # a replayed batch id is skipped
     assert tables.commit_log(spark, root).count() == commits
+    if folded:
+        st.fold_refresh(spark, root)
+        commits += 1
     os.rename(os.path.join(staged, "b3"), os.path.join(landing, "b3"))  # the third file arrives
     run()  # restart on the same checkpoint: only the new file is applied
     assert tables.commit_log(spark, root).count() == commits + 1
@@ -135,11 +137,11 @@ def test_streaming_refresh_restarts_without_loss(spark, data_dir, work, monkeypa
     merged = fd.dump_update_merge(pages, updates)
     expected = ex.extract_countries(merged.select("page_id", "title", "text"))
     assert rows(final) == rows(expected.select(*final.columns))
-    postings = st.refreshed_postings(spark, root)
-    want = ix.build_postings(ix.to_search_docs(gr.first_per_title(expected)))
-    assert rows(postings) == rows(want.select(*postings.columns))
+    index = st.refreshed_index(spark, root)
+    docs = ix.to_search_docs(gr.first_per_title(expected))
+    want = ix.build_postings(docs)
+    assert rows(index.search_docs.select(*docs.columns)) == rows(docs)
+    assert rows(index.postings.select(*want.columns)) == rows(want)
     terms, stats = ix.index_statistics(want)
-    current = tables.current_version(spark, root)
-    assert rows(spark.read.parquet(f"{current}/terms")) == rows(terms)
-    got_stats = {r.field: (r.n_docs, r.avgdl) for r in spark.read.parquet(f"{current}/field_stats").collect()}
-    assert got_stats == {r.field: (r.n_docs, r.avgdl) for r in stats.collect()}
+    assert rows(index.terms) == rows(terms)
+    assert rows(index.field_stats) == rows(stats)
