@@ -17,6 +17,11 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
+def row_key() -> Column:
+    """Tells rows apart by doc_id and, where several share one, by text; rows without doc_id come last."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the offsets of its rows; null counts as empty."""
     column = column.fill_null("").cast(pa.large_string())

@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from factsift.llm.common import row_key
 from factsift.session import read_table, settle
 
 SALTS = 16
@@ -59,9 +60,17 @@ def exact_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text a row with a smaller doc_id also has."""
-    dropped = settle(exact_groups(docs).where("not kept and doc_id is not null").select("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each text, the one with the smallest doc_id.
+
+    Rows are judged one by one, so other texts under the doc_id of a copy stay. A row
+    without doc_id stays if no copy has one, and of rows that repeat a doc_id and its text one stays.
+    """
+    judged = settle(exact_groups(docs.select(row_key().alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "kept"))
+    counts = settle(judged.groupBy("row").agg(F.every("kept").alias("kept"), F.count(F.lit(1)).alias("rows")).where("not kept or rows > 1"))
+    same = row_key() == F.col("c.row")
+    once = docs.join(counts.alias("c"), same, "left_anti")
+    repeated = docs.join(counts.where("kept").alias("c"), same, "left_semi")
+    return once.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

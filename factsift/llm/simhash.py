@@ -20,7 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from factsift.llm.common import utf8
+from factsift.llm.common import row_key, utf8
 from factsift.llm.components import components
 from factsift.session import read_table, settle
 
@@ -160,10 +160,14 @@ def _schema(docs: DataFrame) -> str:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with one document, the one with the smallest doc_id, of each component."""
-    found = near_duplicates(docs, shingle, radius)
-    dropped = settle(found.where("doc_id <> component_id").select("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one document, the one with the smallest doc_id, of each component.
+
+    Rows are judged one by one, so other texts under the doc_id of a near copy stay. Rows that
+    repeat a doc_id and its text are one document.
+    """
+    found = near_duplicates(docs.select(row_key().alias("doc_id"), "text"), shingle, radius)
+    dropped = settle(found.where("doc_id <> component_id").select(F.col("doc_id").alias("row")))
+    return docs.join(dropped.alias("n"), row_key() == F.col("n.row"), "left_anti")
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

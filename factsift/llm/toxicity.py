@@ -113,13 +113,22 @@ def learn(examples: DataFrame, most: int = LEARN_FROM, features: int = FEATURES)
     return ToxicityModel(buckets, weights, base)
 
 
-def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+def _scores(column: pa.Array, model: ToxicityModel) -> np.ndarray:
     wanted = np.zeros(1 << BITS, bool)
     wanted[model.buckets] = True
+    row, bucket = _present(column, wanted)
+    margin = model.base + np.bincount(row, model.weights[np.searchsorted(model.buckets, bucket)], len(column))
+    return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
+
+
+def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        row, bucket = _present(batch.column(1), wanted)
-        margin = model.base + np.bincount(row, model.weights[np.searchsorted(model.buckets, bucket)], len(batch))
-        yield pa.record_batch([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(margin, -30, 30))))], ["doc_id", "score"])
+        yield pa.record_batch([batch.column(0), pa.array(_scores(batch.column(1), model))], ["doc_id", "score"])
+
+
+def _below(batches: Iterator[pa.RecordBatch], model: ToxicityModel, limit: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pa.array(_scores(batch.column("text"), model) < limit))
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -143,9 +152,12 @@ def labelled(docs: DataFrame, labels: DataFrame, most: int = LEARN_FROM) -> Data
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
-    """``docs`` without the rows that score ``limit`` or more."""
-    rejected = settle(toxicity(docs, learn(labelled(docs, labels))).where(F.col("score") >= limit).select("doc_id").distinct())
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows that score ``limit`` or more.
+
+    Each row is judged by its own text, whatever its doc_id; a null text counts as empty.
+    """
+    model = learn(labelled(docs, labels))
+    return docs.mapInArrow(partial(_below, model=model, limit=limit), docs.schema)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,6 +84,20 @@ def test_near_duplicates_match_all_pairs(spark, odd_docs, no_docs, data_dir):
     assert simhash.near_duplicates(with_bad_rows(spark, odd_docs)).count() == odd_docs.count() + 2
 
 
+def test_rows_that_share_a_key_are_judged_one_by_one(spark):
+    a, b, c = (" ".join(f"w{random.Random(seed * 100 + k).randrange(500)}" for k in range(80)) for seed in range(3))
+    near = a.upper()
+    rows = [(0, a), (1, a), (1, b), (1, b), (None, a), (None, c), (None, c), (2, near), (2, c + " " + b)]
+    docs = spark.createDataFrame([(i, t, 7) for i, t in rows], "doc_id long, text string, row int").repartition(4)
+    left = lambda df: sorted((r.doc_id is None, r.doc_id or 0, r.text) for r in df.collect())
+    assert left(exact_dedup.drop_exact_copies(docs)) == sorted(
+        [(False, 0, a), (False, 1, b), (True, 0, c), (False, 2, near), (False, 2, c + " " + b)]
+    )
+    assert left(simhash.drop_near_duplicates(docs)) == sorted(
+        [(False, 0, a), (False, 1, b), (False, 1, b), (True, 0, c), (True, 0, c), (False, 2, c + " " + b)]
+    )
+
+
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 5])
 def test_bit_planes_lose_no_link(radius):
     pick = random.Random(radius)
