@@ -56,6 +56,12 @@ def test_drawn_documents_have_the_words_taken(odd_docs):
     assert words == {r.doc_id: r.taken for r in mix.collect() if r.taken}
 
 
+def test_a_cut_keeps_shorter_texts_of_the_same_id(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (1, "x y"), (2, "left out")], "doc_id long, text string")
+    mix = spark.createDataFrame([(1, 6, 4), (1, 2, 2), (2, 2, 0)], "doc_id long, size long, taken long")
+    assert sorted(r.text for r in mixing.draw(docs, mix).collect()) == ["a b c d", "x y"]
+
+
 def test_better_documents_come_first_more_often(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"), (F.col("id") % 3).cast("string").alias("source"))
     good = docs.where("doc_id % 4 < 2").select("doc_id", F.lit(4.0).alias("weight"))
