@@ -92,7 +92,7 @@ def _regression(row: np.ndarray, feature: np.ndarray, ratio: np.ndarray, toxic:
 def learn(examples: DataFrame, most: int = LEARN_FROM, features: int = FEATURES) -> ToxicityModel:
     """Learn from text and toxic (0 or 1) of about ``most`` rows of ``examples``, chosen by a hash of doc_id.
 
-    Rows with a null toxic teach nothing. Without examples of both kinds every text gets the same score.
+    Rows with a null toxic teach nothing. Without examples of both kinds nothing tells texts apart, so all score next to 0.
     """
     known = settle(examples.where("toxic in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int")))
     counts = known.mapInArrow(_frequencies, "bucket long, clean long, toxic long").groupBy("bucket")
@@ -100,7 +100,7 @@ def learn(examples: DataFrame, most: int = LEARN_FROM, features: int = FEATURES)
     texts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     clean, toxic = texts.get(0, 0), texts.get(1, 0)
     if not clean or not toxic:
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log((toxic + 1) / (clean + 1))))
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
     ratio = F.log((F.col("toxic") + 1) / (toxic + 2)) - F.log((F.col("clean") + 1) / (clean + 2))
     surety = F.abs(F.col("ratio")) / F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("clean") + 1))
     best = counts.withColumn("ratio", ratio).withColumn("surety", surety).where("surety > 4")
