@@ -2,9 +2,10 @@
 
 Which n-grams a text has, not how often, is what counts. Each is scaled by
 its naive Bayes log-count ratio, the logarithm of how much more common it is in toxic
-texts than in others, and a logistic regression weighs the scaled features. Only
-the n-grams that tell the two apart most surely are kept, so that chance n-grams
-of long clean texts add up to nothing.
+texts than in others, and a logistic regression weighs the scaled features. The
+n-grams that tell the two apart most surely are kept, however few the examples.
+Less sure ones are scaled down, which makes their weights dearer to the regression's
+penalty, so that chance n-grams of long clean texts add up to nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from factsift.session import read_table, settle
 
 SIZE, BITS = 5, 22
 LEARN_FROM, FEATURES = 20_000, 4096
+SURE, PENALTY = 4, 0.3
 FOLDS, HELD_OUT = 5, 0
 
 
@@ -70,23 +72,23 @@ def _examples(batches: Iterator[pa.RecordBatch], buckets: np.ndarray) -> Iterato
         yield pa.record_batch([batch.column(1), found], ["toxic", "features"])
 
 
-def _regression(row: np.ndarray, feature: np.ndarray, ratio: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """Logistic regression on features worth their ``ratio``: weights and intercept, by accelerated descent."""
-    weights, base = np.zeros(len(ratio)), float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)))
-    value = ratio[feature]
+def _regression(row: np.ndarray, feature: np.ndarray, worth: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """Logistic regression on features of the given ``worth``: weights and intercept, by accelerated descent."""
+    weights, base = np.zeros(len(worth)), float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)))
+    value = worth[feature]
     rate = 4 / (1 + np.bincount(row, value**2, len(toxic)).max(initial=0))
     rate = max(rate, 1e-3)
-    speed = np.zeros(len(ratio))
-    slopes = np.full(len(ratio), 1e-8)
+    speed = np.zeros(len(worth))
+    slopes = np.full(len(worth), 1e-8)
     for _ in range(400):
         margin = base + np.bincount(row, weights[feature] * value, len(toxic))
         error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic
-        slope = np.bincount(feature, error[row] * value, len(ratio)) / len(toxic) + 1e-5 * weights
+        slope = np.bincount(feature, error[row] * value, len(worth)) / len(toxic) + PENALTY / len(toxic) * weights
         slopes += slope**2
         speed = 0.9 * speed + slope / np.sqrt(slopes)
         weights -= 0.05 * speed
         base -= float(error.mean())
-    return weights * ratio, base
+    return weights * worth, base
 
 
 def learn(examples: DataFrame, most: int = LEARN_FROM, features: int = FEATURES) -> ToxicityModel:
@@ -103,13 +105,14 @@ def learn(examples: DataFrame, most: int = LEARN_FROM, features: int = FEATURES)
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
     ratio = F.log((F.col("toxic") + 1) / (toxic + 2)) - F.log((F.col("clean") + 1) / (clean + 2))
     surety = F.abs(F.col("ratio")) / F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("clean") + 1))
-    best = counts.withColumn("ratio", ratio).withColumn("surety", surety).where("surety > 4")
+    best = counts.withColumn("ratio", ratio).withColumn("surety", surety)
     best = best.orderBy(F.desc("surety"), "bucket").limit(features).toPandas().sort_values("bucket")
     buckets = best["bucket"].to_numpy()
     rows = known.mapInArrow(partial(_examples, buckets=buckets), "toxic int, features array<bigint>").toArrow()
     lists = rows["features"].combine_chunks()
     row = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy())
-    weights, base = _regression(row, lists.flatten().to_numpy(), best["ratio"].to_numpy(), rows["toxic"].to_numpy())
+    worth = (best["ratio"] * (best["surety"] / SURE).clip(upper=1) ** 4).to_numpy()
+    weights, base = _regression(row, lists.flatten().to_numpy(), worth, rows["toxic"].to_numpy())
     return ToxicityModel(buckets, weights, base)
 
 
