@@ -86,4 +86,4 @@ def sampled(df: DataFrame, key: str, most: int) -> DataFrame:
     rows = df.count()
     if rows <= most:
         return df
-    return df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < int(1_000_000 * most / rows))
+    return df.where(F.xxhash64(F.lit("sample"), key) < F.lit((most << 64) // rows - (1 << 63)))
