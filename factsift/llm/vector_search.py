@@ -63,8 +63,10 @@ def _search(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         ids, asked = vectors["vec_id"].to_numpy(), queries["query_id"].to_numpy()
         postings, wanted = _matrix(vectors["vector"], width), _matrix(queries["vector"], width).T
         highest, lowest = postings.max(axis=1), postings.min(axis=1)
-        for query_id, query in zip(asked.tolist(), wanted):
-            at, scores = best_matches(query, postings, highest, lowest, k + 1)  # one may be the query itself
+        ordered = np.sort(ids)
+        copies = np.searchsorted(ordered, asked, "right") - np.searchsorted(ordered, asked)
+        for query_id, query, own_rows in zip(asked.tolist(), wanted, copies.tolist()):
+            at, scores = best_matches(query, postings, highest, lowest, k + own_rows)  # the query's own rows go afterwards
             own = ids[at] != query_id
             at, scores = ids[at][own], scores[own]
             order = np.lexsort((at, -scores))[:k]
