@@ -30,6 +30,8 @@ from factsift.session import read_table, settle
 SHINGLE, PERCENT = 2, 80
 #: With 24 bands of 4 slots, one in 300,000 pairs that share just 80 % agrees in no band.
 BANDS, WIDTH = 24, 4
+#: Partners that a bucket names at first; each round has as many times more.
+PARTNERS = 16
 #: Shingles that walk through the slots at once.
 BLOCK = 1 << 16
 
@@ -153,8 +155,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
         marks.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"))
     )
     alone = sets.select("node").join(marks.drop("digest"), "node")
-    links = similar(alone.select("node", "place", "n_shingles", "buckets"), texts, shingle, percent)
-    roots = components(links).select(F.col("node").alias("member"), "root")
+    roots = groups(alone.select("node", "place", "n_shingles", "buckets"), texts, shingle, percent)
+    roots = roots.withColumnRenamed("node", "member")
     rooted = settle(
         sets.join(roots, sets.node == roots.member, "left").select("digest", "first_id", F.coalesce("root", "node").alias("root"))
     )
@@ -167,8 +169,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     )
 
 
-def similar(nodes: DataFrame, texts: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """Links (a, b) that connect all nodes whose sets are similar and that share a bucket.
+def groups(nodes: DataFrame, texts: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """The component (node, root) of every node that has a similar one in some bucket.
 
     ``nodes`` has node (bigint), place, n_shingles and buckets; ``texts`` has place and text. A
     crowd is how many nodes a bucket holds; a node's weight, its crowds together, is
@@ -176,7 +178,6 @@ def similar(nodes: DataFrame, texts: DataFrame, shingle: int = SHINGLE, percent:
     partners, the weightiest of each salted part, and drops them once all others of the bucket have been
     held against them. A bucket ends when its nodes are of one component.
     """
-    spark = nodes.sparkSession
     members = nodes.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
     crowds = settle(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1"))
     members = settle(members.join(crowds, "bucket"))
@@ -190,25 +191,30 @@ def similar(nodes: DataFrame, texts: DataFrame, shingle: int = SHINGLE, percent:
     best = settle(members.groupBy("bucket").agg(F.max(partner).alias("partner")))
     first = _close(members.join(best, "bucket"), percent).groupBy("node").agg(F.max("partner").alias("partner"))
     links = settle(confirm(first.select(F.col("partner.node").alias("a"), F.col("node").alias("b"))))
-    parts = 1
+    roots = components(links)
+    members, parts = _rooted(members, roots), PARTNERS
     while True:
-        roots = components(links).select("node", "root")
-        members = members.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        members = settle(members)
         mixed_up = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         members = settle(members.join(settle(mixed_up.select("bucket")), "bucket"))
         if members.isEmpty():
-            return links
+            return roots
         part = F.pmod(F.xxhash64("node", F.lit(parts)), F.lit(parts)).alias("part")
         named = members.groupBy("bucket", part).agg(F.max(F.struct("weight", "node", "n_shingles", "root")).alias("partner"))
         named = settle(named.select("bucket", "partner"))
         pairs = _close(members.join(named, "bucket").where("root <> partner.root"), percent)
         a, b = F.col("node"), F.col("partner.node")
-        new = confirm(pairs.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
-        links = settle(links.unionByName(new))
-        done = named.select("bucket", F.col("partner.node").alias("node"))
-        members = members.join(done, ["bucket", "node"], "left_anti")
-        parts *= 4
+        new = settle(confirm(pairs.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()))
+        members = members.join(named.select("bucket", F.col("partner.node").alias("node")), ["bucket", "node"], "left_anti")
+        if not new.isEmpty():
+            links = settle(links.unionByName(new))
+            roots = components(links)
+            members = _rooted(members.drop("root"), roots)
+        parts *= PARTNERS
+
+
+def _rooted(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each member with the smallest node of its component so far."""
+    return settle(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
 
 
 def _close(pairs: DataFrame, percent: int) -> DataFrame:
