@@ -10,7 +10,6 @@ partitions. Documents are tokenised once, and token ids are never shuffled by so
 
 from __future__ import annotations
 
-import base64
 import os
 from collections import defaultdict
 from collections.abc import Iterator
@@ -18,22 +17,13 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from factsift.llm.tokens import byte_ids
 from factsift.session import read_table, settle
 
 LENGTH, WINDOW, END = 1024, 64, 0
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@lru_cache(maxsize=1)
-def encoder(folder: str) -> tiktoken.Encoding:
-    """The byte-level BPE of 50,257 ids, from its rank file."""
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
 
 
 class Shares:
@@ -79,11 +69,11 @@ class Shares:
 
 def _tokens(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Token ids of each document, and how many its source has before it in this task."""
-    encode, before, part = encoder(folder).encode, defaultdict(int), TaskContext.get().partitionId()
+    before, part = defaultdict(int), TaskContext.get().partitionId()
     for batch in batches:
         starts, counts, ids = [], [], []
         for source, text in zip(batch.column("source").to_pylist(), batch.column("text")):
-            tokens = np.array([*encode(text.as_py() or "", allowed_special="all"), END], "<u2")
+            tokens = np.append(byte_ids(text.as_py() or "", folder, special=True), END).astype("<u2")
             starts.append(before[source])
             counts.append(len(tokens))
             ids.append(tokens.tobytes())
