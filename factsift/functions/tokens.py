@@ -15,13 +15,17 @@ K1 = 1.2
 B = 0.75
 
 
-def tokens(value: Column) -> Column:
-    """Lower-case tokens of a text value, in order, as an array.
+def lowered(value: Column) -> Column:
+    """A text in lower case, every character by itself.
 
-    Every character is lower-cased by itself. ``lower`` looks around a capital
-    sigma and turns a dotted capital I into two characters, so these go first.
+    ``lower`` looks around a capital sigma and turns a dotted capital I into two characters, so these go first.
     """
-    return F.regexp_extract_all(F.lower(F.translate(value, "\u03a3\u0130", "\u03c3i")), F.lit(TOKEN), 0)
+    return F.lower(F.translate(value, "\u03a3\u0130", "\u03c3i"))
+
+
+def tokens(value: Column) -> Column:
+    """Lower-case tokens of a text value, in order, as an array."""
+    return F.regexp_extract_all(lowered(value), F.lit(TOKEN), 0)
 
 
 def idf(df: Column, n_docs: Column) -> Column:

@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from factsift.functions.tokens import tokens
+from factsift.functions.tokens import bm25_term, tokens
 
 # Stored fields of a country document, in order.
 SEARCH_FIELDS = [
     "country_name", "name", "capital", "population", "area", "gdp", "currency", "languages", "content",
 ]
 
+# Blocks that a term's postings fall into by weight, at most.
+LEVELS = 64
+
 # Fields whose values are numbers.
 NUMBER_FIELDS = ["population", "area", "gdp"]
 
@@ -127,6 +130,23 @@ def build_postings(search_docs: DataFrame) -> DataFrame:
     )
 
 
+def with_levels(postings: DataFrame, stats: DataFrame) -> DataFrame:
+    """Postings with ``weight``, their BM25 score before idf, and ``level``, the block of similar weights.
+
+    ``stats`` has one row per field, so it is broadcast.
+    """
+    weight = bm25_term(F.lit(1.0), F.col("tf"), F.col("dl"), F.col("avgdl"))
+    weighed = postings.join(F.broadcast(stats.select("field", "avgdl")), "field").withColumn("weight", weight).drop("avgdl")
+    return weighed.withColumn("level", F.floor(F.col("weight") * LEVELS).cast("int"))
+
+
+def score_bounds(levelled: DataFrame) -> DataFrame:
+    """Per term and level: postings and the least and most weight among them."""
+    return levelled.groupBy("field", "term", "level").agg(
+        F.count(F.lit(1)).alias("n"), F.min("weight").alias("least"), F.max("weight").alias("most")
+    )
+
+
 def term_stats(postings: DataFrame) -> DataFrame:
     """Document frequency per (field, term)."""
     return postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))

@@ -10,14 +10,18 @@ join when the query side measures small at run time (adaptive execution) and
 a shuffle join otherwise, with skewed partitions split. The top-k cut uses a
 per-key window whose limit is applied before the shuffle as well as after
 it, so a query that matches most documents still sends at most k rows per
-task.
+task. Postings of frequent terms are kept in blocks of similar weight, and blocks
+that can't reach a query's k best documents are not read.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window, functions as F
 
-from factsift.functions.tokens import B, K1, bm25_term, idf, rounded, tokens
+from factsift.functions.tokens import bm25_term, idf, rounded, tokens
 from factsift.operators.index_tables import Index
 from factsift.operators.indexing import DOCUMENT_POSTINGS_SQL
 from factsift.session import settle
@@ -72,26 +76,62 @@ def _weighted_terms(index: Index, qterms: DataFrame, field: str) -> DataFrame:
     )
 
 
-def term_matches(index: Index, qterms: DataFrame, field: str = DEFAULT_FIELD) -> DataFrame:
+def _lowest_levels(index: Index, weighted: DataFrame, field: str, k: int) -> DataFrame:
+    """``weighted`` with ``from_level``: postings of lower levels can't be among the k best of their query.
+
+    At least k documents score the ``bar`` or more: as many postings of a single term do by
+    themselves. A posting counts if it reaches the bar together with the most that all other
+    terms of the query can add. A document that reaches the bar keeps all its postings this
+    way, so its score is whole. Only the bounds are read for this, a few rows per term.
+    """
+    bounds = index.bounds.where(F.col("field") == field).drop("field")
+    gain = F.col("qtf") * F.col("idf")
+    levels = weighted.join(bounds, "term").withColumns({"low": gain * F.col("least"), "high": gain * F.col("most")})
+    term, query = Window.partitionBy("qkey", "term"), Window.partitionBy("qkey")
+    down = term.orderBy(F.desc("level"))
+    levels = levels.withColumns({
+        "seen": F.sum("n").over(down), "first": F.row_number().over(down) == 1, "peak": F.max("high").over(term),
+    })
+    levels = levels.withColumns({
+        "bar": F.max(F.when(F.col("seen") >= k, F.col("low"))).over(query),
+        "total": F.sum(F.when(F.col("first"), F.col("peak"))).over(query),
+    })
+    # Scores are compared at 6 decimals, so one just below the bar may still tie with it.
+    reach = F.col("high") + F.col("total") - F.col("peak") + F.lit(2e-6)
+    return levels.where(F.isnull("bar") | (reach >= F.col("bar"))).groupBy(weighted.columns).agg(F.min("level").alias("from_level"))
+
+
+def term_matches(index: Index, qterms: DataFrame, field: str = DEFAULT_FIELD, k: int | None = None) -> DataFrame:
     """(qkey, term, doc_id, qtf, tf, dl, idf, avgdl) for every posting of a query term.
 
-    The weighted query terms are written first, so their size is known: few
+    With ``k``, postings that can't take part in a query's k best documents are left out, if the
+    index has bounds. The weighted query terms are written first, so their size is known: few
     terms are broadcast and the postings read in place. A large query batch
     is joined with a shuffle, where adaptive execution splits skewed terms.
     """
-    weighted = settle(_weighted_terms(index, qterms, field))
-    postings = _field_postings(index, field)
-    terms = [r.term for r in weighted.select("term").distinct().limit(NAMED_TERMS + 1).collect()]
-    if len(terms) <= NAMED_TERMS:
-        postings = postings.where(F.col("term").isin(terms))
-    return weighted.join(postings, "term")
-
-
-def score_queries(index: Index, qterms: DataFrame, field: str = DEFAULT_FIELD,
-                  k1: float = K1, b: float = B) -> DataFrame:
-    """BM25 per (qkey, doc_id): each query token occurrence adds its term score."""
-    m = term_matches(index, qterms, field)
-    contrib = F.col("qtf") * bm25_term(F.col("idf"), F.col("tf"), F.col("dl"), F.col("avgdl"), k1, b)
+    weighted = _weighted_terms(index, qterms, field)
+    pruned = k is not None and index.bounds is not None
+    if pruned:
+        weighted, postings = _lowest_levels(index, weighted, field, k), index.ranked.where(F.col("field") == field).drop("field")
+    else:
+        weighted, postings = weighted.withColumn("from_level", F.lit(0)), _field_postings(index, field)
+    weighted = settle(weighted)
+    named = weighted.groupBy("term").agg(F.min("from_level").alias("level")).limit(NAMED_TERMS + 1).collect()
+    if len(named) <= NAMED_TERMS:
+        levels = sorted({r.level for r in named})
+        wanted = [F.col("term").isin([r.term for r in named if r.level == level]) & (F.col("level") >= level if pruned else F.lit(True)) for level in levels]
+        postings = postings.where(reduce(or_, wanted, F.lit(False)))
+    found = weighted.join(postings, "term")
+    return (found.where("level >= from_level").drop("level") if pruned else found).drop("from_level")
+
+
+def score_queries(index: Index, qterms: DataFrame, field: str = DEFAULT_FIELD, k: int | None = None) -> DataFrame:
+    """BM25 per (qkey, doc_id): each query token occurrence adds its term score.
+
+    With ``k``, only the k best documents of each query are sure to be there, with whole scores.
+    """
+    m = term_matches(index, qterms, field, k)
+    contrib = F.col("qtf") * bm25_term(F.col("idf"), F.col("tf"), F.col("dl"), F.col("avgdl"))
     return m.groupBy("qkey", "doc_id").agg(F.sum(contrib).alias("score"))
 
 
@@ -128,7 +168,7 @@ def best_documents(index: Index, keyed: DataFrame, k: int = TOP_K, field: str =
     join are then plain scans, so adaptive execution can split a query that
     makes up much of the log.
     """
-    return settle(top_k_by(score_queries(index, query_terms(keyed), field), "qkey", k))
+    return settle(top_k_by(score_queries(index, query_terms(keyed), field, k), "qkey", k))
 
 
 def top_k(index: Index, requests: DataFrame, k: int = TOP_K, field: str = DEFAULT_FIELD) -> DataFrame:

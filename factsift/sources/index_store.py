@@ -1,33 +1,46 @@
-"""Saving and opening a search index: four Parquet tables under one folder."""
+"""Saving and opening a search index: Parquet tables under one folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from factsift.operators.index_tables import (
-    FIELD_STATS_SCHEMA, POSTINGS_SCHEMA, SEARCH_DOCS_SCHEMA, TERMS_SCHEMA, Index,
+    BOUNDS_SCHEMA, FIELD_STATS_SCHEMA, POSTINGS_SCHEMA, RANKED_SCHEMA, SEARCH_DOCS_SCHEMA, TERMS_SCHEMA, Index,
 )
-from factsift.operators.indexing import build_postings, field_stats, term_stats
+from factsift.operators.indexing import build_postings, field_stats, score_bounds, with_levels
 from factsift.session import settle, spread
 from factsift.sources import tables
 
+
 def write_index(spark: SparkSession, index: Index, root: str) -> str:
-    """Write the four tables as a new version of the index under ``root``.
+    """Write the tables as a new version of the index under ``root``.
 
-    Postings are stored ordered by (field, term, doc_id) so that term lookups
-    read few row groups. The new index replaces the earlier one as a whole
-    when its commit record is written; returns the version folder.
+    The new index replaces the earlier one as a whole when its commit record is
+    written; returns the version folder.
     """
-    return tables.commit_tables(
-        spark,
-        root,
-        {
-            "search_docs": index.search_docs.sortWithinPartitions("doc_id", "field"),
-            "postings": index.postings.orderBy("field", "term", "doc_id"),
-            "terms": index.terms.orderBy("field", "term"),
-            "field_stats": index.field_stats.coalesce(1),
-        },
-    )
+    folder = tables.begin_version(spark, root)
+    index.search_docs.sortWithinPartitions("doc_id", "field").write.parquet(f"{folder}/search_docs")
+    _write_postings(spark, index.postings, index.field_stats, folder)
+    tables.commit_version(spark, root, folder)
+    return folder
+
+
+def _write_postings(spark: SparkSession, postings: DataFrame, stats: DataFrame, folder: str) -> None:
+    """Write postings and what is counted from them.
+
+    Postings lie in the order of field, term, weight (highest level first) and doc_id over all files. A
+    term thus lies in few files, its postings that count most side by side, and a very
+    common term is spread over several.
+    """
+    stats.coalesce(1).write.parquet(f"{folder}/field_stats")
+    in_order = ["field", "term", F.desc("level"), "doc_id"]
+    levelled = with_levels(postings, spark.read.schema(FIELD_STATS_SCHEMA).parquet(f"{folder}/field_stats"))
+    levelled.repartitionByRange(*in_order).sortWithinPartitions(*in_order).write.parquet(f"{folder}/postings")
+    written = spark.read.schema(f"{RANKED_SCHEMA}, weight double").parquet(f"{folder}/postings")
+    score_bounds(written).sortWithinPartitions("field", "term").write.parquet(f"{folder}/bounds")
+    bounds = spark.read.schema(BOUNDS_SCHEMA).parquet(f"{folder}/bounds")
+    terms = bounds.groupBy("field", "term").agg(F.sum("n").alias("df"))
+    terms.sortWithinPartitions("field", "term").write.parquet(f"{folder}/terms")
 
 
 def read_index(spark: SparkSession, root: str) -> Index:
@@ -40,6 +53,8 @@ def read_index(spark: SparkSession, root: str) -> Index:
         spark.read.schema(POSTINGS_SCHEMA).parquet(f"{folder}/postings"),
         spark.read.schema(TERMS_SCHEMA).parquet(f"{folder}/terms"),
         spark.read.schema(FIELD_STATS_SCHEMA).parquet(f"{folder}/field_stats"),
+        spark.read.schema(RANKED_SCHEMA).parquet(f"{folder}/postings"),
+        spark.read.schema(BOUNDS_SCHEMA).parquet(f"{folder}/bounds"),
     )
 
 
@@ -58,12 +73,8 @@ def build_index(spark: SparkSession, search_docs: DataFrame, root: str, store_do
         docs = spark.read.schema(SEARCH_DOCS_SCHEMA).parquet(f"{folder}/search_docs")
     else:
         docs = spread(search_docs)
-    in_order = ["field", "term", "doc_id"]
     inverted = settle(build_postings(docs))
-    inverted.repartitionByRange(*in_order).sortWithinPartitions(*in_order).write.parquet(f"{folder}/postings")
-    postings = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{folder}/postings")
-    term_stats(postings).sortWithinPartitions("field", "term").write.parquet(f"{folder}/terms")
-    field_stats(postings).coalesce(1).write.parquet(f"{folder}/field_stats")
+    _write_postings(spark, inverted, field_stats(inverted), folder)
     if not store_docs:
         spark.createDataFrame([], SEARCH_DOCS_SCHEMA).write.parquet(f"{folder}/search_docs")
     tables.commit_version(spark, root, folder, note=note)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from factsift.operators import extraction as ex, feed as fd, grouping as gr, indexing as ix
 from factsift.operators import requests as req, search as se
 from factsift.operators.index_tables import POSTINGS_SCHEMA, SEARCH_DOCS_SCHEMA, Index
-from factsift.session import settle
+from factsift.session import job_folder, settle
 from factsift.sources import tables
 
 UPDATES_SCHEMA = (
@@ -249,11 +249,12 @@ def streamed_answers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _refresh_root(spark: SparkSession, tables_dir: str) -> str:
-    from factsift.plans.common import folder, table
+    """The tables after all events so far. A new dump starts tables and stream anew."""
+    from factsift.plans.common import input_state, table
 
-    root = folder(spark, "streaming_refresh", tables_dir)
-    stream = table_stream(spark, tables_dir, "page_updates", UPDATES_SCHEMA)
-    run_refresh(spark, root, table(spark, tables_dir, "dump_pages"), stream)
+    dump = table(spark, tables_dir, "dump_pages")
+    root = job_folder(spark, "streaming_refresh", tables_dir, input_state(dump))
+    run_refresh(spark, root, dump, table_stream(spark, tables_dir, "page_updates", UPDATES_SCHEMA))
     return root
 
 
@@ -268,10 +269,10 @@ def streaming_index_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_request_answering(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every prompt line answered as it arrives, against the country index."""
-    from factsift.plans.common import country_index, folder, table
+    """Every prompt line answered as it arrives, against the country index; anew when a new dump changes that."""
+    from factsift.plans.common import country_index, input_state, table
 
-    root = folder(spark, "streaming_answers", tables_dir)
+    root = job_folder(spark, "streaming_answers", tables_dir, input_state(table(spark, tables_dir, "dump_pages")))
     stream = table_stream(spark, tables_dir, "search_requests", REQUESTS_SCHEMA)
     run_answering(spark, root, country_index(spark, tables_dir), table(spark, tables_dir, "answer_flags"), stream)
     return streamed_answers(spark, root)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factsift.functions import text as T, tokens as tk
-from factsift.operators import extraction as ex, feed as fd
+from factsift.operators import extraction as ex, feed as fd, grouping as gr, indexing as ix
 from factsift.plans import common, feed as pf, search as ps
 from factsift.session import read_table
 from factsift.streaming import refresh as st
@@ -57,7 +57,21 @@ def test_feed_resumes_and_takes_a_newer_dump(spark, tables_dir, work):
     assert again.where("page_id = 987654").count() == 1 and again.count() == len(first) + 1
 
 
-def test_search_sees_added_pages(spark, tables_dir, work):
+def check_streams(spark, tables_dir):
+    """The three streams give what their batch jobs give."""
+    merged = fd.dump_update_merge(read_table(spark, tables_dir, "dump_pages"), read_table(spark, tables_dir, "page_updates"))
+    countries = ex.extract_countries(merged.select("page_id", "title", "text"))
+    assert rows(st.streaming_country_refresh(spark, tables_dir)) == rows(countries)
+    postings = ix.build_postings(ix.to_search_docs(gr.first_per_title(countries)))
+    assert rows(st.streaming_index_refresh(spark, tables_dir).select(postings.columns)) == rows(postings)
+    answers = ps.request_answering(spark, tables_dir)
+    assert rows(st.streaming_request_answering(spark, tables_dir).select("request_id", "rank", "doc_id", "answer")) == rows(
+        answers.select("request_id", "rank", "doc_id", "answer")
+    )
+
+
+def test_search_and_streams_see_added_pages(spark, tables_dir, work):
+    check_streams(spark, tables_dir)
     before = common.country_index(spark, tables_dir)
     docs = before.search_docs.select("doc_id").distinct().count()
     pages = read_table(spark, tables_dir, "dump_pages")
@@ -71,6 +85,7 @@ def test_search_sees_added_pages(spark, tables_dir, work):
     spark.catalog.refreshByPath(tables_dir)
     assert [r.capital for r in ps.capitals_for(spark, tables_dir, "testonia").collect()] == ["Probeville"]
     assert common.country_index(spark, tables_dir).search_docs.select("doc_id").distinct().count() == docs + 1
+    check_streams(spark, tables_dir)
 
 
 def test_text_rules_for_rare_characters(spark):

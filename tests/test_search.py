@@ -144,3 +144,41 @@ def test_patterns_ranges_fuzzy_boost_all(spark, index):
 
 def test_idf_formula():
     assert idf_value(2, 3) == pytest.approx(math.log(1 + 1.5 / 2.5))
+
+
+def test_queries_are_lower_cased_as_documents_are(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "content", "ΛΟΓΟΣ one"), (2, "content", "İzmir two")], "doc_id bigint, field string, value string")
+    index_store.build_index(spark, docs, str(tmp_path))
+    greek = index_store.read_index(spark, str(tmp_path))
+    assert list(scores(mt.match_pattern(spark, greek, "content", "ΛΟΓΟΣ"))) == [1]
+    assert list(scores(mt.match_pattern(spark, greek, "content", "*ΟΓΟΣ", "wildcard"))) == [1]
+    assert list(scores(mt.match_fuzzy(spark, greek, "content", "ΛΟΓΟΣ", 0))) == [1]
+    assert list(scores(mt.match_fuzzy(spark, greek, "content", "İZMİR", 0))) == [2]
+
+
+@pytest.fixture(scope="module")
+def prose_index(spark, tmp_path_factory):
+    """3,000 invented texts: ``often`` is in all of them, ``half`` in every second, ``seldom`` in few."""
+    filler = F.array_join(F.transform(F.sequence(F.lit(1), 3 + F.col("id") * 7919 % 60), lambda k: F.concat(F.lit("w"), k)), " ")
+    text = F.concat_ws(
+        " ", F.repeat(F.lit("often "), (1 + F.col("id") * 31 % 7).cast("int")), F.when(F.col("id") % 2 == 0, F.lit("half")),
+        F.when(F.col("id") % 500 == 3, F.lit("seldom")), filler,
+    )
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("content").alias("field"), text.alias("value"))
+    root = str(tmp_path_factory.mktemp("prose"))
+    index_store.build_index(spark, docs, root)
+    return index_store.read_index(spark, root)
+
+
+@pytest.mark.parametrize("k", [1, 20, 150, 2000, 5000])
+def test_skipping_blocks_keeps_the_best(spark, prose_index, k):
+    texts = ["often", "half", "seldom", "often half", "often seldom", "often often half seldom w3", "w1 w2 w60", "nowhere often"]
+    req = requests(spark, [(i, t, "content") for i, t in enumerate(texts)])
+    kept = lambda index: sorted((r.request_id, r.rank, r.doc_id, round(r.score, 9)) for r in se.top_k(index, req, k).collect())
+    assert kept(prose_index) == kept(prose_index._replace(bounds=None))
+
+
+def test_a_frequent_term_reads_few_postings(spark, prose_index):
+    terms = se.query_terms(se.keyed_requests(requests(spark, [(1, "often", "content")])))
+    assert se.term_matches(prose_index, terms).count() == 3000
+    assert 150 <= se.term_matches(prose_index, terms, k=150).count() < 600
