@@ -164,13 +164,15 @@ def _end_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     node, digest = None, None
     for batch in chain(batches, [None]):
         done = []
-        for row in batch.to_pylist() if batch else [{"node": None, "ends": ""}]:
-            if row["node"] != node:
-                if node is not None:
-                    done.append((node, digest.hexdigest()))
-                node, digest = row["node"], hashlib.sha256(row["ends"].encode())
-            else:
+        for row in batch.to_pylist() if batch is not None else []:
+            if row["node"] == node:
                 digest.update(b"," + row["ends"].encode())
+                continue
+            if node is not None:
+                done.append((node, digest.hexdigest()))
+            node, digest = row["node"], hashlib.sha256(row["ends"].encode())
+        if batch is None and node is not None:
+            done.append((node, digest.hexdigest()))
         nodes, digests = zip(*done) if done else ([], [])
         yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array(digests, pa.string())], ["bone", "digest"])
 

@@ -7,9 +7,11 @@ earliest. As the values of a shingle lie in different steps, signatures vary les
 with independent hashes, and the walk ends as soon as every slot is taken.
 
 Signatures are cut into bands. Documents that agree in a band share a bucket, and are
-linked if their whole sets are similar enough. No bucket is compared pair by pair:
-first every document is held against one well connected partner, which joins
-most copies to their group; then only documents of different groups are compared.
+linked if their whole sets are similar enough. No bucket is compared pair by pair. First
+every document is held against one well connected document, its pivot, which joins most
+copies to their group. Two documents that share with their pivot too little to be similar can only be so if
+they also share a shingle that the pivot lacks. So the rest is looked for among documents with such a
+shingle in common, and only where groups differ.
 """
 
 from __future__ import annotations
@@ -116,19 +118,34 @@ def _marks(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Recor
         )
 
 
-def _linked(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """The pairs whose whole sets share enough; a partner that comes many times in a row is read once."""
-    last, known = None, None
+def _measured(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """What the whole sets of each pair (a, b) have in common, whether that links them, and what only b has.
+
+    The last is left out where b shares less than half of its set.
+    """
+    recent: dict[int, np.ndarray] = {}
+
+    def set_of(node: int, text: pa.StringScalar) -> np.ndarray:
+        found = recent.get(node)
+        if found is None:
+            found = shingle_set(text.as_py().encode(), shingle)
+            if len(found) < 1 << 13:  # at most 128 MB are held
+                recent[node] = found
+                if len(recent) > 2000:
+                    del recent[next(iter(recent))]
+        return found
+
     for batch in batches:
-        keep = []
+        common, linked, rest = [], [], []
         a, b = batch.column("a_text"), batch.column("b_text")
-        for row, partner in enumerate(batch.column("a").to_pylist()):
-            if partner != last:
-                last, known = partner, shingle_set(a[row].as_py().encode(), shingle)
-            other = shingle_set(b[row].as_py().encode(), shingle)
+        for row, pair in enumerate(zip(batch.column("a").to_pylist(), batch.column("b").to_pylist())):
+            known, other = set_of(pair[0], a[row]), set_of(pair[1], b[row])
             both = len(np.intersect1d(known, other, assume_unique=True))
-            keep.append(100 * both >= percent * (len(known) + len(other) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            common.append(both)
+            linked.append(100 * both >= percent * (len(known) + len(other) - both))
+            rest.append(np.setdiff1d(other, known, assume_unique=True).view(np.int64) if 2 * both >= len(other) else None)
+        columns = pa.array(common, pa.int64()), pa.array(linked, pa.bool_()), pa.array(rest, pa.list_(pa.int64()))
+        yield pa.record_batch([batch.column("a"), batch.column("b"), *columns], ["a", "b", "common", "linked", "rest"])
 
 
 def _place() -> Column:
@@ -185,25 +202,26 @@ def groups(nodes: DataFrame, texts: DataFrame, shingle: int = SHINGLE, percent:
     members = settle(members.drop("crowd").join(weights, "node"))
     wanted = nodes.join(weights, "node").select("node", "place")
     texts = settle(texts.join(wanted, "place").groupBy("node").agg(F.any_value("text").alias("text")))
-    confirm = partial(_confirmed, texts=texts, shingle=shingle, percent=percent)
+    measure = partial(_measure, texts=texts, shingle=shingle, percent=percent)
 
-    partner = F.struct("weight", "node", "n_shingles")
-    best = settle(members.groupBy("bucket").agg(F.max(partner).alias("partner")))
-    first = _close(members.join(best, "bucket"), percent).groupBy("node").agg(F.max("partner").alias("partner"))
-    links = settle(confirm(first.select(F.col("partner.node").alias("a"), F.col("node").alias("b"))))
+    best = settle(members.groupBy("bucket").agg(F.max(F.struct("weight", "node", "n_shingles")).alias("partner")))
+    first = members.join(best, "bucket").where("node <> partner.node").groupBy("node").agg(F.max("partner").alias("partner"))
+    measured = settle(measure(first.select(F.col("partner.node").alias("a"), F.col("node").alias("b"))))
+    links = measured.where("linked").select("a", "b")
     roots = components(links)
-    members, parts = _rooted(members, roots), PARTNERS
+    members = _mixed(_rooted(_pivoted(members, measured, weights), roots), percent)
+    members, parts = settle(members.unionByName(_by_rest(members, measured))), PARTNERS
     while True:
-        mixed_up = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        members = settle(members.join(settle(mixed_up.select("bucket")), "bucket"))
+        members = settle(_mixed(members, percent))
         if members.isEmpty():
             return roots
         part = F.pmod(F.xxhash64("node", F.lit(parts)), F.lit(parts)).alias("part")
-        named = members.groupBy("bucket", part).agg(F.max(F.struct("weight", "node", "n_shingles", "root")).alias("partner"))
+        named = members.groupBy("bucket", part).agg(F.max(F.struct("weight", "node", "n_shingles", "root", "pivot", "common")).alias("partner"))
         named = settle(named.select("bucket", "partner"))
-        pairs = _close(members.join(named, "bucket").where("root <> partner.root"), percent)
+        pairs = members.join(named, "bucket").where(F.col("root") != F.col("partner.root")).where(_may_link(percent))
         a, b = F.col("node"), F.col("partner.node")
-        new = settle(confirm(pairs.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()))
+        pairs = pairs.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
+        new = settle(measure(pairs).where("linked").select("a", "b"))
         members = members.join(named.select("bucket", F.col("partner.node").alias("node")), ["bucket", "node"], "left_anti")
         if not new.isEmpty():
             links = settle(links.unionByName(new))
@@ -217,17 +235,52 @@ def _rooted(members: DataFrame, roots: DataFrame) -> DataFrame:
     return settle(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
 
 
-def _close(pairs: DataFrame, percent: int) -> DataFrame:
-    """Leave out a node itself and partners whose sets are too large or too small to be similar."""
+def _pivoted(members: DataFrame, measured: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each member with its pivot and how much of its set that has.
+
+    A node is its own pivot if its partner weighs less or has less than half of its set.
+    """
+    own = measured.where(F.isnotnull("rest")).join(weights.select(F.col("node").alias("a"), F.col("weight").alias("heavier")), "a")
+    known = members.join(settle(own.select(F.col("b").alias("node"), "a", "common", "heavier")), "node", "left")
+    led = F.coalesce(F.struct("heavier", "a") > F.struct("weight", "node"), F.lit(False))
+    pivot, common = F.when(led, F.col("a")).otherwise(F.col("node")), F.when(led, F.col("common")).otherwise(F.col("n_shingles"))
+    return known.select("bucket", "node", "n_shingles", "weight", pivot.alias("pivot"), common.alias("common"), F.lit(False).alias("by_rest"))
+
+
+def _by_rest(members: DataFrame, measured: DataFrame) -> DataFrame:
+    """The members again, in a bucket for each shingle that their pivot lacks."""
+    once = settle(members.drop("bucket", "by_rest").distinct())
+    rest = measured.select(F.col("b").alias("node"), F.explode("rest").alias("shingle"))
+    return once.where("node <> pivot").join(rest, "node").select(
+        F.xxhash64("pivot", "shingle").alias("bucket"), *once.columns, F.lit(True).alias("by_rest")
+    )
+
+
+def _mixed(members: DataFrame, percent: int) -> DataFrame:
+    """Members of buckets with more than one component, without those that can't be similar to any other there."""
+    spans = members.groupBy("bucket").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.min("n_shingles").alias("least"),
+        (F.min("pivot") == F.max("pivot")).alias("alike"),
+    )
+    spans = settle(spans.where("low < high").select("bucket", "least", "alike"))
+    enough = (100 + percent) * F.col("common") >= percent * (F.col("n_shingles") + F.col("least"))
+    return members.join(spans, "bucket").where(enough | ~F.col("alike") | F.col("by_rest")).drop("least", "alike")
+
+
+def _may_link(percent: int) -> Column:
+    """Whether a member and a partner can be similar, by the sizes of their sets and what they share with one pivot."""
     mine, other = F.col("n_shingles"), F.col("partner.n_shingles")
-    return pairs.where((F.col("node") != F.col("partner.node")) & (100 * F.least(mine, other) >= percent * F.greatest(mine, other)))
+    shared = F.least("common", "partner.common")
+    besides = F.when(F.col("by_rest"), F.least(mine - F.col("common"), other - F.col("partner.common"))).otherwise(0)
+    near = (F.col("pivot") != F.col("partner.pivot")) | ((100 + percent) * (shared + besides) >= percent * (mine + other))
+    return (F.col("node") != F.col("partner.node")) & (100 * F.least(mine, other) >= percent * F.greatest(mine, other)) & near
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar."""
+def _measure(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs (a, b) with what their whole sets have in common."""
     texts_of = lambda side: texts.select(F.col("node").alias(side), F.col("text").alias(f"{side}_text"))
     return pairs.join(texts_of("b"), "b").join(texts_of("a"), "a").mapInArrow(
-        partial(_linked, shingle=shingle, percent=percent), "a bigint, b bigint"
+        partial(_measured, shingle=shingle, percent=percent), "a bigint, b bigint, common bigint, linked boolean, rest array<bigint>"
     )
 
 
