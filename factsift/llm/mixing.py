@@ -88,19 +88,16 @@ def mixture(docs: DataFrame, quality: DataFrame | None = None, seed: int = 1) ->
 
 
 def draw(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The mixed corpus: a row of ``docs`` for each time the mix takes it, the last one cut to the words taken.
+    """The mixed corpus: a row of ``docs`` for each time the mix takes it, always with its whole text.
 
-    Rows that repeat a doc_id are drawn alike; a text shorter than the cut stays whole.
+    Where a source's target ends within a document, that is taken if at least half of it counts: whichever is nearer to
+    the target. Rows that repeat a doc_id are drawn alike.
     """
     taken = mix.where("taken > 0").groupBy("doc_id").agg(F.max("taken").alias("taken"), F.max("size").alias("size"))
-    copies = F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")) - 1)).alias("copy")
-    taken = taken.select("doc_id", "size", "taken", copies)
-    taken = taken.select("doc_id", "size", F.least("size", F.col("taken") - F.col("copy") * F.col("size")).alias("words"))
-    text, words = F.col("d.text"), F.col("t.words")
-    pattern = F.concat(F.lit(f"^(?:[{SPACES}]*+[^{SPACES}]++){{0,"), words.cast("string"), F.lit("}+"))
-    cut = F.when(words < F.col("t.size"), F.call_function("regexp_extract", text, pattern, F.lit(0))).otherwise(text)
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    taken = taken.where(times > 0).select("doc_id", F.explode(F.sequence(F.lit(1), times)).alias("copy"))
     rows = docs.alias("d").join(taken.alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")))
-    return rows.select(*[cut.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns])
+    return rows.select(*[F.col(f"d.`{c}`") for c in docs.columns])
 
 
 def label_weights(labels: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ RULES = [
     Rule("access", rb"AKIA[A-Z0-9]+", rb"AKIA[A-Z0-9]{16}", 20),
     Rule("hex", rb"[0-9a-f]+", rb"[0-9a-f]{24}", 24),
     Rule("key_header", rb"-----BEGIN [A-Z ]*PRIVATE KEY-----", rb"-----BEGIN [A-Z ]*PRIVATE KEY-----", 1),
-    Rule("web_token", rb"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+", rb"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]", 1),
+    # Only where a run begins, so that a long run is gone through once.
+    Rule("web_token", rb"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]+", rb"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]", 1),
 ]
 BASE = ["assign", "access", "hex"]
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
@@ -185,9 +186,15 @@ def suspicious(data: np.ndarray, ends: np.ndarray, automaton: Automaton, step: i
             yield int(cuts[k]), int(cuts[k + 1])
 
 
-def _characters(data: np.ndarray) -> int:
-    """Code points that begin in UTF-8 bytes."""
-    return int(np.count_nonzero((data & 0xC0) != 0x80))
+class _CodePoints:
+    """How many code points begin before a place in UTF-8 bytes, from a count every 4,096 bytes."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        self.starts = (data & 0xC0) != 0x80
+        self.blocks = np.append(0, np.cumsum(np.add.reduceat(self.starts, np.arange(0, len(data), 4096), dtype=np.int64))) if len(data) else [0]
+
+    def before(self, place: int) -> int:
+        return int(self.blocks[place >> 12]) + int(np.count_nonzero(self.starts[place >> 12 << 12 : place]))
 
 
 def _scan(batches: Iterator[pa.RecordBatch], rules: list[Rule], automaton: Automaton) -> Iterator[pa.RecordBatch]:
@@ -197,14 +204,15 @@ def _scan(batches: Iterator[pa.RecordBatch], rules: list[Rule], automaton: Autom
         data, ends = utf8(batch.column(1))
         data, ends = data[ends[0] : ends[-1]], ends - ends[0]
         spans: list[list[tuple[int, int, int]]] = [[] for _ in range(len(batch))]
+        points = _CodePoints(data)
         for start, end in suspicious(data, ends, automaton) if len(data) else ():
             row = int(np.searchsorted(ends, start, side="right")) - 1
-            before = _characters(data[ends[row] : start])
+            before = points.before(int(ends[row]))
             text = data[start:end].tobytes()
             for k, rule, pattern in patterns:
                 for found in pattern.finditer(text):
                     if len(found[rule.group]) >= rule.least:
-                        first = before + _characters(data[start : start + found.start()])
+                        first = points.before(start + found.start()) - before
                         spans[row].append((first, k, first + len(found[0])))
         rows = [[{"kind": rules[k].kind, "start": a, "end": b} for a, k, b in sorted(row)] for row in spans]
         yield pa.record_batch([batch.column(0), pa.array(rows, kind)], ["doc_id", "spans"])

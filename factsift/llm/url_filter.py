@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from factsift.session import read_table
+from factsift.session import read_table, settle
 
 HOST = r"(?s)^.*?://([^/?#]*)"
 PATH = r"(?s)^.*?://[^/?#]*([^?#]*)"
@@ -60,11 +60,13 @@ def filter_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     urls = parts.select("host", "path").distinct()
     tried = urls.select("host", "path", F.explode(F.array_distinct(expressions)).alias("rule")).where("rule is not null")
     tried = tried.withColumn("digest", F.sha2("rule", 256)).withColumn("short", F.substring("digest", 1, 8))
-    known = rules.select("verdict", F.sha2(F.concat("host", "path"), 256).alias("known"))
-    known = known.withColumn("short", F.substring("known", 1, 8))
-    fits = tried.join(known, "short").where("digest = known")
+    # The rules of one short prefix are a list, so the join knows prefixes only and whole digests are compared after it.
+    rule = F.struct(F.sha2(F.concat("host", "path"), 256).alias("digest"), "verdict")
+    known = rules.select(rule.alias("rule")).groupBy(F.substring("rule.digest", 1, 8).alias("short")).agg(F.collect_set("rule").alias("known"))
+    fits = tried.join(known, "short").withColumn("known", F.filter("known", lambda k: k["digest"] == F.col("digest")))
+    fits = fits.select("host", "path", "rule", F.explode("known.verdict").alias("verdict"))
     rank = F.struct(F.length("rule").alias("length"), (F.col("verdict") == "block").alias("blocks"), "rule", "verdict")
-    best = fits.groupBy("host", "path").agg(F.max(rank).alias("best"))
+    best = settle(fits.groupBy("host", "path").agg(F.max(rank).alias("best")))
     return parts.join(best, ["host", "path"], "left").select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict")
     )

@@ -48,18 +48,19 @@ def test_mixture_meets_its_targets(spark, odd_docs, no_docs, data_dir):
     assert mixing.mixture(no_docs).count() == 0
 
 
-def test_drawn_documents_have_the_words_taken(odd_docs):
+def test_documents_are_drawn_whole_and_as_often_as_taken(odd_docs):
     mix = mixing.mixture(odd_docs)
     drawn = mixing.draw(odd_docs, mix)
     assert drawn.columns == odd_docs.columns
-    words = {r.doc_id: r.n for r in drawn.groupBy("doc_id").agg(F.sum(mixing.word_count(F.col("text"))).alias("n")).collect()}
-    assert words == {r.doc_id: r.taken for r in mix.collect() if r.taken}
+    times = {r.doc_id: int(r.taken / r.size + 0.5) for r in mix.collect() if r.size}
+    texts = {r.doc_id: r.text for r in odd_docs.collect()}
+    assert sorted((r.doc_id, r.text) for r in drawn.collect()) == sorted((d, texts[d]) for d, n in times.items() for _ in range(n))
 
 
-def test_a_cut_keeps_shorter_texts_of_the_same_id(spark):
-    docs = spark.createDataFrame([(1, "a b c d e f"), (1, "x y"), (2, "left out")], "doc_id long, text string")
-    mix = spark.createDataFrame([(1, 6, 4), (1, 2, 2), (2, 2, 0)], "doc_id long, size long, taken long")
-    assert sorted(r.text for r in mixing.draw(docs, mix).collect()) == ["a b c d", "x y"]
+def test_the_last_document_is_taken_whole_or_not_at_all(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (1, "x y"), (2, "left out"), (3, "too far off")], "doc_id long, text string")
+    mix = spark.createDataFrame([(1, 6, 4), (1, 2, 2), (2, 2, 0), (3, 3, 1)], "doc_id long, size long, taken long")
+    assert sorted(r.text for r in mixing.draw(docs, mix).collect()) == ["a b c d e f", "x y"]
 
 
 def test_better_documents_come_first_more_often(spark):
@@ -113,6 +114,11 @@ def test_shares_of_many_small_queues():
     assert places == list(range(shares.total))
 
 
+def test_very_long_white_space_is_packed(spark):
+    docs = spark.createDataFrame([(1, "a" + " " * 1_500_000 + "b", "x"), (2, "short", "y")], "doc_id long, text string, source string")
+    check_packed(docs, 1024, 4)
+
+
 def test_checksums(spark, data_dir):
     docs = read_table(spark, f"{data_dir}/sf0.001", "documents")
     sums = {(r.doc_id, r.start): r.ids_crc32 for r in packing.packed_documents(spark, f"{data_dir}/sf0.001").collect()}
