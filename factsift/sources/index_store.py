@@ -34,10 +34,11 @@ def _write_postings(spark: SparkSession, postings: DataFrame, stats: DataFrame,
     """
     stats.coalesce(1).write.parquet(f"{folder}/field_stats")
     in_order = ["field", "term", F.desc("level"), "doc_id"]
-    levelled = with_levels(postings, spark.read.schema(FIELD_STATS_SCHEMA).parquet(f"{folder}/field_stats"))
+    stats = spark.read.schema(FIELD_STATS_SCHEMA).parquet(f"{folder}/field_stats")
+    levelled = with_levels(postings, stats).drop("weight")
     levelled.repartitionByRange(*in_order).sortWithinPartitions(*in_order).write.parquet(f"{folder}/postings")
-    written = spark.read.schema(f"{RANKED_SCHEMA}, weight double").parquet(f"{folder}/postings")
-    score_bounds(written).sortWithinPartitions("field", "term").write.parquet(f"{folder}/bounds")
+    written = spark.read.schema(RANKED_SCHEMA).parquet(f"{folder}/postings")
+    score_bounds(with_levels(written, stats)).sortWithinPartitions("field", "term").write.parquet(f"{folder}/bounds")
     bounds = spark.read.schema(BOUNDS_SCHEMA).parquet(f"{folder}/bounds")
     terms = bounds.groupBy("field", "term").agg(F.sum("n").alias("df"))
     terms.sortWithinPartitions("field", "term").write.parquet(f"{folder}/terms")
