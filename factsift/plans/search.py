@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from factsift.operators import matchers as mt, requests as req, search as se, spelling
+from factsift.operators import matchers as mt, query_batch, requests as req, search as se, spelling
 from factsift.plans.common import country_index, folder, parsed_requests, table, write_quarantine
 from factsift.plans.indexing import document_index_root, records_index_root
 from factsift.sources import index_store, tables
@@ -123,6 +123,13 @@ def request_answering(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answer_requests(spark, country_index(spark, tables_dir), tables_dir, "request_answering")
 
 
+def forgiving_request_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request the 150 best countries, also for misspelt words, first those with its words side by side."""
+    clauses = query_batch.forgiving_clauses(_requests(spark, tables_dir))
+    found = query_batch.answer_queries(country_index(spark, tables_dir), clauses)
+    return found.withColumnRenamed("query_id", "request_id")
+
+
 def capitals_for(spark: SparkSession, tables_dir: str, text: str) -> DataFrame:
     """Capitals of the countries whose records best match ``text``."""
     one = spark.createDataFrame([(0, text, "capital")], "request_id bigint, text string, return_field string")
