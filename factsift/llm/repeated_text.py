@@ -21,11 +21,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from factsift.llm.common import text_blocks, utf8
 from factsift.session import read_table, settle
@@ -36,8 +37,9 @@ BUCKET = 8 << 20  # bytes of text whose runs one task compares
 CROWD = 5000  # texts with one key, beyond which its strings are spread
 PART = 1 << 20  # bytes of runs in one suffix array, more if they share a key
 
-#: A run of strings with one key: its key, a hash of its text, its document, the first string's place, and how many there are.
-RUN = np.dtype([("key", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("count", "<i4")])
+#: A run of strings with one key: its key, a hash of its text, its document, a checksum of the
+#: document's text, the first string's place, and how many there are.
+RUN = np.dtype([("key", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("sum", "<u4"), ("start", "<i4"), ("count", "<i4")])
 ODD = 0x9E3779B97F4A7C15
 
 
@@ -60,10 +62,10 @@ def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:-1])]), inverse
 
 
-def runs(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, starts: np.ndarray, least: int = LEAST, seed: int = SEED, longest: int = 4096) -> np.ndarray:
+def runs(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, checksums: np.ndarray, starts: np.ndarray, least: int = LEAST, seed: int = SEED, longest: int = 4096) -> np.ndarray:
     """The runs of all strings of ``least`` bytes in each piece of ``data``.
 
-    ``starts`` says where the pieces begin in their documents.
+    ``docs`` and ``checksums`` name the document of each piece, and ``starts`` says where in it the piece begins.
     """
     if len(data) < least:
         return np.zeros(0, RUN)
@@ -89,7 +91,7 @@ def runs(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, starts: np.nda
     out = np.empty(len(first), RUN)
     out["key"] = key[first]
     out["text"] = _mixed((sums[end] - sums[first]) * inverse[first]) + count.astype(np.uint64)
-    out["doc"] = docs[piece[first]]
+    out["doc"], out["sum"] = docs[piece[first]], checksums[piece[first]]
     out["start"] = first - offsets[piece[first]] + starts[piece[first]]
     out["count"] = count
     return out
@@ -105,6 +107,21 @@ def _copies(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, doc > np.repeat(least, np.diff(np.append(group, len(found))))
 
 
+def _bucket(doc: np.ndarray | Column, buckets: int) -> np.ndarray | Column:
+    """The bucket of a doc_id, the same for arrays and columns; ids with a common step spread evenly, too."""
+    prime = (1 << 31) - 1
+    return (doc % prime + prime) % prime * 1103515245 % (prime - 18) % buckets
+
+
+def _row(doc: np.ndarray, checksum: np.ndarray) -> np.ndarray:
+    """Tells texts apart, also those that share a doc_id."""
+    return _mixed(_mixed(doc.view(np.uint64)) + checksum)
+
+
+def _checksums(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return np.fromiter((zlib.crc32(data[a:b]) for a, b in zip(ends[:-1], ends[1:])), np.uint32, len(ends) - 1)
+
+
 def _packed(found: np.ndarray) -> bytes:
     """Runs as compressed planes of bytes."""
     return zstandard.compress(np.ascontiguousarray(found.view(np.uint8).reshape(-1, RUN.itemsize).T).tobytes(), 1)
@@ -133,18 +150,19 @@ def _known(found: np.ndarray) -> np.ndarray:
 def _cut(batches: Iterator[pa.RecordBatch], buckets: int, least: int) -> Iterator[pa.RecordBatch]:
     """The runs of each batch, dealt by key; those repeated within the batch are settled here and dealt by document."""
     for batch in batches:
-        docs = batch.column(0).to_numpy()
+        docs, checksums = batch.column(0).to_numpy(), _checksums(*utf8(batch.column(1)))
         parts = [
-            runs(data, offsets, docs[rows], starts, least)
+            runs(data, offsets, docs[rows], checksums[rows], starts, least)
             for rows, starts, data, offsets in text_blocks(batch.column(1), least - 1)
         ]
         found = np.concatenate([np.zeros(0, RUN), *parts])
-        found["key"] = (found["key"] >> np.uint64(24)) + np.uint64(1)
+        # 100 TB have some 6e12 runs, so of 10,000 keys one is another's by chance.
+        found["key"] = (found["key"] >> np.uint64(8)) + np.uint64(1)
         found["text"] >>= np.uint64(16)
         order, repeated = _copies(found)
         copies = np.empty(len(found), bool)
         copies[order] = repeated
-        place = np.where(copies, found["doc"] % buckets, (found["key"] % np.uint64(buckets)).astype(np.int64))
+        place = np.where(copies, _bucket(found["doc"], buckets), (found["key"] % np.uint64(buckets)).astype(np.int64))
         found[copies] = _known(found[copies])
         yield from _dealt(found, place, buckets).to_batches()
 
@@ -166,12 +184,13 @@ def _compare(rows: pa.Table, buckets: int, crowd: int) -> pa.Table:
         found["text"] = texts > crowd  # from here on only this matters
         found = found[texts > 1]
     found = np.concatenate([known, found])
-    return _dealt(found, found["doc"] % buckets, buckets)
+    return _dealt(found, _bucket(found["doc"], buckets), buckets)
 
 
 def _texts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What names each row, the bytes of all, and where each begins."""
     data, ends = utf8(rows["text"].combine_chunks())
-    return rows["doc_id"].to_numpy(), data, ends
+    return _row(rows["doc_id"].to_numpy(), _checksums(data, ends)), data, ends
 
 
 def _spread(found: np.ndarray, extra: int) -> np.ndarray:
@@ -205,11 +224,11 @@ def _fetch(docs: pa.Table, rows: pa.Table, buckets: int, least: int) -> pa.Table
     order = np.argsort(ids, kind="stable")
     out = []
     if len(found) and len(ids):
-        at = ends[order[np.searchsorted(ids[order], found["doc"])]] + found["start"]
+        at = ends[order[np.searchsorted(ids[order], _row(found["doc"], found["sum"]))]] + found["start"]
         crowded = found["text"] > 0
         if crowded.any():
             strings, places, copies = _single_strings(found[crowded], at[crowded], data, least)
-            out.append((int(ids[0]) % buckets, _packed(_known(strings[copies])), zstandard.compress(b"")))
+            out.append((int(_bucket(docs["doc_id"][0].as_py(), buckets)), _packed(_known(strings[copies])), zstandard.compress(b"")))
             found, at = np.concatenate([found[~crowded], strings[~copies]]), np.concatenate([at[~crowded], places[~copies]])
         bucket = (found["key"] % np.uint64(buckets)).astype(np.int64)
         for b in np.unique(bucket):
@@ -284,7 +303,7 @@ def _match(rows: pa.Table, buckets: int, least: int) -> pa.Table:
     found = _unpacked(rows["runs"])
     known, found = found[found["key"] == 0], found[found["key"] > 0]
     if not len(found):
-        return _dealt(known, known["doc"] % buckets, buckets)
+        return _dealt(known, _bucket(known["doc"], buckets), buckets)
     data = np.frombuffer(b"".join(zstandard.decompress(x.as_buffer()) for x in rows["bytes"]), np.uint8)
     ends = np.cumsum(found["count"].astype(np.int64) + least - 1)
     order = np.argsort(found["key"], kind="stable")
@@ -306,19 +325,22 @@ def _match(rows: pa.Table, buckets: int, least: int) -> pa.Table:
         edge = np.diff(np.concatenate([[0], starts, [0]]).astype(np.int8)) if len(starts) else np.zeros(0)
         first, last = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
         repeated = np.zeros(len(first), RUN)
-        repeated["doc"], repeated["start"], repeated["count"] = own["doc"][run[first]], place[first], last - first
+        repeated["doc"], repeated["sum"] = own["doc"][run[first]], own["sum"][run[first]]
+        repeated["start"], repeated["count"] = place[first], last - first
         out.append(repeated)
     repeated = np.concatenate(out)
-    return _dealt(repeated, repeated["doc"] % buckets, buckets)
+    return _dealt(repeated, _bucket(repeated["doc"], buckets), buckets)
 
 
 def _remove(docs: pa.Table, rows: pa.Table, least: int) -> pa.Table:
     """Each document without the bytes that its repeated runs cover."""
     found = _unpacked(rows["runs"])
     found = found[found["key"] == 0]
-    found = found[np.argsort(found["doc"], kind="stable")]
+    owner = _row(found["doc"], found["sum"])
+    order = np.argsort(owner, kind="stable")
+    found, owner = found[order], owner[order]
     ids, data, ends = _texts(docs)
-    first, last = (np.searchsorted(found["doc"], ids, side) for side in ("left", "right"))
+    first, last = (np.searchsorted(owner, ids, side) for side in ("left", "right"))
     removed, spans, kept = [], [], []
     for row in range(len(ids)):
         text = data[ends[row] : ends[row + 1]]
@@ -342,14 +364,14 @@ def remove_repeats(docs: DataFrame, least: int = LEAST, crowd: int = CROWD) -> D
     ``docs`` needs doc_id (whole numbers) and text; other columns are ignored. A byte goes if a string
     of ``least`` bytes that covers it also starts in a document with a smaller doc_id.
     A null text counts as empty. A document without doc_id is compared with none and stays
-    whole. Rows that repeat a doc_id and its text are one document and get the same result.
+    whole. Rows that share a doc_id aren't compared with each other; each keeps its own result.
     ``crowd`` sets from how many texts with one key on their strings are spread; it doesn't change the result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     named, unnamed = docs.where("doc_id is not null"), docs.where("doc_id is null")
     total = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = total // BUCKET + 1
-    dealt = F.pmod("doc_id", F.lit(buckets)).alias("bucket")
+    dealt = _bucket(F.col("doc_id"), buckets).alias("bucket")
     schema = "bucket bigint, runs binary"
     cut = named.mapInArrow(partial(_cut, buckets=buckets, least=least), schema)
     found = settle(cut.groupBy("bucket").applyInArrow(lambda rows: _compare(rows, buckets, crowd), schema))

@@ -150,6 +150,18 @@ def test_repeated_passages_match_brute_force(spark, odd_docs, no_docs, data_dir,
     assert repeated_text.remove_repeats(with_bad_rows(spark, odd_docs)).count() == odd_docs.count() + 2
 
 
+def test_repeated_passages_of_texts_that_share_a_doc_id(spark, monkeypatch):
+    """Invented texts, two under most ids: each loses what smaller ids have, and nothing else."""
+    monkeypatch.setattr(repeated_text, "BUCKET", 500)
+    parts = [hashlib.sha512(bytes([k])).hexdigest() for k in range(6)]
+    rows = [(-64, parts[0]), (0, parts[0] + parts[1]), (0, parts[2] + parts[0]), (64, parts[1] + parts[3] + parts[2]), (64, parts[3]), (128, parts[4])]
+    left = [parts[0], parts[1], parts[2], parts[3], parts[3], parts[4]]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for crowd in (1, 5000):
+        found = repeated_text.remove_repeats(docs, crowd=crowd).collect()
+        assert sorted((r.doc_id, bytes(r.kept).decode()) for r in found) == sorted((d, kept) for (d, _), kept in zip(rows, left))
+
+
 def test_exact_duplicates_job(spark, data_dir):
     found = exact_dedup.exact_duplicates(spark, f"{data_dir}/sf0.001").collect()
     texts = {d: SPACE.sub(" ", t) for d, t in rows_of(read_table(spark, f"{data_dir}/sf0.001", "documents")).items()}
