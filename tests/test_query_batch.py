@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factsift.operators import matchers as mt, query_batch as qb
+from factsift.session import settle, sized
 from factsift.sources import index_store
 
 WORDS = ["island", "inland", "land", "lane", "an", "a", "euro", "europe", "rupee", "paris", "pariz", "berlin", "λογοσ", "x.y", "2.5"]
@@ -110,3 +111,26 @@ def test_forgiving_search(spark, index):
     assert found[1] == ids(mt.match_field(spark, index, "content", "euro paris pariz"))
     assert found[2] == ids(mt.match_field(spark, index, "content", "berlin"))
     assert 3 not in found
+
+
+def test_keys_of_all_terms_are_not_sent_to_every_task(spark):
+    terms = spark.createDataFrame([("content", "rupee", 1), ("content", "rupees", 2)], "field string, term string, df bigint")
+    clauses = spark.createDataFrame(
+        [(b"1", "fuzzy", "content", "rupeX", 1, None, None, True, True), (b"2", "prefix", "content", "rupee", 0, None, None, True, True)],
+        "clause binary, form string, field string, text string, edits int, low string, high string, with_low boolean, with_high boolean",
+    )
+    for find, form, want in [
+        (qb.fuzzy_terms, "fuzzy", {"rupee"}), (qb.pattern_terms, "prefix", {"rupee", "rupees"}),
+    ]:
+        found = find(terms, clauses.where(F.col("form") == form))
+        assert {r.term for r in found.collect()} == want
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert "SortMergeJoin" in plan
+
+
+def test_many_equal_rows_are_not_sent_to_every_task(spark):
+    many, few = settle(spark.range(3000).select(F.lit(7).alias("key"))), settle(spark.range(1).select(F.lit(7).alias("key")))
+    for most, join in [(2999, "SortMergeJoin"), (3000, "BroadcastHashJoin")]:
+        found = few.join(sized(many, most), "key")
+        assert found.count() == 3000
+        assert join in found._jdf.queryExecution().sparkPlan().toString()
