@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from factsift.functions.tokens import bm25_term, idf, rounded, tokens
 from factsift.operators.index_tables import Index
 from factsift.operators.indexing import DOCUMENT_POSTINGS_SQL
-from factsift.session import settle
+from factsift.session import settle, sized
 
 DEFAULT_FIELD = "content"
 TOP_K = 150
@@ -174,7 +174,7 @@ def best_documents(index: Index, keyed: DataFrame, k: int = TOP_K, field: str =
 def top_k(index: Index, requests: DataFrame, k: int = TOP_K, field: str = DEFAULT_FIELD) -> DataFrame:
     """Per request: the k best documents with score and rank 1..k."""
     keyed = keyed_requests(requests)
-    return keyed.select("request_id", "qkey").join(best_documents(index, keyed, k, field), "qkey").select(
+    return keyed.select("request_id", "qkey").join(sized(best_documents(index, keyed, k, field)), "qkey").select(
         "request_id", "doc_id", "score", "rank"
     )
 
@@ -182,7 +182,7 @@ def top_k(index: Index, requests: DataFrame, k: int = TOP_K, field: str = DEFAUL
 def _matches_per_request(keyed: DataFrame, matches: DataFrame) -> DataFrame:
     """Per keyed request: n_matches, its query's rows in ``matches``, 0 included."""
     per_key = settle(matches.groupBy("qkey").agg(F.count(F.lit(1)).alias("n")))
-    return keyed.select("request_id", "qkey").join(per_key, "qkey", "left").select(
+    return keyed.select("request_id", "qkey").join(sized(per_key), "qkey", "left").select(
         "request_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_matches")
     )
 
@@ -207,8 +207,8 @@ def stored_answers(index: Index, keyed: DataFrame, best: DataFrame) -> DataFrame
     """
     groups = keyed.select("qkey", "return_field").distinct()
     docs = index.search_docs.select("doc_id", F.col("field").alias("return_field"), F.col("value").alias("answer"))
-    found = settle(groups.join(best, "qkey").join(docs, ["doc_id", "return_field"], "left"))
-    return keyed.select("request_id", "qkey", "return_field").join(found, ["qkey", "return_field"]).select(
+    found = settle(groups.join(sized(best), "qkey").join(sized(docs), ["doc_id", "return_field"], "left"))
+    return keyed.select("request_id", "qkey", "return_field").join(sized(found), ["qkey", "return_field"]).select(
         "request_id", "rank", "doc_id", "score", "answer"
     )
 

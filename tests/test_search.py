@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from factsift.functions.tokens import idf_value
 from factsift.operators import matchers as mt, search as se
+from factsift.session import settle
 from factsift.sources import index_store
 
 CONTENT = {1: "paris euro", 2: "euro euro berlin germany", 3: "paris texas dollar"}
@@ -182,3 +183,13 @@ def test_a_frequent_term_reads_few_postings(spark, prose_index):
     terms = se.query_terms(se.keyed_requests(requests(spark, [(1, "often", "content")])))
     assert se.term_matches(prose_index, terms).count() == 3000
     assert 150 <= se.term_matches(prose_index, terms, k=150).count() < 600
+
+
+def test_many_hits_of_one_query_are_not_sent_to_every_task(spark, prose_index):
+    keyed = se.keyed_requests(spark.createDataFrame([(1, "often", "content")], "request_id long, text string, return_field string"))
+    best = spark.range(100_001).select(
+        F.unhex(F.sha2(F.lit("often"), 256)).alias("qkey"), F.col("id").alias("doc_id"), F.lit(1.0).alias("score"), F.lit(1).alias("rank")
+    )
+    answers = se.stored_answers(prose_index, keyed, settle(best))
+    assert answers.count() == 100_001
+    assert "BroadcastHashJoin" not in answers._jdf.queryExecution().sparkPlan().toString()
