@@ -7,7 +7,9 @@ that makes up a tenth of the log therefore costs one query, not thousands.
 
 Query terms are joined to postings on (field, term); Spark picks a broadcast
 join when the query side measures small at run time (adaptive execution) and
-a shuffle join otherwise, with skewed partitions split. The top-k cut uses a
+a shuffle join otherwise, with skewed partitions split. For a broadcast, postings are first
+dealt by document into parts of similar work: those of common terms lie side by side and
+match in many queries, and a document's score then needs no further shuffle. The top-k cut uses a
 per-key window whose limit is applied before the shuffle as well as after
 it, so a query that matches most documents still sends at most k rows per
 task. Postings of frequent terms are kept in blocks of similar weight, and blocks
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from factsift.functions.tokens import bm25_term, idf, rounded, tokens
 from factsift.operators.index_tables import Index
 from factsift.operators.indexing import DOCUMENT_POSTINGS_SQL
-from factsift.session import settle, sized
+from factsift.session import join_hint, settle, sized
 
 DEFAULT_FIELD = "content"
 TOP_K = 150
@@ -33,6 +35,9 @@ TOP_K = 150
 # which lie in term order, so a small batch reads only its terms' part of the index.
 NAMED_TERMS = 1000
 
+# Matches of a query term and a posting that one task scores.
+MATCHES = 4_000_000
+
 
 def keyed_requests(requests: DataFrame, id_col: str = "request_id", text_col: str = "text") -> DataFrame:
     """Add ``toks`` (query tokens) and ``qkey``, the 32-byte SHA-256 of the sorted
@@ -72,13 +77,15 @@ def _weighted_terms(index: Index, qterms: DataFrame, field: str) -> DataFrame:
     n_docs, avgdl = field_statistics(index, field)
     terms = index.terms.where(F.col("field") == field).select("term", "df")
     return qterms.join(terms, "term").select(
-        "qkey", "term", "qtf", idf(F.col("df"), n_docs).alias("idf"), avgdl.alias("avgdl")
+        "qkey", "term", "qtf", idf(F.col("df"), n_docs).alias("idf"), avgdl.alias("avgdl"), "df"
     )
 
 
 def _lowest_levels(index: Index, weighted: DataFrame, field: str, k: int) -> DataFrame:
     """``weighted`` with ``from_level``: postings of lower levels can't be among the k best of their query.
 
+    ``df`` becomes the number of postings that are left.
+
     At least k documents score the ``bar`` or more: as many postings of a single term do by
     themselves. A posting counts if it reaches the bar together with the most that all other
     terms of the query can add. A document that reaches the bar keeps all its postings this
@@ -98,7 +105,8 @@ def _lowest_levels(index: Index, weighted: DataFrame, field: str, k: int) -> Dat
     })
     # Scores are compared at 6 decimals, so one just below the bar may still tie with it.
     reach = F.col("high") + F.col("total") - F.col("peak") + F.lit(2e-6)
-    return levels.where(F.isnull("bar") | (reach >= F.col("bar"))).groupBy(weighted.columns).agg(F.min("level").alias("from_level"))
+    kept = levels.where(F.isnull("bar") | (reach >= F.col("bar"))).groupBy(weighted.drop("df").columns)
+    return kept.agg(F.sum("n").alias("df"), F.min("level").alias("from_level"))
 
 
 def term_matches(index: Index, qterms: DataFrame, field: str = DEFAULT_FIELD, k: int | None = None) -> DataFrame:
@@ -109,7 +117,9 @@ def term_matches(index: Index, qterms: DataFrame, field: str = DEFAULT_FIELD, k:
     terms are broadcast and the postings read in place. A large query batch
     is joined with a shuffle, where adaptive execution splits skewed terms.
     """
-    weighted = _weighted_terms(index, qterms, field)
+    qterms = settle(qterms)
+    how = join_hint(qterms)
+    weighted = _weighted_terms(index, qterms.hint(how), field).hint(how)
     pruned = k is not None and index.bounds is not None
     if pruned:
         weighted, postings = _lowest_levels(index, weighted, field, k), index.ranked.where(F.col("field") == field).drop("field")
@@ -121,7 +131,12 @@ def term_matches(index: Index, qterms: DataFrame, field: str = DEFAULT_FIELD, k:
         levels = sorted({r.level for r in named})
         wanted = [F.col("term").isin([r.term for r in named if r.level == level]) & (F.col("level") >= level if pruned else F.lit(True)) for level in levels]
         postings = postings.where(reduce(or_, wanted, F.lit(False)))
-    found = weighted.join(postings, "term")
+    elif how == "broadcast":
+        postings = postings.join(F.broadcast(weighted.select("term").distinct()), "term", "left_semi")
+    if how == "broadcast":
+        matches = weighted.agg(F.sum("df")).first()[0] or 0
+        postings = postings.repartition(matches // MATCHES + 1, "doc_id")
+    found = postings.join(weighted.drop("df").hint(how), "term")
     return (found.where("level >= from_level").drop("level") if pruned else found).drop("from_level")
 
 

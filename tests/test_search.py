@@ -193,3 +193,12 @@ def test_many_hits_of_one_query_are_not_sent_to_every_task(spark, prose_index):
     answers = se.stored_answers(prose_index, keyed, settle(best))
     assert answers.count() == 100_001
     assert "BroadcastHashJoin" not in answers._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_postings_of_a_common_term_are_dealt_by_document(spark, prose_index, monkeypatch):
+    monkeypatch.setattr(se, "MATCHES", 1000)
+    terms = se.query_terms(se.keyed_requests(requests(spark, [(1, "often", "content")])))
+    scores = se.score_queries(prose_index, terms)
+    assert scores.count() == 3000
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert ", 4), REPARTITION_BY_NUM" in plan and "hashpartitioning(qkey" not in plan
