@@ -1,16 +1,21 @@
 """Building an inverted index out of country records or any text table.
 
 Documents become long-form ``(doc_id, field, value)`` rows. Each value is
-tokenised and inverted inside its own row, in the JVM: its sorted tokens with
+tokenised and inverted where it is read: its sorted tokens with
 their positions are cut into one run per term. Postings therefore need no
 aggregation, whatever the size of a document or the frequency of a term.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from factsift.functions.tokens import bm25_term, tokens
+from factsift.operators.index_tables import POSTINGS_SCHEMA
 
 # Stored fields of a country document, in order.
 SEARCH_FIELDS = [
@@ -20,6 +25,9 @@ SEARCH_FIELDS = [
 # Blocks that a term's postings fall into by weight, at most.
 LEVELS = 64
 
+# Documents that are inverted together.
+DOCUMENTS = 1000
+
 # Fields whose values are numbers.
 NUMBER_FIELDS = ["population", "area", "gdp"]
 
@@ -81,53 +89,40 @@ def tokenize(search_docs: DataFrame) -> DataFrame:
     ).select("doc_id", "field", F.col("pos").cast("int").alias("pos"), "term")
 
 
+def _inverted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The postings of each batch of doc_id, field and tokens."""
+    for batch in batches:
+        for part in (batch.slice(at, DOCUMENTS) for at in range(0, batch.num_rows, DOCUMENTS)):
+            sizes = part.column(2).value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            words = part.column(2).flatten().dictionary_encode()
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            key = owner * max(len(words.dictionary), 1) + words.indices.to_numpy()
+            order = np.argsort(key, kind="stable")  # positions stay in order
+            ordered = key[order]
+            first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(key)])
+            ends = np.append(first, len(key)).astype(np.int32)
+            position = (np.arange(len(key)) - (np.cumsum(sizes) - sizes)[owner]).astype(np.int32)
+            rows = owner[order[first]]
+            yield pa.record_batch(
+                [
+                    part.column(1).take(pa.array(rows)), words.dictionary.take(words.indices.take(pa.array(order[first]))),
+                    part.column(0).take(pa.array(rows)), pa.array(np.diff(ends)), pa.array(sizes[rows].astype(np.int32)),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(position[order])),
+                ],
+                ["field", "term", "doc_id", "tf", "dl", "positions"],
+            )
+
+
 def build_postings(search_docs: DataFrame) -> DataFrame:
     """Invert documents into postings: tf, field length and sorted positions.
 
-    All tokens of a (document, field) value are in one row, so the value is
-    inverted inside that row: (term, position) pairs are sorted, cut where
-    the term changes, and each run becomes one posting. No aggregation or
+    All tokens of a (document, field) value are in one row, so a batch of rows is
+    inverted by itself: its tokens are sorted by document and term, and each run of
+    equal ones becomes one posting. No aggregation or
     shuffle is needed, whatever the size of a document or the frequency of
     a term; the output is partitioned like the input.
     """
-    # No filter on the token count here: Catalyst would push it below the
-    # projection and tokenise every value twice. Empty values yield no runs.
-    toks = search_docs.select("doc_id", "field", tokens(F.col("value")).alias("toks"))
-    pairs = F.sort_array(F.transform("toks", lambda t, i: F.struct(t.alias("t"), i.alias("p"))))
-    sorted_pairs = toks.select("doc_id", "field", F.size("toks").cast("int").alias("dl"), pairs.alias("pairs"))
-    srt = F.col("pairs")
-    starts = F.when(
-        F.col("dl") > 0,
-        F.filter(
-            F.sequence(F.lit(0), F.col("dl") - 1),
-            lambda i: (i == 0) | (F.get(srt, i)["t"] != F.get(srt, i - 1)["t"]),
-        ),
-    ).otherwise(F.array().cast("array<int>"))
-    # Each column is computed in its own projection and only referenced by
-    # the lambdas below, so every array is built once per row.
-    with_starts = sorted_pairs.select("doc_id", "field", "dl", "pairs", starts.alias("starts"))
-    runs = F.transform(
-        F.col("starts"),
-        lambda s, k: F.struct(
-            F.get(srt, s)["t"].alias("term"),
-            (F.coalesce(F.get(F.col("starts"), k + 1), F.col("dl")) - s).alias("tf"),
-            s.alias("start"),
-        ),
-    )
-    with_runs = with_starts.select("doc_id", "field", "dl", "pairs", runs.alias("runs"))
-    postings = F.transform(
-        F.col("runs"),
-        lambda r: F.struct(
-            r["term"].alias("term"),
-            r["tf"].cast("int").alias("tf"),
-            F.transform(F.slice(srt, r["start"] + 1, r["tf"]), lambda x: x["p"]).alias("positions"),
-        ),
-    )
-    exploded = with_runs.select("doc_id", "field", "dl", F.explode(postings).alias("q"))
-    return exploded.select(
-        "field", F.col("q.term").alias("term"), "doc_id", F.col("q.tf").alias("tf"), "dl",
-        F.col("q.positions").alias("positions"),
-    )
+    return search_docs.select("doc_id", "field", tokens(F.col("value")).alias("tokens")).mapInArrow(_inverted, POSTINGS_SCHEMA)
 
 
 def with_levels(postings: DataFrame, stats: DataFrame) -> DataFrame:

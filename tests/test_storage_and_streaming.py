@@ -145,3 +145,17 @@ def test_streaming_refresh_restarts_without_loss(spark, data_dir, work, folded):
     terms, stats = ix.index_statistics(want)
     assert rows(index.terms) == rows(terms)
     assert rows(index.field_stats) == rows(stats)
+
+
+def test_postings_of_many_documents_lie_in_order(spark, work):
+    docs = spark.range(1100).select(
+        F.col("id").alias("doc_id"), F.explode(F.array(F.lit("content"), F.lit("name"))).alias("field"),
+        F.when(F.col("id") % 2 == 0, "b a b").alias("value"),
+    )
+    index_store.build_index(spark, docs.repartition(1), work)
+    found = [tuple(r) for r in index_store.read_index(spark, work).postings.coalesce(1).collect()]
+    assert sorted(found) == sorted(
+        (field, term, i, len(places), 3, places)
+        for i in range(0, 1100, 2) for field in ("content", "name") for term, places in (("a", [1]), ("b", [0, 2]))
+    )
+    assert [r[:2] for r in found] == sorted(r[:2] for r in found)
