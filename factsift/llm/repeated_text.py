@@ -1,8 +1,8 @@
 """Removing repeated passages: every string of 50 bytes stays only where it occurs first.
 
-A suffix array puts equal strings next to each other. Going from a suffix to the
-previous and the next one that belongs to a smaller document gives its longest
-earlier match, and all bytes of matches of 50 bytes or more are removed.
+A suffix array puts equal strings next to each other. Suffixes that agree in their first
+50 bytes are repeated in all documents but the smallest among them, and all bytes of
+these strings are removed.
 
 One array over a whole corpus doesn't fit anywhere, so texts are first cut where
 equal strings are cut alike. Every 50-byte string has a key, the smallest hash of
@@ -13,18 +13,20 @@ that share their key, but not their text, with others need a suffix array:
 they are the ones where repeated passages begin and end.
 
 A passage that very many documents share ends differently in each of them, so its
-key has very many texts. Such runs are taken apart into single strings, which
-are spread by their own hashes after every task has combined its equal ones.
+key has very many texts, and the more documents there are, the more keys are like that. Such
+runs are taken apart into single strings. These are spread and compared by their hashes, as whole
+runs are, so their bytes stay where they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -35,7 +37,8 @@ LEAST = 50
 SEED = 20  # bytes that a key is the hash of
 BUCKET = 8 << 20  # bytes of text whose runs one task compares
 CROWD = 5000  # texts with one key, beyond which its strings are spread
-PART = 1 << 20  # bytes of runs in one suffix array, more if they share a key
+PART = 1 << 18  # bytes of runs in one suffix array, more if they share a key
+BLOCK = 1 << 18  # bytes of text that are cut into runs at once
 
 #: A run of strings with one key: its key, a hash of its text, its document, a checksum of the
 #: document's text, the first string's place, and how many there are.
@@ -56,10 +59,16 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(base), np.multiply.accumulate(inverse)
 
 
+#: The powers for a block of text are kept, as every block needs them.
+_block_powers = lru_cache(1)(_powers)
+
+
 def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Running sums that hash any stretch of ``data``: ``(sums[b] - sums[a]) * inverse[a]``."""
-    power, inverse = _powers(len(data) + 1)
-    return np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:-1])]), inverse
+    power, inverse = _block_powers(2 * BLOCK) if len(data) < 2 * BLOCK else _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=sums[1:])
+    return sums, inverse[: len(data) + 1]
 
 
 def runs(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, checksums: np.ndarray, starts: np.ndarray, least: int = LEAST, seed: int = SEED, longest: int = 4096) -> np.ndarray:
@@ -98,13 +107,18 @@ def runs(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, checksums: np.
 
 
 def _copies(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of ``found`` by key and text, and which runs in this order an earlier document has too."""
-    key, text = np.ascontiguousarray(found["key"]), np.ascontiguousarray(found["text"])
-    order = np.lexsort((text, key))
-    key, text, doc = key[order], text[order], found["doc"][order]
-    group = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (text[1:] != text[:-1])]))[: len(found)]
-    least = np.minimum.reduceat(doc, group) if len(found) else doc
-    return order, doc > np.repeat(least, np.diff(np.append(group, len(found))))
+    """The runs that share their key with others, in the order of key and text, and which of these an earlier document has too."""
+    order = np.argsort(found["key"])
+    key = found["key"][order]
+    same = np.concatenate([[False], key[1:] == key[:-1], [False]])
+    shared = (same[1:] | same[:-1])[: len(found)]
+    order, key = order[shared], key[shared]
+    by_text = np.lexsort((found["text"][order], key))
+    order = order[by_text]
+    text, doc = found["text"][order], found["doc"][order]
+    group = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (text[1:] != text[:-1])]))[: len(order)]
+    least = np.minimum.reduceat(doc, group) if len(order) else doc
+    return order, doc > np.repeat(least, np.diff(np.append(group, len(order))))
 
 
 def _bucket(doc: np.ndarray | Column, buckets: int) -> np.ndarray | Column:
@@ -153,14 +167,14 @@ def _cut(batches: Iterator[pa.RecordBatch], buckets: int, least: int) -> Iterato
         docs, checksums = batch.column(0).to_numpy(), _checksums(*utf8(batch.column(1)))
         parts = [
             runs(data, offsets, docs[rows], checksums[rows], starts, least)
-            for rows, starts, data, offsets in text_blocks(batch.column(1), least - 1)
+            for rows, starts, data, offsets in text_blocks(batch.column(1), least - 1, BLOCK)
         ]
         found = np.concatenate([np.zeros(0, RUN), *parts])
         # 100 TB have some 6e12 runs, so of 10,000 keys one is another's by chance.
         found["key"] = (found["key"] >> np.uint64(8)) + np.uint64(1)
         found["text"] >>= np.uint64(16)
         order, repeated = _copies(found)
-        copies = np.empty(len(found), bool)
+        copies = np.zeros(len(found), bool)
         copies[order] = repeated
         place = np.where(copies, _bucket(found["doc"], buckets), (found["key"] % np.uint64(buckets)).astype(np.int64))
         found[copies] = _known(found[copies])
@@ -200,8 +214,8 @@ def _spread(found: np.ndarray, extra: int) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(found["start"] - first, sizes)
 
 
-def _single_strings(found: np.ndarray, at: np.ndarray, data: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs taken apart into strings with keys of their own: the strings, their places in ``data``, and which are repeated here."""
+def _single_strings(found: np.ndarray, at: np.ndarray, data: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs taken apart into strings with keys of their own: the strings, and which are repeated here."""
     count = found["count"].astype(np.int64)
     nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     places = np.repeat(at, count) + nth
@@ -210,14 +224,15 @@ def _single_strings(found: np.ndarray, at: np.ndarray, data: np.ndarray, least:
     strings["count"] = 1
     sums, inverse = _sums(data)
     strings["text"] = _mixed((sums[places + least] - sums[places]) * inverse[places])
-    order, copies = _copies(strings)
-    strings = strings[order]
-    strings["key"] = strings["text"] | np.uint64(1)
-    return strings, places[order], copies
+    strings["key"], strings["text"] = strings["text"] | np.uint64(1), strings["key"]
+    copies = np.zeros(len(strings), bool)
+    order, repeated = _copies(strings)
+    copies[order] = repeated
+    return strings, copies
 
 
 def _fetch(docs: pa.Table, rows: pa.Table, buckets: int, least: int) -> pa.Table:
-    """The bytes of the runs that need a closer look, dealt by key."""
+    """The runs that need a closer look with their bytes, and the strings of crowded ones without, dealt by key."""
     found = _unpacked(rows["runs"])
     found = found[found["key"] > 0]
     ids, data, ends = _texts(docs)
@@ -227,9 +242,12 @@ def _fetch(docs: pa.Table, rows: pa.Table, buckets: int, least: int) -> pa.Table
         at = ends[order[np.searchsorted(ids[order], _row(found["doc"], found["sum"]))]] + found["start"]
         crowded = found["text"] > 0
         if crowded.any():
-            strings, places, copies = _single_strings(found[crowded], at[crowded], data, least)
-            out.append((int(_bucket(docs["doc_id"][0].as_py(), buckets)), _packed(_known(strings[copies])), zstandard.compress(b"")))
-            found, at = np.concatenate([found[~crowded], strings[~copies]]), np.concatenate([at[~crowded], places[~copies]])
+            strings, copies = _single_strings(found[crowded], at[crowded], data, least)
+            out.append((int(_bucket(docs["doc_id"][0].as_py(), buckets)), _packed(_known(strings[copies])), None))
+            strings = strings[~copies]
+            dealt = _dealt(strings, (strings["key"] % np.uint64(buckets)).astype(np.int64), buckets)
+            out += [(*row.values(), None) for row in dealt.to_pylist()]
+            found, at = found[~crowded], at[~crowded]
         bucket = (found["key"] % np.uint64(buckets)).astype(np.int64)
         for b in np.unique(bucket):
             mine = bucket == b
@@ -241,67 +259,63 @@ def _fetch(docs: pa.Table, rows: pa.Table, buckets: int, least: int) -> pa.Table
     return pa.table([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary()), pa.array(columns[2], pa.binary())], ["bucket", "runs", "bytes"])
 
 
-def _order(values: np.ndarray) -> np.ndarray:
-    """The positions of ``values`` in rising order, sorted together with them if both fit 63 bits."""
+def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of ``values`` in rising order, and their ranks in this order; equal values share a rank."""
     bits = len(values).bit_length()
-    if int(values.max(initial=0)).bit_length() + bits < 64:
-        return np.sort(values << bits | np.arange(len(values))) & ((1 << bits) - 1)
-    return np.argsort(values, kind="stable")
-
-
-def suffix_order(data: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes of ``data`` in the order of their first ``least`` bytes, and the rank of each; equal ones share a rank."""
-    have = min(5, least)
-    ahead = np.concatenate([data, np.zeros(have, np.uint8)]).astype(np.int64)
-    both = np.zeros(len(data), np.int64)
-    for k in range(have):
-        both = both << 8 | ahead[k : k + len(data)]
-    while True:
-        order = _order(both)
-        ordered = both[order]
-        rank = np.empty(len(data), np.int64)
-        rank[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]])[: len(data)])
-        if have == least:
-            return order, rank
-        step = min(have, least - have)
-        ahead = np.zeros(len(rank), np.int64)
-        ahead[: len(rank) - step] = rank[step:] + 1
-        both = rank * (int(rank.max(initial=0)) + 2) + ahead
-        have += step
-
-
-def previous_smaller(values: np.ndarray) -> np.ndarray:
-    """For each place the nearest one before it with a smaller value; -1 if there is none."""
-    at = np.arange(-1, len(values) - 1)
-    todo = np.arange(len(values))
-    while len(todo):
-        todo = todo[at[todo] >= 0]
-        todo = todo[values[at[todo]] >= values[todo]]
-        at[todo] = at[at[todo]]
-    return at
-
-
-def earlier_matches(data: np.ndarray, docs: np.ndarray, least: int) -> np.ndarray:
-    """Where in ``data`` a string of ``least`` bytes starts that also starts in a smaller document.
-
-    The longest match of a suffix with smaller documents is the one with the
-    nearest of them before or after it in suffix order.
+    if int(values.max(initial=0)).bit_length() + bits < 64:  # values and positions are sorted together
+        ordered = np.sort(values << bits | np.arange(len(values)))
+        order = ordered & ((1 << bits) - 1)
+        ordered >>= bits
+    else:
+        order = np.argsort(values, kind="stable")
+        ordered = values[order]
+    rank = np.zeros(len(values), np.int64)
+    np.cumsum(ordered[1:] != ordered[:-1], out=rank[1:])
+    return order, rank
+
+
+def suffix_order(data: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the suffixes of ``data`` at ``starts`` by their first ``least`` bytes, and their ranks in this order.
+
+    Equal ones share a rank. Each suffix must have ``least`` bytes.
     """
-    order, rank = suffix_order(data, least)
-    owner, ordered = docs[order], rank[order]
-    before = previous_smaller(owner)
-    after = len(owner) - 1 - previous_smaller(owner[::-1])[::-1]
-    long = np.zeros(len(data), bool)
-    long[order] = ((before >= 0) & (ordered[before] == ordered)) | (
-        (after < len(owner)) & (ordered[np.minimum(after, len(owner) - 1)] == ordered)
-    )
-    return long
+    if not len(starts):
+        return starts, starts
+    letters = np.bincount(data, minlength=256) > 0
+    base, letter = int(letters.sum()), (np.cumsum(letters) - 1)[data]
+    both, have = letter, 1
+    while have < least and (base ** (have + 1)).bit_length() + len(data).bit_length() < 64:
+        both = both[:-1] * base + letter[have:]
+        have += 1
+    while True:
+        order, ranks = _ranked(both)
+        rank = np.empty(len(both), np.int64)
+        rank[order] = ranks
+        if 2 * have >= least:
+            return _ranked(rank[starts] * len(data) + rank[starts + least - have])
+        both = rank[:-have] * len(data) + rank[have:]
+        have *= 2
+
+
+def earlier_matches(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, least: int) -> np.ndarray:
+    """Which strings of ``least`` bytes at ``starts``, in the documents ``docs``, also start in a smaller document."""
+    order, rank = suffix_order(data, starts, least)
+    owner = docs[order]
+    group = np.flatnonzero(np.concatenate([[True], rank[1:] != rank[:-1]]))[: len(rank)]
+    repeated = np.zeros(len(starts), bool)
+    if len(starts):
+        repeated[order] = owner > np.minimum.reduceat(owner, group)[rank]
+    return repeated
 
 
 def _match(rows: pa.Table, buckets: int, least: int) -> pa.Table:
     """Repeated strings in the runs of one bucket, as runs again, dealt by document."""
+    whole = rows["bytes"].is_null()
+    strings, rows = _unpacked(rows["runs"].filter(whole)), rows.filter(pc.invert(whole))
+    known, strings = strings[strings["key"] == 0], strings[strings["key"] > 0]
+    order, copies = _copies(strings)
+    known = np.concatenate([known, _known(strings[order[copies]])])
     found = _unpacked(rows["runs"])
-    known, found = found[found["key"] == 0], found[found["key"] > 0]
     if not len(found):
         return _dealt(known, _bucket(known["doc"], buckets), buckets)
     data = np.frombuffer(b"".join(zstandard.decompress(x.as_buffer()) for x in rows["bytes"]), np.uint8)
@@ -321,8 +335,9 @@ def _match(rows: pa.Table, buckets: int, least: int) -> pa.Table:
         run = np.repeat(np.arange(len(own)), widths)
         place = _spread(own, least - 1)
         inside = place - own["start"][run] < own["count"][run]  # other strings run on into the next text
-        starts = earlier_matches(text, np.where(inside, own["doc"][run], np.iinfo(np.int64).max), least) & inside
-        edge = np.diff(np.concatenate([[0], starts, [0]]).astype(np.int8)) if len(starts) else np.zeros(0)
+        starts = np.flatnonzero(inside)
+        inside[starts] = earlier_matches(text, starts, own["doc"][run[starts]], least)
+        edge = np.diff(np.concatenate([[0], inside, [0]]).astype(np.int8))
         first, last = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
         repeated = np.zeros(len(first), RUN)
         repeated["doc"], repeated["sum"] = own["doc"][run[first]], own["sum"][run[first]]
@@ -341,19 +356,23 @@ def _remove(docs: pa.Table, rows: pa.Table, least: int) -> pa.Table:
     found, owner = found[order], owner[order]
     ids, data, ends = _texts(docs)
     first, last = (np.searchsorted(owner, ids, side) for side in ("left", "right"))
-    removed, spans, kept = [], [], []
-    for row in range(len(ids)):
-        text = data[ends[row] : ends[row + 1]]
-        own = found[first[row] : last[row]]
-        edges = np.zeros(len(text) + 1, np.int32)
-        np.add.at(edges, own["start"], 1)
-        np.add.at(edges, own["start"] + own["count"] + least - 1, -1)
-        gone = np.cumsum(edges[:-1]) > 0
-        removed.append(int(gone.sum()))
-        spans.append(int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum()))
-        kept.append(text[~gone].tobytes())
+    count = last - first
+    own = found[np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)]
+    start = np.repeat(ends[:-1], count) + own["start"]
+    edges = np.zeros(len(data) + 1, np.int32)
+    np.add.at(edges, start, 1)
+    np.add.at(edges, start + own["count"] + least - 1, -1)
+    gone = np.cumsum(edges[:-1], dtype=np.int32) > 0
+    begins, stops, full = gone.copy(), gone.copy(), np.diff(ends) > 0
+    begins[1:] &= ~gone[:-1]
+    stops[:-1] &= ~gone[1:]
+    begins[ends[:-1][full]], stops[ends[1:][full] - 1] = gone[ends[:-1][full]], gone[ends[1:][full] - 1]
+    begin = np.flatnonzero(begins)
+    spans = np.searchsorted(begin, ends)
+    removed = np.concatenate([[0], np.cumsum(np.flatnonzero(stops) + 1 - begin)])[spans]
+    kept = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer((ends - removed).astype(np.int32)), pa.py_buffer(data[~gone])])
     return pa.table(
-        [docs["doc_id"], pa.array(np.diff(ends)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
+        [docs["doc_id"], pa.array(np.diff(ends)), pa.array(np.diff(removed)), pa.array(np.diff(spans)), kept],
         ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
     )
 

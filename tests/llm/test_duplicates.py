@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -162,6 +163,18 @@ def test_repeated_passages_of_texts_that_share_a_doc_id(spark, monkeypatch):
         assert sorted((r.doc_id, bytes(r.kept).decode()) for r in found) == sorted((d, kept) for (d, _), kept in zip(rows, left))
 
 
+def test_strings_of_crowded_keys_are_compared_without_their_bytes():
+    """Invented texts: one passage that goes on differently in each document."""
+    texts = ["the same passage in every text, longer than any string " + hashlib.sha512(bytes([k])).hexdigest() for k in range(40)]
+    docs = pa.table({"doc_id": pa.array(range(40), pa.int64()), "text": texts})
+    cut = pa.Table.from_batches(repeated_text._cut(iter(docs.to_batches()), 1, 50))
+    sent = {}
+    for crowd in (5, 5000):
+        open_runs = repeated_text._fetch(docs, repeated_text._compare(cut, 1, crowd), 1, 50)
+        sent[crowd] = sum(len(x or b"") for x in open_runs["bytes"].to_pylist())
+    assert sent[5] < sent[5000] / 2
+
+
 def test_exact_duplicates_job(spark, data_dir):
     found = exact_dedup.exact_duplicates(spark, f"{data_dir}/sf0.001").collect()
     texts = {d: SPACE.sub(" ", t) for d, t in rows_of(read_table(spark, f"{data_dir}/sf0.001", "documents")).items()}
