@@ -11,7 +11,9 @@ linked if their whole sets are similar enough. No bucket is compared pair by pai
 every document is held against one well connected document, its pivot, which joins most
 copies to their group. Two documents that share with their pivot too little to be similar can only be so if
 they also share a shingle that the pivot lacks. So the rest is looked for among documents with such a
-shingle in common, and only where groups differ.
+shingle in common, and only where groups differ. Before whole sets are compared, each pair is held against a bound
+that never rules out a link: a set's parities say for each of some bins whether an odd number of its shingles fall
+there, and two sets differ in at least as many shingles as they do in parities.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ SHINGLE, PERCENT = 2, 80
 BANDS, WIDTH = 24, 4
 #: Partners that a bucket names at first; each round has as many times more.
 PARTNERS = 16
+#: Bins of a set's parities, a multiple of 64.
+BINS = 1024
 #: Shingles that walk through the slots at once.
 BLOCK = 1 << 16
 
@@ -103,18 +107,28 @@ def bucket_keys(signature: np.ndarray, width: int = WIDTH) -> np.ndarray:
     return mixed(keys)
 
 
+def parities(shingles: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` sets, the bins that an odd number of its shingles fall in, as the bits of a row of numbers."""
+    falls = np.zeros(count * BINS, np.uint8)
+    np.add.at(falls, owner * BINS + (shingles % np.uint64(BINS)).view(np.int64), np.uint8(1))
+    return np.packbits(falls & 1).view(np.int64).reshape(count, -1)
+
+
 def _marks(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    """Size, digest and bucket keys of each document's set."""
+    """Size, digest, bucket keys and parities of each document's set."""
     for batch in batches:
         data, ends = utf8(batch.column(2))
         sets = [shingle_set(data[a:b].tobytes(), shingle) for a, b in zip(ends[:-1], ends[1:])]
         sizes = np.array([len(s) for s in sets], np.int64)
-        keys = bucket_keys(signatures(np.concatenate([*sets, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(sets)), sizes), len(sets)))
-        keys = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * keys.shape[1], keys.reshape(-1).view(np.int64))
+        every = np.concatenate([*sets, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(sets)), sizes), len(sets)
+        lists = [
+            pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * values.shape[1], values.reshape(-1).view(np.int64))
+            for values in (bucket_keys(signatures(*every)), parities(*every))
+        ]
         digests = pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary())
         yield pa.record_batch(
-            [batch.column(0), batch.column(1), pa.array(sizes), digests, keys],
-            ["doc_id", "place", "n_shingles", "digest", "buckets"],
+            [batch.column(0), batch.column(1), pa.array(sizes), digests, *lists],
+            ["doc_id", "place", "n_shingles", "digest", "buckets", "parities"],
         )
 
 
@@ -164,7 +178,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     """
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", _place().alias("place"), "text")
-    schema = f"doc_id {doc_id}, place string, n_shingles bigint, digest binary, buckets array<bigint>"
+    schema = f"doc_id {doc_id}, place string, n_shingles bigint, digest binary, buckets array<bigint>, parities array<bigint>"
     marks = texts.mapInArrow(partial(_marks, shingle=shingle), schema)
     marks = settle(marks.withColumn("node", F.monotonically_increasing_id()))
     # Equal sets are one node from here on.
@@ -172,7 +186,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
         marks.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"))
     )
     alone = sets.select("node").join(marks.drop("digest"), "node")
-    roots = groups(alone.select("node", "place", "n_shingles", "buckets"), texts, shingle, percent)
+    roots = groups(alone.select("node", "place", "n_shingles", "buckets", "parities"), texts, shingle, percent)
     roots = roots.withColumnRenamed("node", "member")
     rooted = settle(
         sets.join(roots, sets.node == roots.member, "left").select("digest", "first_id", F.coalesce("root", "node").alias("root"))
@@ -189,7 +203,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
 def groups(nodes: DataFrame, texts: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """The component (node, root) of every node that has a similar one in some bucket.
 
-    ``nodes`` has node (bigint), place, n_shingles and buckets; ``texts`` has place and text. A
+    ``nodes`` has node (bigint), place, n_shingles, buckets and parities; ``texts`` has place and text. A
     crowd is how many nodes a bucket holds; a node's weight, its crowds together, is
     large for the original of many copies. In the loop every bucket names some
     partners, the weightiest of each salted part, and drops them once all others of the bucket have been
@@ -210,13 +224,11 @@ def groups(nodes: DataFrame, texts: DataFrame, shingle: int = SHINGLE, percent:
     links = measured.where("linked").select("a", "b")
     roots = components(links)
     members = _mixed(_rooted(_pivoted(members, measured, weights), roots), percent)
-    members, parts = settle(members.unionByName(_by_rest(members, measured))), PARTNERS
-    while True:
-        members = settle(_mixed(members, percent))
-        if members.isEmpty():
-            return roots
+    members = settle(_mixed(settle(members.unionByName(_by_rest(members, measured))), percent))
+    members, parts = settle(members.join(nodes.select("node", "parities"), "node")), PARTNERS
+    while not members.isEmpty():
         part = F.pmod(F.xxhash64("node", F.lit(parts)), F.lit(parts)).alias("part")
-        named = members.groupBy("bucket", part).agg(F.max(F.struct("weight", "node", "n_shingles", "root", "pivot", "common")).alias("partner"))
+        named = members.groupBy("bucket", part).agg(F.max(F.struct("weight", "node", "n_shingles", "root", "pivot", "common", "parities")).alias("partner"))
         named = settle(named.select("bucket", "partner"))
         pairs = members.join(named, "bucket").where(F.col("root") != F.col("partner.root")).where(_may_link(percent))
         a, b = F.col("node"), F.col("partner.node")
@@ -227,7 +239,9 @@ def groups(nodes: DataFrame, texts: DataFrame, shingle: int = SHINGLE, percent:
             links = settle(links.unionByName(new))
             roots = components(links)
             members = _rooted(members.drop("root"), roots)
+        members = settle(_mixed(members, percent))
         parts *= PARTNERS
+    return roots
 
 
 def _rooted(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -268,12 +282,14 @@ def _mixed(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _may_link(percent: int) -> Column:
-    """Whether a member and a partner can be similar, by the sizes of their sets and what they share with one pivot."""
+    """Whether a member and a partner can be similar, by the sizes of their sets, what they share with one pivot, and their parities."""
     mine, other = F.col("n_shingles"), F.col("partner.n_shingles")
     shared = F.least("common", "partner.common")
     besides = F.when(F.col("by_rest"), F.least(mine - F.col("common"), other - F.col("partner.common"))).otherwise(0)
     near = (F.col("pivot") != F.col("partner.pivot")) | ((100 + percent) * (shared + besides) >= percent * (mine + other))
-    return (F.col("node") != F.col("partner.node")) & (100 * F.least(mine, other) >= percent * F.greatest(mine, other)) & near
+    alike = (F.col("node") != F.col("partner.node")) & (100 * F.least(mine, other) >= percent * F.greatest(mine, other))
+    apart = sum(F.bit_count(F.col("parities")[k].bitwiseXOR(F.col("partner.parities")[k])) for k in range(BINS // 64))
+    return alike & near & ((100 + percent) * (mine + other - apart) >= 2 * percent * (mine + other))
 
 
 def _measure(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:

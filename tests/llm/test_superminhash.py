@@ -70,6 +70,35 @@ def test_copies_linked_only_through_their_original_and_crowds_without_links(spar
     assert len({components[d] for d in range(61, 101)}) == 40
 
 
+def test_copies_that_are_too_far_apart_are_ruled_out_before_whole_sets_are_compared(spark, monkeypatch):
+    """Copies of one made-up text with words from a short list put in, so that they share what the text lacks."""
+    rows, pick = [], random.Random(5)
+    for copy in range(150):
+        words = [f"w{k}" for k in range(150)]
+        for at in pick.sample(range(150), pick.randrange(1, 40)):
+            words[at] = f"new{pick.randrange(3)}"
+        rows.append((copy, " ".join(words)))
+    compared, measure = [], superminhash._measure
+
+    def counted(pairs, **others):
+        compared.append(pairs.count())
+        return measure(pairs, **others)
+
+    monkeypatch.setattr(superminhash, "_measure", counted)
+    check(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sum(compared) < 5 * len(rows), compared
+
+
+def test_parities_differ_in_no_more_bins_than_sets_in_shingles():
+    pick = np.random.default_rng(3)
+    for common, own in ((0, 1), (200, 30), (5000, 900), (40, 0)):
+        pool = pick.integers(0, 1 << 63, common + 2 * own).astype(np.uint64)
+        a, b = pool[: common + own], np.concatenate([pool[:common], pool[common + own :]])
+        left, right = superminhash.parities(np.concatenate([a, b]), np.repeat([0, 1], common + own), 2)
+        apart = sum(int(x).bit_count() for x in (left ^ right).view(np.uint64))
+        assert min(own, 200) <= apart <= 2 * own
+
+
 def test_rows_without_doc_id_join_their_group(spark):
     text = prose(11, 80)
     docs = spark.createDataFrame([(None, text), (4, text), (4, prose(12, 80)), (None, None)], "doc_id long, text string")
