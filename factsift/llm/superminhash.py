@@ -28,13 +28,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from factsift.llm.common import utf8
 from factsift.llm.components import components
-from factsift.session import read_table, settle
+from factsift.session import BROADCAST_ROWS, matched, read_table, settle, sized
 
 #: Words a shingle, and the least share of common shingles (of all of both) in per cent.
 SHINGLE, PERCENT = 2, 80
 #: With 24 bands of 4 slots, one in 300,000 pairs that share just 80 % agrees in no band.
 BANDS, WIDTH = 24, 4
-#: Partners that a bucket names at first; each round has as many times more.
+#: Partners that a bucket names at first; each round has as many times more, and from the third on all are named if few are left.
 PARTNERS = 16
 #: Bins of a set's parities, a multiple of 64.
 BINS = 1024
@@ -185,14 +185,12 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     sets = settle(
         marks.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"))
     )
-    alone = sets.select("node").join(marks.drop("digest"), "node")
-    roots = groups(alone.select("node", "place", "n_shingles", "buckets", "parities"), texts, shingle, percent)
-    roots = roots.withColumnRenamed("node", "member")
-    rooted = settle(
-        sets.join(roots, sets.node == roots.member, "left").select("digest", "first_id", F.coalesce("root", "node").alias("root"))
-    )
-    least = settle(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    named = settle(rooted.join(least, "root").select("digest", "component_id"))
+    most = sets.count()
+    alone = marks.drop("digest").join(sized(sets.select("node")), "node")
+    roots = groups(alone.select("node", "place", "n_shingles", "buckets", "parities"), texts, most, shingle, percent)
+    rooted = settle(_rooted(sets, roots).select("digest", "first_id", "root"))
+    least = matched(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), most)
+    named = matched(rooted.join(least, "root").select("digest", "component_id"), most)
     return (
         marks.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))
         .join(named, "digest", "left")
@@ -200,85 +198,107 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     )
 
 
-def groups(nodes: DataFrame, texts: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+def groups(nodes: DataFrame, texts: DataFrame, most: int, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """The component (node, root) of every node that has a similar one in some bucket.
 
-    ``nodes`` has node (bigint), place, n_shingles, buckets and parities; ``texts`` has place and text. A
+    ``nodes`` has node (bigint), place, n_shingles, buckets and parities, and ``most`` rows at most; ``texts`` has place and text. A
     crowd is how many nodes a bucket holds; a node's weight, its crowds together, is
     large for the original of many copies. In the loop every bucket names some
     partners, the weightiest of each salted part, and drops them once all others of the bucket have been
-    held against them. A bucket ends when its nodes are of one component.
+    held against them. A bucket ends when its nodes are of one component. New links only join
+    components, so each round looks at the links between these and not at all links again.
     """
     members = nodes.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
     crowds = settle(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1"))
-    members = settle(members.join(crowds, "bucket"))
-    weights = settle(members.groupBy("node").agg(F.sum("crowd").alias("weight")))
+    members = settle(members.join(sized(crowds), "bucket"))
+    weights = matched(members.groupBy("node").agg(F.sum("crowd").alias("weight")), most)
     members = settle(members.drop("crowd").join(weights, "node"))
-    wanted = nodes.join(weights, "node").select("node", "place")
+    wanted = sized(settle(nodes.join(weights, "node").select("node", "place")))
     texts = settle(texts.join(wanted, "place").groupBy("node").agg(F.any_value("text").alias("text")))
     measure = partial(_measure, texts=texts, shingle=shingle, percent=percent)
 
-    best = settle(members.groupBy("bucket").agg(F.max(F.struct("weight", "node", "n_shingles")).alias("partner")))
-    first = members.join(best, "bucket").where("node <> partner.node").groupBy("node").agg(F.max("partner").alias("partner"))
-    measured = settle(measure(first.select(F.col("partner.node").alias("a"), F.col("node").alias("b"))))
-    links = measured.where("linked").select("a", "b")
-    roots = components(links)
-    members = _mixed(_rooted(_pivoted(members, measured, weights), roots), percent)
-    members = settle(_mixed(settle(members.unionByName(_by_rest(members, measured))), percent))
-    members, parts = settle(members.join(nodes.select("node", "parities"), "node")), PARTNERS
-    while not members.isEmpty():
-        part = F.pmod(F.xxhash64("node", F.lit(parts)), F.lit(parts)).alias("part")
+    best = members.groupBy("bucket").agg(F.max(F.struct("weight", "node", "n_shingles")).alias("partner"))
+    first = members.join(matched(best, crowds.count()), "bucket").where("node <> partner.node").groupBy("node").agg(F.max("partner").alias("partner"))
+    measured = settle(measure(matched(first.select(F.col("partner.node").alias("a"), F.col("node").alias("b")), most)))
+    roots = sized(settle(components(measured.where("linked").select("a", "b"), most)))
+    members = settle(_open(settle(_rooted(_pivoted(members, measured, weights, most), roots))).drop("least", "alike"))
+    members = _mixed(settle(members.unionByName(_by_rest(members, measured, most))), percent)
+    members, parts = settle(nodes.select("node", "parities").join(sized(settle(members)), "node")), PARTNERS
+    while held := members.count():
+        salted = held > BROADCAST_ROWS or parts <= PARTNERS**2
+        part = (F.pmod(F.xxhash64("node", F.lit(parts)), F.lit(parts)) if salted else F.col("node")).alias("part")
         named = members.groupBy("bucket", part).agg(F.max(F.struct("weight", "node", "n_shingles", "root", "pivot", "common", "parities")).alias("partner"))
-        named = settle(named.select("bucket", "partner"))
+        named = matched(named.select("bucket", "partner"), held)
         pairs = members.join(named, "bucket").where(F.col("root") != F.col("partner.root")).where(_may_link(percent))
         a, b = F.col("node"), F.col("partner.node")
-        pairs = pairs.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
-        new = settle(measure(pairs).where("linked").select("a", "b"))
+        pairs = settle(pairs.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
         members = members.join(named.select("bucket", F.col("partner.node").alias("node")), ["bucket", "node"], "left_anti")
-        if not new.isEmpty():
-            links = settle(links.unionByName(new))
-            roots = components(links)
-            members = _rooted(members.drop("root"), roots)
-        members = settle(_mixed(members, percent))
+        if not pairs.isEmpty():
+            new = settle(measure(sized(pairs)).where("linked").select("a", "b"))
+            if found := new.count():
+                joined = sized(settle(components(_between(new, roots), found)))
+                members = _moved(members, joined)
+                roots = sized(settle(_moved(roots, joined).unionByName(joined.join(roots, "node", "left_anti"))))
+        members = settle(_mixed(settle(members), percent))
         parts *= PARTNERS
     return roots
 
 
-def _rooted(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Each member with the smallest node of its component so far."""
-    return settle(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each row with the smallest node of its node's component so far."""
+    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _between(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """The links (a, b) as links between the roots of both ends."""
+    for end in ("a", "b"):
+        links = _rooted(links.withColumnRenamed(end, "node"), roots).drop("node").withColumnRenamed("root", end)
+    return links
 
 
-def _pivoted(members: DataFrame, measured: DataFrame, weights: DataFrame) -> DataFrame:
+def _moved(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """The rows with the new root of each component that was joined to others."""
+    new = joined.select(F.col("node").alias("root"), F.col("root").alias("to"))
+    return rows.join(new, "root", "left").withColumn("root", F.coalesce("to", "root")).drop("to")
+
+
+def _pivoted(members: DataFrame, measured: DataFrame, weights: DataFrame, most: int) -> DataFrame:
     """Each member with its pivot and how much of its set that has.
 
     A node is its own pivot if its partner weighs less or has less than half of its set.
     """
     own = measured.where(F.isnotnull("rest")).join(weights.select(F.col("node").alias("a"), F.col("weight").alias("heavier")), "a")
-    known = members.join(settle(own.select(F.col("b").alias("node"), "a", "common", "heavier")), "node", "left")
+    known = members.join(matched(own.select(F.col("b").alias("node"), "a", "common", "heavier"), most), "node", "left")
     led = F.coalesce(F.struct("heavier", "a") > F.struct("weight", "node"), F.lit(False))
     pivot, common = F.when(led, F.col("a")).otherwise(F.col("node")), F.when(led, F.col("common")).otherwise(F.col("n_shingles"))
     return known.select("bucket", "node", "n_shingles", "weight", pivot.alias("pivot"), common.alias("common"), F.lit(False).alias("by_rest"))
 
 
-def _by_rest(members: DataFrame, measured: DataFrame) -> DataFrame:
+def _by_rest(members: DataFrame, measured: DataFrame, most: int) -> DataFrame:
     """The members again, in a bucket for each shingle that their pivot lacks."""
-    once = settle(members.drop("bucket", "by_rest").distinct())
+    once = members.drop("bucket", "by_rest").where("node <> pivot").distinct()
     rest = measured.select(F.col("b").alias("node"), F.explode("rest").alias("shingle"))
-    return once.where("node <> pivot").join(rest, "node").select(
+    return rest.join(matched(once, most), "node").select(
         F.xxhash64("pivot", "shingle").alias("bucket"), *once.columns, F.lit(True).alias("by_rest")
     )
 
 
-def _mixed(members: DataFrame, percent: int) -> DataFrame:
-    """Members of buckets with more than one component, without those that can't be similar to any other there."""
+def _open(members: DataFrame) -> DataFrame:
+    """Members (a written table) of buckets with more than one component, with the smallest set there and whether all have one pivot."""
     spans = members.groupBy("bucket").agg(
         F.min("root").alias("low"), F.max("root").alias("high"), F.min("n_shingles").alias("least"),
         (F.min("pivot") == F.max("pivot")).alias("alike"),
     )
-    spans = settle(spans.where("low < high").select("bucket", "least", "alike"))
+    return members.join(matched(spans.where("low < high").select("bucket", "least", "alike"), members.count()), "bucket")
+
+
+def _mixed(members: DataFrame, percent: int) -> DataFrame:
+    """Members of open buckets, without those that can't be similar to any other there by what they share with their pivot.
+
+    They may still be by what the pivot lacks, so buckets for that have to be added before.
+    """
     enough = (100 + percent) * F.col("common") >= percent * (F.col("n_shingles") + F.col("least"))
-    return members.join(spans, "bucket").where(enough | ~F.col("alike") | F.col("by_rest")).drop("least", "alike")
+    return _open(members).where(enough | ~F.col("alike") | F.col("by_rest")).drop("least", "alike")
 
 
 def _may_link(percent: int) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "factsift") -> SparkSession:
@@ -93,3 +93,12 @@ def settle(df: DataFrame) -> DataFrame:
     path = f"{work_root(df.sparkSession)}/factsift/settled/{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def matched(df: DataFrame, most: int) -> DataFrame:
+    """``df``, which has ``most`` rows at most, ready to be joined by key.
+
+    If these are few they are sent to every task, and nothing is written or shuffled for the
+    join. More are written, so that the join can be split where a key has very many rows.
+    """
+    return F.broadcast(df) if most <= BROADCAST_ROWS else sized(settle(df))

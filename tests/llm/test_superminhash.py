@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from factsift.llm import superminhash
-from factsift.session import read_table
+from factsift import session
+from factsift.llm import components as graph, superminhash
+from factsift.session import read_table, work_root
 from test_duplicates import plain_components, rows_of, with_bad_rows
 
 
@@ -89,6 +91,38 @@ def test_copies_that_are_too_far_apart_are_ruled_out_before_whole_sets_are_compa
     assert sum(compared) < 5 * len(rows), compared
 
 
+def crowded(spark):
+    """Copies of one made-up text with more and more words changed, two of which link only through others."""
+    texts = [edited(" ".join(f"w{k}" for k in range(150)), 1 + seed % 12, seed) for seed in range(90)]
+    texts += [" ".join(f"c{k}" for k in range(at, at + 100)) for at in range(0, 120, 6)]
+    return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+
+
+def test_tables_too_large_for_every_task_give_the_same_components(spark, monkeypatch):
+    for module in (session, graph, superminhash):
+        monkeypatch.setattr(module, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(session, "join_hint", lambda df, most=0: "merge")
+    components = check(crowded(spark))
+    assert len({components[d] for d in range(90, 110)}) == 1
+
+
+def test_few_links_are_followed_without_a_file_for_each_partition_in_each_step(spark):
+    links = spark.createDataFrame([(k, k + 1) for k in range(2000) if k % 100 != 99], "a long, b long").repartition(4)
+    folder = Path(work_root(spark).removeprefix("file://")) / "factsift/settled"
+    files = lambda: sum(1 for _ in folder.rglob("part-*.parquet"))
+    held = {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "60")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        before = files()
+        found = {r.node: r.root for r in graph.components(links, 2000).collect()}
+    finally:
+        for key, value in held.items():
+            spark.conf.set(key, value)
+    assert found == {k: k - k % 100 for k in range(2000)}
+    assert files() - before < 400
+
+
 def test_parities_differ_in_no_more_bins_than_sets_in_shingles():
     pick = np.random.default_rng(3)
     for common, own in ((0, 1), (200, 30), (5000, 900), (40, 0)):
